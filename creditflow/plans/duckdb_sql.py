@@ -150,7 +150,7 @@ FROM clean c JOIN hist h ON c.advertiser_id = h.advertiser_id AND c.user_id = h.
 PRIOR_IMPRESSIONS_SQL = f"""WITH RECURSIVE {_CLICK_CTES},
 hist AS ({IMPRESSION_HISTORY_SQL})
 SELECT c.event_timestamp, c.event_id, c.advertiser_id, c.user_id, c.event_type,
-  coalesce(list_filter(h.impression_timestamp_list, x -> x < c.event_timestamp), []::BIGINT[])
+  coalesce(list_filter(h.impression_timestamp_list, lambda x: x < c.event_timestamp), []::BIGINT[])
     AS prior_impression_list
 FROM clean c JOIN hist h ON c.advertiser_id = h.advertiser_id AND c.user_id = h.user_id"""
 
@@ -341,3 +341,41 @@ SELECT advertiser_id, user_id, min("timestamp") AS first_impression, max("timest
 FROM ad_impressions
 WHERE advertiser_id IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL
 GROUP BY ALL"""
+
+LINEAR_ATTRIBUTION_SQL = f"""WITH RECURSIVE {_ATTRIBUTION_CTES},
+touches AS (
+  SELECT DISTINCT advertiser_id, user_id, "timestamp" AS it, creative_id FROM ad_impressions
+  WHERE advertiser_id IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL
+),
+pairs AS (
+  SELECT i.advertiser_id, i.user_id, i.event_type, i.event_timestamp, t.it, t.creative_id
+  FROM inst i JOIN touches t
+    ON i.advertiser_id = t.advertiser_id AND i.user_id = t.user_id AND t.it < i.event_timestamp
+),
+shares AS (
+  SELECT *, 1.0 / count(*) OVER (PARTITION BY advertiser_id, user_id, event_type, event_timestamp) AS share
+  FROM pairs
+)
+SELECT advertiser_id, creative_id, event_type, sum(share)::DOUBLE AS credit FROM shares GROUP BY ALL"""
+
+_INVENTORY = """
+SELECT '{feed}' AS feed, file_path,
+  count(DISTINCT received_at) AS deliveries, min(received_at) AS first_received, max(received_at) AS last_received,
+  count(*) FILTER (WHERE first_delivery) AS lines,
+  count(*) FILTER (WHERE first_delivery AND regexp_replace(line, '\\r$', '') = '') AS blank_lines,
+  coalesce(bool_or(first_delivery AND line_no = 1 AND regexp_replace(line, '\\r$', '') = '{header}'), false)
+    AS has_header,
+  greatest(0, floor((epoch_us(min(received_at)) - (
+      epoch(CAST(regexp_extract(file_path, 'dt=(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE))::BIGINT
+      + (CAST(regexp_extract(file_path, 'hr=(\\d{{2}})', 1) AS BIGINT) + 1) * 3600) * 1000000) / 3600000000))::BIGINT
+    AS hours_late
+FROM (
+  SELECT *, received_at = min(received_at) OVER (PARTITION BY file_path) AS first_delivery FROM {table}
+)
+GROUP BY file_path"""
+
+FEED_FILE_INVENTORY_SQL = (
+    _INVENTORY.format(feed="event", table="event_feed", header="timestamp,event_id,advertiser_id,user_id,event_type")
+    + "\nUNION ALL\n"
+    + _INVENTORY.format(feed="impression", table="impression_feed", header="timestamp,advertiser_id,creative_id,user_id")
+)

@@ -7,12 +7,22 @@ the caller acts on it. The folder layout is the only assumption.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditflow.cli import main as command_line, read_published
 from creditflow.operators import attribution as attr
-from creditflow.operators.dedupe import clean_events, click_history, dedupe_clicks, dedupe_within
+from creditflow.operators.dedupe import clean_events, click_history, dedupe_clicks, dedupe_within, filter_clicks
+from creditflow.operators.heavy_hitters import heavy_hitters
+from creditflow.operators.linear import linear_credit
 from creditflow.plans import reports
+from creditflow.plans.feeds import file_inventory
+from creditflow.plans.pipeline import run, run_from_feeds
+from creditflow.session import fresh_dir
+from creditflow.sources.feeds import EVENT_FEED_LAYOUT, IMPRESSION_FEED_LAYOUT, parse_feed_lines, reject_feed_lines
+from creditflow.sources.sinks import write_table
 from creditflow.sources.tables import conform_events, conform_impressions, read_table
 
 
@@ -153,3 +163,166 @@ def run_approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def run_top_users_per_advertiser(spark: SparkSession, folder: str) -> DataFrame:
     """Ten users with most attributed events per advertiser."""
     return reports.top_users_per_advertiser(_attributed(spark, folder))
+
+
+def run_attribution_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of clean event instants credited, per advertiser and type."""
+    clean = _clean(spark, folder)
+    return reports.attribution_rate(clean, attr.attribute(clean, load_impressions(spark, folder)))
+
+
+def run_unattributed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean events no impression can be credited with, per advertiser and type."""
+    clean = _clean(spark, folder)
+    keys = ["advertiser_id", "user_id", "event_timestamp"]
+    matched = attr.asof_last_touch(clean, load_impressions(spark, folder)).select(*keys).distinct()
+    # Null keys never match, so rows lacking advertiser, user or time stay.
+    left = clean.join(matched, on=keys, how="left_anti")
+    return left.groupBy("advertiser_id", "event_type").agg(F.count(F.lit(1)).alias("events"))
+
+
+def run_attribution_by_creative(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributed events per advertiser, creative and event type."""
+    imps = load_impressions(spark, folder)
+    return reports.attribution_by_creative(attr.attribute(_clean(spark, folder), imps), imps)
+
+
+def run_click_through_by_creative(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions, attributed clicks and click-through rate per creative."""
+    imps = load_impressions(spark, folder)
+    return reports.click_through_by_creative(attr.attribute(_clean(spark, folder), imps), imps)
+
+
+def run_daily_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions and exact reach per UTC day and advertiser."""
+    return reports.reach_per_day(load_impressions(spark, folder))
+
+
+def run_approx_daily_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions and approximate reach per UTC day and advertiser."""
+    return reports.reach_per_day(load_impressions(spark, folder), approximate=True)
+
+
+def run_daily_attribution_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributed events and users per UTC day, advertiser and type, written
+    as a table partitioned by day and read back."""
+    daily = reports.events_per_day(_attributed(spark, folder))
+    path = fresh_dir(spark, "daily_attribution_report")
+    write_table(daily, path, mode="overwrite", partition_by=["day"])
+    return spark.read.parquet(path).select("day", "advertiser_id", "event_type", "events", "users")
+
+
+def run_click_dedup_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged, kept and removed clicks per advertiser."""
+    events = load_events(spark, folder)
+    return reports.click_dedup_summary(events, dedupe_clicks(events))
+
+
+def run_impression_frequency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per advertiser by number of impressions seen."""
+    return reports.impression_frequency(load_impressions(spark, folder))
+
+
+def run_user_touch_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Creative sequence and later purchases per advertiser and user."""
+    return reports.user_touch_paths(load_impressions(spark, folder), _clean(spark, folder))
+
+
+def run_attributed_event_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributed rows with the event ids merged into them."""
+    clean = _clean(spark, folder)
+    return reports.attributed_event_audit(attr.attribute(clean, load_impressions(spark, folder)), clean)
+
+
+def run_event_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation profile of the event log."""
+    return reports.event_quality(load_events(spark, folder))
+
+
+def run_impression_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation profile of the impression log."""
+    return reports.impression_quality(load_impressions(spark, folder))
+
+
+def run_linear_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear multi-touch credit per advertiser, creative and type."""
+    return linear_credit(_clean(spark, folder), load_impressions(spark, folder))
+
+
+def run_heavy_click_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with at least 1% of logged click rows, found in one pass."""
+    clicks = filter_clicks(load_events(spark, folder))
+    return heavy_hitters(clicks, "user_id", share=0.01, lower_share=0.009, estimate_name="clicks_estimate")
+
+
+# --- Raw feed lines
+
+
+def _feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_table(spark, folder, name).select("file_path", "line_no", "received_at", "line")
+
+
+def run_load_events_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed events from raw event lines, written as a table and read back."""
+    path = fresh_dir(spark, "load_events_csv")
+    write_table(parse_feed_lines(_feed(spark, folder, "event_feed"), EVENT_FEED_LAYOUT), path)
+    return spark.read.parquet(path)
+
+
+def run_load_impressions_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed impressions from raw impression lines, written as a table and read back."""
+    path = fresh_dir(spark, "load_impressions_csv")
+    write_table(parse_feed_lines(_feed(spark, folder, "impression_feed"), IMPRESSION_FEED_LAYOUT), path)
+    return spark.read.parquet(path)
+
+
+def run_event_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad event lines with a reason, written to a quarantine table and read back."""
+    path = fresh_dir(spark, "event_line_rejects")
+    write_table(reject_feed_lines(_feed(spark, folder, "event_feed"), EVENT_FEED_LAYOUT), path)
+    return spark.read.parquet(path)
+
+
+def run_impression_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad impression lines with a reason, written to a quarantine table and read back."""
+    path = fresh_dir(spark, "impression_line_rejects")
+    write_table(reject_feed_lines(_feed(spark, folder, "impression_feed"), IMPRESSION_FEED_LAYOUT), path)
+    return spark.read.parquet(path)
+
+
+def run_feed_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries, lateness, header and blank lines per delivered file."""
+    ev = file_inventory(_feed(spark, folder, "event_feed"), EVENT_FEED_LAYOUT)
+    im = file_inventory(_feed(spark, folder, "impression_feed"), IMPRESSION_FEED_LAYOUT)
+    return ev.unionByName(im)
+
+
+# --- Whole jobs
+
+
+def run_attribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job on the typed logs; both reports written and read back."""
+    return run(spark, load_events(spark, folder), load_impressions(spark, folder), fresh_dir(spark, "attribution_job"))
+
+
+def run_attribution_job_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job on raw CSV lines of both feeds; reports written and read back."""
+    return run_from_feeds(
+        spark, _feed(spark, folder, "event_feed"), _feed(spark, folder, "impression_feed"), fresh_dir(spark, "job_csv")
+    )
+
+
+def run_launch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The command line run on the typed logs; published files read back."""
+    out = fresh_dir(spark, "launch_attribution")
+    argv = [
+        "--events", os.path.join(folder, "ad_events.parquet"),
+        "--impressions", os.path.join(folder, "ad_impressions.parquet"),
+        "--output-dir", out,
+        "--partitions", str(spark.sparkContext.defaultParallelism),
+        "--input-format", "parquet",
+    ]
+    status = command_line(argv, spark)
+    if status != 0:
+        raise RuntimeError(f"attribution command failed with status {status}")
+    return read_published(spark, out)

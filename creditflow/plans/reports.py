@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditflow.functions.columns import epoch_day
+
 REPORT_KEYS = ["advertiser_id", "event_type"]
 
 
@@ -94,3 +96,226 @@ def approx_latency_quantiles(attributed: DataFrame, accuracy: int = 10000) -> Da
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+def attribution_rate(clean: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Share of clean event instants that attribution credits, per group.
+
+    ``clean`` counts distinct (user, second) among the group's clean rows with
+    both present (the unit attribution merges on); ``attributed`` is the
+    group's attributed rows, 0 if none; ``rate`` is null when ``clean`` is 0.
+    """
+    base = (
+        clean.where(F.col("advertiser_id").isNotNull())
+        .groupBy(*REPORT_KEYS)
+        .agg(F.count_distinct("user_id", "event_timestamp").alias("clean"))
+    )
+    credited = count_of_events(attributed).withColumnRenamed("count", "attributed")
+    joined = base.join(credited, on=REPORT_KEYS, how="left").withColumn(
+        "attributed", F.coalesce(F.col("attributed"), F.lit(0).cast("long"))
+    )
+    rate = F.when(F.col("clean") > 0, F.col("attributed").cast("double") / F.col("clean"))
+    return joined.select(*REPORT_KEYS, "clean", "attributed", rate.alias("rate"))
+
+
+def creative_of_impressions(impressions: DataFrame) -> DataFrame:
+    """Creative named for each impression instant: the smallest non-null
+    creative among impression rows of that advertiser, user and second."""
+    t = "impression_timestamp" if "impression_timestamp" in impressions.columns else "timestamp"
+    return (
+        impressions.where(F.col("advertiser_id").isNotNull() & F.col("user_id").isNotNull() & F.col(t).isNotNull())
+        .groupBy("advertiser_id", "user_id", F.col(t).alias("impression_timestamp"))
+        .agg(F.min("creative_id").alias("creative_id"))
+    )
+
+
+def with_creative(attributed: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Attributed rows with the creative of their credited impression."""
+    return attributed.join(
+        creative_of_impressions(impressions), on=["advertiser_id", "user_id", "impression_timestamp"], how="inner"
+    )
+
+
+def attribution_by_creative(attributed: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Attributed events per advertiser, creative and event type."""
+    return (
+        with_creative(attributed, impressions)
+        .groupBy("advertiser_id", "creative_id", "event_type")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+
+
+def click_through_by_creative(
+    attributed: DataFrame, impressions: DataFrame, click_type: str = "click"
+) -> DataFrame:
+    """Impressions, attributed clicks and click-through rate per advertiser and
+    creative (a null creative is its own group)."""
+    shown = (
+        impressions.where(F.col("advertiser_id").isNotNull())
+        .groupBy("advertiser_id", "creative_id")
+        .agg(F.count(F.lit(1)).alias("impressions"))
+    )
+    clicked = (
+        with_creative(attributed.where(F.col("event_type") == click_type), impressions)
+        .groupBy("advertiser_id", "creative_id")
+        .agg(F.count(F.lit(1)).alias("clicks"))
+        .withColumnRenamed("advertiser_id", "_adv")
+        .withColumnRenamed("creative_id", "_cre")
+    )
+    cond = (shown["advertiser_id"] == clicked["_adv"]) & shown["creative_id"].eqNullSafe(clicked["_cre"])
+    joined = shown.join(clicked, cond, "left")
+    clicks = F.coalesce(F.col("clicks"), F.lit(0).cast("long"))
+    return joined.select(
+        "advertiser_id",
+        "creative_id",
+        "impressions",
+        clicks.alias("clicks"),
+        (clicks.cast("double") / F.col("impressions")).alias("ctr"),
+    )
+
+
+def events_per_day(attributed: DataFrame) -> DataFrame:
+    """Attributed events and unique users per UTC day of the event, advertiser
+    and event type; a time with no calendar date gives a null day."""
+    return (
+        attributed.withColumn("day", epoch_day("event_timestamp"))
+        .groupBy("day", *REPORT_KEYS)
+        .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"))
+    )
+
+
+def reach_per_day(impressions: DataFrame, approximate: bool = False, relative_sd: float = 0.01) -> DataFrame:
+    """Impressions and users reached per UTC day and advertiser; rows with no
+    advertiser or time, or a time beyond year 9999, are ignored."""
+    rows = impressions.where(F.col("advertiser_id").isNotNull()).withColumn("day", epoch_day("timestamp"))
+    rows = rows.where(F.col("day").isNotNull())
+    if approximate:
+        reach = F.approx_count_distinct("user_id", relative_sd).cast("long").alias("reach_estimate")
+    else:
+        reach = F.count_distinct("user_id").alias("reach")
+    return rows.groupBy("day", "advertiser_id").agg(F.count(F.lit(1)).alias("impressions"), reach)
+
+
+def click_dedup_summary(events: DataFrame, kept_clicks: DataFrame, click_type: str = "click") -> DataFrame:
+    """Logged clicks, kept clicks and removed clicks per advertiser (a null
+    advertiser is its own group)."""
+    raw = events.where(F.col("event_type") == click_type).groupBy("advertiser_id").agg(
+        F.count(F.lit(1)).alias("raw_clicks")
+    )
+    kept = kept_clicks.groupBy(F.col("advertiser_id").alias("_adv")).agg(F.count(F.lit(1)).alias("kept_clicks"))
+    joined = raw.join(kept, raw["advertiser_id"].eqNullSafe(kept["_adv"]), "left")
+    kept_n = F.coalesce(F.col("kept_clicks"), F.lit(0).cast("long"))
+    return joined.select(
+        "advertiser_id", "raw_clicks", kept_n.alias("kept_clicks"), (F.col("raw_clicks") - kept_n).alias("removed_clicks")
+    )
+
+
+def impression_frequency(impressions: DataFrame) -> DataFrame:
+    """How many users of each advertiser saw exactly n of its impressions."""
+    per_user = (
+        impressions.where(F.col("advertiser_id").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("advertiser_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("impressions"))
+    )
+    return per_user.groupBy("advertiser_id", "impressions").agg(F.count(F.lit(1)).alias("users"))
+
+
+def user_touch_paths(impressions: DataFrame, clean: DataFrame, purchase_type: str = "purchase") -> DataFrame:
+    """Each advertiser and user's creatives in time order (ties by creative,
+    nulls last), first and last touch, and purchases after the first touch."""
+    rows = impressions.where(
+        F.col("advertiser_id").isNotNull() & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    touches = rows.groupBy("advertiser_id", "user_id").agg(
+        F.sort_array(
+            F.collect_list(F.struct("timestamp", F.col("creative_id").isNull().alias("n"), "creative_id"))
+        ).alias("_path"),
+        F.min("timestamp").alias("first_touch"),
+        F.max("timestamp").alias("last_touch"),
+    )
+    purchases = clean.where(
+        (F.col("event_type") == purchase_type) & F.col("advertiser_id").isNotNull() & F.col("user_id").isNotNull()
+    ).select("advertiser_id", "user_id", "event_timestamp")
+    firsts = touches.select("advertiser_id", "user_id", "first_touch")
+    bought = (
+        purchases.join(firsts, on=["advertiser_id", "user_id"])
+        .where(F.col("event_timestamp") > F.col("first_touch"))
+        .groupBy("advertiser_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("purchases"))
+    )
+    return touches.join(bought, on=["advertiser_id", "user_id"], how="left").select(
+        "advertiser_id",
+        "user_id",
+        F.transform("_path", lambda s: s["creative_id"]).alias("touches"),
+        "first_touch",
+        "last_touch",
+        F.coalesce(F.col("purchases"), F.lit(0).cast("long")).alias("purchases"),
+    )
+
+
+def attributed_event_audit(attributed: DataFrame, clean: DataFrame) -> DataFrame:
+    """Attributed rows with the sorted distinct event ids merged into them."""
+    keys = ["advertiser_id", "user_id", "event_type", "event_timestamp"]
+    ids = (
+        clean.where(F.col("advertiser_id").isNotNull() & F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set("event_id")).alias("event_ids"))
+    )
+    return attributed.join(ids, on=keys, how="inner").select(
+        "advertiser_id", "user_id", "event_type", "impression_timestamp", "event_timestamp", "event_ids"
+    )
+
+
+def _profile(df: DataFrame, checks: list[tuple[str, object]]) -> DataFrame:
+    """One row per named check with the number of rows meeting it, plus the
+    number of repeated rows (all rows minus distinct rows)."""
+    counts = df.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in checks])
+    stacked = counts.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("check"), F.col(name).cast("long").alias("rows")) for name, _ in checks])
+        ).alias("s")
+    ).select("s.check", "s.rows")
+    repeats = (
+        df.groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("rows"))
+        .select(F.lit("duplicate_rows").alias("check"), "rows")
+    )
+    return stacked.unionByName(repeats)
+
+
+def event_quality(events: DataFrame) -> DataFrame:
+    """Validation profile of the event log: twelve checks with row counts."""
+    t, e, u, ty = F.col("timestamp"), F.col("event_id"), F.col("user_id"), F.col("event_type")
+    checks = [
+        ("rows", F.lit(True)),
+        ("null_timestamp", t.isNull()),
+        ("zero_timestamp", t == 0),
+        ("millisecond_timestamp", t >= 100000000000),
+        ("null_event_id", e.isNull()),
+        ("long_event_id", F.char_length(e) > 64),
+        ("null_advertiser", F.col("advertiser_id").isNull()),
+        ("null_user", u.isNull()),
+        ("empty_user", u == ""),
+        ("null_type", ty.isNull()),
+        ("noncanonical_type", ty.isNotNull() & ~ty.isin("click", "visit", "purchase")),
+    ]
+    return _profile(events, checks)
+
+
+def impression_quality(impressions: DataFrame) -> DataFrame:
+    """Validation profile of the impression log: eleven checks with row counts."""
+    t, u = F.col("timestamp"), F.col("user_id")
+    checks = [
+        ("rows", F.lit(True)),
+        ("null_timestamp", t.isNull()),
+        ("zero_timestamp", t == 0),
+        ("millisecond_timestamp", t >= 100000000000),
+        ("null_advertiser", F.col("advertiser_id").isNull()),
+        ("null_creative", F.col("creative_id").isNull()),
+        ("null_user", u.isNull()),
+        ("empty_user", u == ""),
+        ("uppercase_user", u.isNotNull() & (u != F.lower(u))),
+        ("long_user", F.char_length(u) > 64),
+    ]
+    return _profile(impressions, checks)
