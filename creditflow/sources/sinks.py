@@ -96,6 +96,8 @@ def publish_file(spark: SparkSession, source: str, target: str) -> None:
     if tfs.exists(dst):
         raise FileExistsError(target)
     jvm = spark.sparkContext._jvm
+    # A published report is a plain file; no checksum side file next to it.
+    tfs.setWriteChecksum(False)
     tmp = jvm.org.apache.hadoop.fs.Path(target + ".inprogress")
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     jvm.org.apache.hadoop.fs.FileUtil.copy(sfs, src, tfs, tmp, False, True, conf)
