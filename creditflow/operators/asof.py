@@ -97,11 +97,19 @@ def asof_backward(
     )
 
     # Carry pass: latest right time in any earlier bucket of the same keys.
-    r_summary = rv.groupBy(*keys, _BUCKET).agg(F.max(_RT).alias(_RT))
-    l_buckets = l_rows.select(*keys, _BUCKET).distinct().withColumn(_RT, F.lit(None).cast("long"))
-    buckets = r_summary.unionByName(l_buckets).groupBy(*keys, _BUCKET).agg(F.max(_RT).alias(_RT))
-    w_carry = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.withColumn(_CARRY, F.max(_RT).over(w_carry)).select(*keys, _BUCKET, _CARRY)
+    # One summary row per right bucket and one marker row per left bucket; a
+    # range frame on the bucket number sees strictly earlier buckets only.
+    r_summary = rv.groupBy(*keys, _BUCKET).agg(F.max(_RT).alias(_RT)).withColumn(_SIDE, F.lit(1))
+    l_buckets = (
+        l_rows.select(*keys, _BUCKET).distinct().withColumn(_RT, F.lit(None).cast("long")).withColumn(_SIDE, F.lit(0))
+    )
+    w_carry = Window.partitionBy(*keys).orderBy(_BUCKET).rangeBetween(Window.unboundedPreceding, -1)
+    carry = (
+        r_summary.unionByName(l_buckets)
+        .withColumn(_CARRY, F.max(_RT).over(w_carry))
+        .where(F.col(_SIDE) == 0)
+        .select(*keys, _BUCKET, _CARRY)
+    )
 
     joined = local.join(carry, on=keys + [_BUCKET], how="left")
     result = joined.withColumn(out_col, F.coalesce(F.col(_LOCAL), F.col(_CARRY)))
