@@ -18,6 +18,7 @@ from creditflow.operators.dedupe import clean_events, click_history, dedupe_clic
 from creditflow.operators.heavy_hitters import heavy_hitters
 from creditflow.operators.linear import linear_credit
 from creditflow.plans import reports
+from creditflow.plans import models
 from creditflow.plans.feeds import file_inventory
 from creditflow.plans.pipeline import run, run_from_feeds
 from creditflow.session import fresh_dir
@@ -326,3 +327,32 @@ def run_launch_attribution(spark: SparkSession, folder: str) -> DataFrame:
     if status != 0:
         raise RuntimeError(f"attribution command failed with status {status}")
     return read_published(spark, out)
+
+
+# --- Models
+
+# Rows of March 2026 UTC train on days before the 24th and are tested after.
+MARCH_2026_START = 1772323200
+MARCH_24_2026 = 1774310400
+APRIL_2026_START = 1775001600
+
+
+def run_conversion_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase propensity of impressions: train, save the model, score later
+    days, and report the test AUC."""
+    imps = load_impressions(spark, folder)
+    attributed = attr.attribute(_clean(spark, folder), imps)
+    base = fresh_dir(spark, "conversion_propensity_model")
+    return models.propensity(
+        imps, attributed, MARCH_24_2026, MARCH_2026_START, APRIL_2026_START, f"{base}/model", f"{base}/scores"
+    )
+
+
+def run_markov_removal_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Creative credit from Markov-chain removal effects."""
+    return models.markov_removal(_clean(spark, folder), load_impressions(spark, folder))
+
+
+def run_shapley_creative_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Creative credit as Shapley values over creative sets seen before purchase."""
+    return models.shapley_credit(_clean(spark, folder), load_impressions(spark, folder))
