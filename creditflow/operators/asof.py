@@ -55,6 +55,7 @@ def asof_backward(
     strict: bool = True,
     how: str = "inner",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    left_cover: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the latest ``right_time`` of ``right`` rows with equal
     ``keys`` that is earlier than (or, when not ``strict``, equal to) the left
@@ -63,6 +64,12 @@ def asof_backward(
     ``how="inner"`` keeps only left rows with a match; ``how="left"`` keeps
     every left row, with null where nothing matches. Left rows pass through
     with all their columns; repeated left rows stay repeated.
+
+    ``left_cover`` may name a cheaper frame with the ``keys`` and
+    ``left_time`` columns whose (key, bucket) pairs include every left row's,
+    such as the raw log a derived left side was computed from. The carry pass
+    then reads it instead of the left side, so an expensive left side is
+    computed once.
     """
     keys = list(keys)
     if how not in ("inner", "left"):
@@ -99,9 +106,23 @@ def asof_backward(
     # Carry pass: latest right time in any earlier bucket of the same keys.
     # One summary row per right bucket and one marker row per left bucket; a
     # range frame on the bucket number sees strictly earlier buckets only.
-    r_summary = rv.groupBy(*keys, _BUCKET).agg(F.max(_RT).alias(_RT)).withColumn(_SIDE, F.lit(1))
+    # The count keeps this aggregate from being folded into the right side's
+    # distinct, so both passes read the right side through one exchange.
+    r_summary = (
+        rv.groupBy(*keys, _BUCKET)
+        .agg(F.max(_RT).alias(_RT), F.count(F.lit(1)).alias("_cf_n"))
+        .select(*keys, _BUCKET, _RT, F.lit(1).alias(_SIDE))
+    )
+    # A counting aggregate, not a distinct: the optimizer would fold a distinct
+    # into the left input's own distinct, and the left input could then not be
+    # shared with the local pass through one exchange.
+    cover = l_rows
+    if left_cover is not None:
+        cover = left_cover.where(all_not_null(*keys, left_time)).withColumn(_BUCKET, _bucket(left_time, bucket_seconds))
     l_buckets = (
-        l_rows.select(*keys, _BUCKET).distinct().withColumn(_RT, F.lit(None).cast("long")).withColumn(_SIDE, F.lit(0))
+        cover.groupBy(*keys, _BUCKET)
+        .agg(F.count(F.lit(1)).alias("_cf_n"))
+        .select(*keys, _BUCKET, F.lit(None).cast("long").alias(_RT), F.lit(0).alias(_SIDE))
     )
     w_carry = Window.partitionBy(*keys).orderBy(_BUCKET).rangeBetween(Window.unboundedPreceding, -1)
     carry = (

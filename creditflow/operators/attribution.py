@@ -48,11 +48,27 @@ def event_instants(clean: DataFrame) -> DataFrame:
     return clean.where(all_not_null(*INSTANT)).select(*INSTANT).distinct()
 
 
+def event_cover(events: DataFrame | None) -> DataFrame | None:
+    """(advertiser, user, time) of a raw event log: its buckets include every
+    clean event's, since cleaning only removes rows."""
+    if events is None:
+        return None
+    t = "timestamp" if "timestamp" in events.columns else "event_timestamp"
+    return events.select(*PAIR_KEYS, F.col(t).alias("event_timestamp"))
+
+
 def latest_impression_per_event(
-    clean: DataFrame, impressions: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    clean: DataFrame,
+    impressions: DataFrame,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    raw_events: DataFrame | None = None,
 ) -> DataFrame:
     """Last touch per event instant: columns advertiser_id, user_id,
-    event_type, event_timestamp, impression_timestamp."""
+    event_type, event_timestamp, impression_timestamp.
+
+    ``raw_events``, the log ``clean`` came from, lets the as-of join find
+    time buckets from a plain scan instead of recomputing the clean events.
+    """
     return asof_backward(
         event_instants(clean),
         impression_times(impressions),
@@ -62,6 +78,7 @@ def latest_impression_per_event(
         "impression_timestamp",
         strict=True,
         bucket_seconds=bucket_seconds,
+        left_cover=event_cover(raw_events),
     )
 
 
@@ -77,14 +94,16 @@ def attribute(
     impressions: DataFrame,
     lookback_seconds: int | None = None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    raw_events: DataFrame | None = None,
 ) -> DataFrame:
     """Effective attribution: last touch, then first response.
 
     With ``lookback_seconds`` an impression qualifies only when the event is
     at most that many seconds after it. The latest earlier impression is the
     closest one, so the limit is a filter on the last-touch result.
+    ``raw_events`` is the log ``clean`` came from (optional, saves work).
     """
-    lt = latest_impression_per_event(clean, impressions, bucket_seconds)
+    lt = latest_impression_per_event(clean, impressions, bucket_seconds, raw_events)
     if lookback_seconds is not None:
         lt = lt.where(
             F.try_subtract(F.col("event_timestamp"), F.col("impression_timestamp")) <= F.lit(int(lookback_seconds))
@@ -106,8 +125,36 @@ def attribute_first_touch(clean: DataFrame, impressions: DataFrame) -> DataFrame
     return first_response(ft).select(*ATTRIBUTED)
 
 
+def matched_instants(
+    clean: DataFrame,
+    impressions: DataFrame,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    raw_events: DataFrame | None = None,
+) -> DataFrame:
+    """Distinct (advertiser_id, user_id, event_timestamp) of clean events that
+    have a qualifying impression, with the latest one as impression_timestamp."""
+    instants = (
+        clean.where(all_not_null("advertiser_id", "user_id", "event_timestamp"))
+        .select(*PAIR_KEYS, "event_timestamp")
+        .distinct()
+    )
+    return asof_backward(
+        instants,
+        impression_times(impressions),
+        PAIR_KEYS,
+        "event_timestamp",
+        "impression_timestamp",
+        "impression_timestamp",
+        bucket_seconds=bucket_seconds,
+        left_cover=event_cover(raw_events),
+    )
+
+
 def asof_last_touch(
-    clean: DataFrame, impressions: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    clean: DataFrame,
+    impressions: DataFrame,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    raw_events: DataFrame | None = None,
 ) -> DataFrame:
     """Every clean event row (repeats kept, nothing merged) with the latest
     strictly earlier impression time of its advertiser and user.
@@ -117,22 +164,16 @@ def asof_last_touch(
     second is a skewed many-to-one join, which adaptive execution splits.
     """
     rows = clean.where(all_not_null("advertiser_id", "user_id", "event_timestamp"))
-    instants = rows.select(*PAIR_KEYS, "event_timestamp").distinct()
-    lt = asof_backward(
-        instants,
-        impression_times(impressions),
-        PAIR_KEYS,
-        "event_timestamp",
-        "impression_timestamp",
-        "impression_timestamp",
-        bucket_seconds=bucket_seconds,
-    )
+    lt = matched_instants(clean, impressions, bucket_seconds, raw_events)
     joined = rows.join(lt, on=PAIR_KEYS + ["event_timestamp"], how="inner")
     return joined.select("event_timestamp", "event_id", "advertiser_id", "user_id", "event_type", "impression_timestamp")
 
 
 def first_event_after_impressions(
-    clean: DataFrame, impressions: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    clean: DataFrame,
+    impressions: DataFrame,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    raw_events: DataFrame | None = None,
 ) -> DataFrame:
     """First response per impression instant, whether or not a later
     impression wins last touch: for each distinct impression second and each
@@ -140,10 +181,13 @@ def first_event_after_impressions(
     type strictly after it.
 
     Computed without pairs: a forward as-of join is a backward one on negated
-    times, keyed by (advertiser, user, type).
+    times, keyed by (advertiser, user, type). The types of a pair can be read
+    from the raw log (``raw_events``): cleaning keeps at least one click of
+    every click key, so the raw and clean logs have the same types per pair.
     """
     inst = event_instants(clean)
-    types = inst.select(*PAIR_KEYS, "event_type").distinct()
+    source = inst if raw_events is None else raw_events.withColumnRenamed("timestamp", "event_timestamp")
+    types = source.where(all_not_null(*INSTANT)).select(*PAIR_KEYS, "event_type").distinct()
     imps = impression_times(impressions).distinct()
     left = imps.join(types, on=PAIR_KEYS, how="inner").withColumn("_neg_i", -F.col("impression_timestamp"))
     right = inst.withColumn("_neg_e", -F.col("event_timestamp"))

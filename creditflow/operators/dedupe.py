@@ -3,20 +3,27 @@
 Per key, the earliest time is kept and becomes the anchor; every later time
 up to and including ``anchor + window`` is dropped; the first time beyond it
 is kept and becomes the new anchor. This is neither gap-based (``lag``) nor
-fixed buckets: each decision depends on the last *kept* time, so it is a
-sequential scan over a key's sorted distinct times.
-
-Plan, chosen for skew:
-
-1. ``distinct`` on (key, time) first. Spark combines map-side before the
-   shuffle, and the shuffle is hashed on key *and* time, so a hot key is
-   spread over all reducers and collapses to at most one row per second.
-2. ``repartition`` by key and ``sortWithinPartitions`` by key and time. After
-   step 1 a key holds at most one row per distinct second, so even the
-   hottest key is bounded by the time span it covers, not by the row count.
-3. One ``mapInArrow`` pass scans the sorted stream. It holds only the current
-   key and anchor between Arrow batches, never a whole group, so memory stays
-   at one batch whatever the group size.
+fixed buckets: each decision depends on the last *kept* time, a sequential
+recurrence along each key's sorted distinct times.
+
+Plan, chosen so that no key, however hot, is handled by one task:
+
+1. ``distinct`` on (key, time), combined map-side and hashed on key *and*
+   time: a key holding a third of all rows collapses to one row per second.
+2. Time is cut into buckets (at least a day, and many windows, wide). Rows
+   are placed by (key, bucket) and sorted; one ``mapInArrow`` pass turns each
+   bucket into a small transfer table: for every way the previous anchor can
+   enter the bucket (at most ``window + 1`` ways, since only times within one
+   window of the bucket's first time can be the first kept one), the anchor it
+   leaves with. Exits for all entries come from numpy pointer doubling.
+3. The transfer tables of a key, one per bucket, are folded in bucket order
+   with Spark's ``aggregate`` to find the anchor entering each bucket. A key
+   has at most (time span / bucket width) buckets, so this row is small.
+4. Each bucket is scanned once more from its entering anchor, in parallel.
+
+Per task the work is bounded by the bucket width (distinct seconds) or the
+number of buckets of a key, never by the number of rows. Null key parts are
+carried as (value, is-null) pairs so all joins are plain equi-joins.
 """
 
 from __future__ import annotations
@@ -24,6 +31,7 @@ from __future__ import annotations
 import sys
 from typing import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -33,57 +41,145 @@ from pyspark.sql import types as T
 
 from creditflow.schemas import CLICK_KEYS, CLICK_TYPE, CLICK_WINDOW_SECONDS
 
-# The scan runs in Python workers; ship it by value so executors need only
-# pyarrow, not this package.
+# The scans run in Python workers; ship them by value so executors need only
+# pyarrow and numpy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BUCKET = "_cf_bucket"
+_IN = "_cf_in"
+_T = "_cf_t"
+# Windows up to about 35,000 years keep every in-bucket offset far from overflow.
+_MAX_WINDOW = 2**40
+
 
-def _group_starts(batch: pa.RecordBatch, keys: Sequence[str], prev_key: tuple | None) -> list[bool]:
-    """Null-safe flags marking rows whose key differs from the row before."""
+def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add a non-null (value, is-null) column pair per key part."""
+    cols = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        default = F.lit("") if isinstance(dtype, T.StringType) else F.lit(0)
+        v, n = f"_cf_k{i}v", f"_cf_k{i}n"
+        df = df.withColumn(v, F.coalesce(F.col(k), default.cast(dtype))).withColumn(n, F.col(k).isNull())
+        cols += [v, n]
+    return df, cols
+
+
+def _group_starts(batch: pa.RecordBatch, cols: Sequence[str], prev: tuple | None) -> np.ndarray:
+    """Flags marking rows whose (non-null) group columns differ from the row before."""
     n = batch.num_rows
-    if n == 0:
-        return []
-    changed = None
-    for k in keys:
-        col = batch.column(k)
-        a, b = col.slice(1), col.slice(0, n - 1)
-        eq = pc.fill_null(pc.equal(a, b), False)
-        both_null = pc.and_(pc.is_null(a), pc.is_null(b))
-        diff = pc.invert(pc.or_(eq, both_null))
-        changed = diff if changed is None else pc.or_(changed, diff)
-    starts = [True] + (changed.to_pylist() if changed is not None else [False] * (n - 1))
-    first_key = tuple(batch.column(k)[0].as_py() for k in keys)
-    starts[0] = prev_key is None or first_key != prev_key
+    starts = np.zeros(n, dtype=bool)
+    for c in cols:
+        col = batch.column(c)
+        diff = pc.not_equal(col.slice(1), col.slice(0, n - 1))
+        starts[1:] |= diff.to_numpy(zero_copy_only=False)
+    first = tuple(batch.column(c)[0].as_py() for c in cols)
+    starts[0] = prev is None or first != prev
     return starts
 
 
-def _anchored_scan(keys: Sequence[str], time_col: str, window: int):
-    """Build the per-partition scan for ``mapInArrow``.
+def _chains(key: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Next-anchor links and chain ends for rows sorted by ``key``.
 
-    Input rows arrive sorted by (keys, time) with distinct (keys, time); the
-    scan keeps a row when it starts a key or lies more than ``window`` after
-    the key's current anchor.
+    ``key`` orders rows by group then time and keeps groups apart; ``ends``
+    is each row's group end. Returns, per row, the index of the next anchor
+    (``len(key)`` when none) and the index of the last anchor of the chain
+    starting at the row, by pointer doubling.
     """
+    n = len(key)
+    nxt = np.searchsorted(key, key + window, side="right")
+    nxt = np.where(nxt < ends, nxt, n)
+    jump = np.append(nxt, n)  # index n is the "no next anchor" sentinel
+    last = np.append(np.where(nxt < n, nxt, np.arange(n)), n)
+    while True:
+        live = jump[:n] < n
+        if not live.any():
+            break
+        ahead = jump[jump[:n]]
+        last[:n] = np.where(live, last[jump[:n]], last[:n])
+        jump[:n] = np.where(live, ahead, n)
+    return nxt, last[:n]
+
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prev_key: tuple | None = None
-        anchor: int | None = None
+def _summaries(rows: pa.RecordBatch, names: Sequence[str], window: int) -> pa.RecordBatch:
+    """Transfer tables of complete groups in ``rows`` (sorted by group, time)."""
+    n = rows.num_rows
+    starts = _group_starts(rows, names, None)
+    first = np.flatnonzero(starts)
+    sizes = np.diff(np.append(first, n))
+    gid = np.repeat(np.arange(len(first)), sizes)
+    t = rows.column(_T).to_numpy(zero_copy_only=False).astype(np.int64)
+    t0 = t[first][gid]
+    offset = t - t0  # within a bucket, so far below 2**62
+    stride = int(offset.max()) + window + 2
+    key = gid.astype(np.int64) * stride + offset
+    ends = (first + sizes)[gid]
+    _, last = _chains(key, ends, window)
+    # Entries: times up to first + window - 1, plus the first time after them.
+    reach = np.arange(len(first), dtype=np.int64) * stride + (window - 1)
+    m = np.searchsorted(key, reach, side="right") - first
+    k = np.minimum(m + 1, sizes)
+    pos = np.arange(n) - first[gid]
+    chosen = pos < k[gid]
+    offsets = np.concatenate([[0], np.cumsum(k)]).astype(np.int32)
+    entry = pa.ListArray.from_arrays(pa.array(offsets), pa.array(t[chosen]))
+    exits = pa.ListArray.from_arrays(pa.array(offsets), pa.array(t[last[chosen]]))
+    keys = rows.select(list(names)).take(pa.array(first))
+    return pa.RecordBatch.from_arrays(
+        list(keys.columns) + [entry, exits, pa.array(m == sizes)],
+        names=list(names) + ["entry_times", "exit_times", "open"],
+    )
+
+
+def _summarize(cols: Sequence[str], window: int):
+    """Per (key, bucket): entry times a previous anchor can enter at and the
+    anchor each entry leaves with; ``open`` is true when an anchor can also
+    pass through the bucket without keeping anything. Rows arrive sorted by
+    group and time; a group running past an Arrow batch is carried over."""
+    names = list(cols) + [_BUCKET]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carry = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            rows = batch if carry is None else pa.Table.from_batches([carry, batch]).combine_chunks().to_batches()[0]
+            starts = _group_starts(rows, names, None)
+            tail = int(np.flatnonzero(starts)[-1])
+            if tail > 0:
+                yield _summaries(rows.slice(0, tail), names, window)
+            carry = rows.slice(tail)
+        if carry is not None and carry.num_rows:
+            yield _summaries(carry, names, window)
+
+    return run
+
+
+def _scan_from(cols: Sequence[str], window: int):
+    """Keep a bucket's times from its entering anchor (``_cf_in``, null for
+    none): a time is kept when it lies more than ``window`` after the anchor."""
+    names = list(cols) + [_BUCKET]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prev, anchor = None, None
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
-            starts = _group_starts(batch, keys, prev_key)
-            times = batch.column(time_col).to_pylist()
+            starts = _group_starts(batch, names, prev)
+            times = batch.column(_T).to_pylist()
+            entering = batch.column(_IN).to_pylist()
             keep = [False] * n
             for i in range(n):
+                if starts[i]:
+                    anchor = entering[i]
                 t = times[i]
-                if starts[i] or t - anchor > window:
-                    keep[i] = True
+                if anchor is None or t - anchor > window:
                     anchor = t
-            prev_key = tuple(batch.column(k)[n - 1].as_py() for k in keys)
+                    keep[i] = True
+            prev = tuple(batch.column(c)[n - 1].as_py() for c in names)
             yield batch.filter(pa.array(keep, type=pa.bool_()))
 
-    return scan
+    return run
 
 
 def dedupe_within(
@@ -92,6 +188,7 @@ def dedupe_within(
     time_col: str,
     window_seconds: int,
     num_partitions: int | None = None,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Anchored dedup of ``df`` on ``keys`` with an inclusive window.
 
@@ -99,15 +196,52 @@ def dedupe_within(
     Null key parts group together; rows with a null time are ignored.
     """
     keys = list(keys)
-    cols = keys + [time_col]
-    distinct = df.where(F.col(time_col).isNotNull()).select(*cols).distinct()
-    if num_partitions:
-        placed = distinct.repartition(num_partitions, *keys)
-    else:
-        placed = distinct.repartition(*keys)
-    ordered = placed.sortWithinPartitions(*cols)
-    schema = T.StructType([distinct.schema[c] for c in cols])
-    return ordered.mapInArrow(_anchored_scan(keys, time_col, int(window_seconds)), schema)
+    window = int(window_seconds)
+    if not 0 <= window <= _MAX_WINDOW:
+        raise ValueError(f"window must be between 0 and {_MAX_WINDOW} seconds")
+    width = int(bucket_seconds or max(86400, 16 * (window + 1)))
+    rows = df.where(F.col(time_col).isNotNull()).select(*keys, F.col(time_col).cast("long").alias(_T)).distinct()
+    rows, cols = _null_safe_keys(rows, keys)
+    rows = rows.withColumn(_BUCKET, F.floor(F.col(_T) / F.lit(width)).cast("long"))
+    place = cols + [_BUCKET]
+    placed = rows.repartition(num_partitions, *place) if num_partitions else rows.repartition(*place)
+
+    summary_schema = T.StructType(
+        [placed.schema[c] for c in place]
+        + [
+            T.StructField("entry_times", T.ArrayType(T.LongType())),
+            T.StructField("exit_times", T.ArrayType(T.LongType())),
+            T.StructField("open", T.BooleanType()),
+        ]
+    )
+    # Both passes read the same placed rows, so Spark reuses one exchange.
+    summaries = placed.sortWithinPartitions(*place, _T).mapInArrow(_summarize(cols, window), summary_schema)
+
+    # Fold each key's bucket tables in bucket order to get entering anchors.
+    tables = summaries.groupBy(*cols).agg(
+        F.sort_array(F.collect_list(F.struct(_BUCKET, "entry_times", "exit_times", "open"))).alias("_tables")
+    )
+    empty_in = F.array().cast(T.ArrayType(T.StructType([T.StructField(_BUCKET, T.LongType()),
+                                                         T.StructField(_IN, T.LongType())])))
+    start = F.struct(F.lit(None).cast("long").alias("a"), empty_in.alias("ins"))
+
+    def step(acc, tb):
+        a = acc["a"]
+        threshold = F.try_add(a, F.lit(window))
+        hit = F.array_position(F.transform(tb["entry_times"], lambda x: x > threshold), True)
+        idx = F.when(a.isNull(), F.lit(1)).otherwise(hit)
+        leaves = F.when(idx > 0, F.element_at(tb["exit_times"], idx.cast("int"))).otherwise(a)
+        ins = F.concat(acc["ins"], F.array(F.struct(tb[_BUCKET].alias(_BUCKET), a.alias(_IN))))
+        return F.struct(leaves.alias("a"), ins.alias("ins"))
+
+    entering = tables.select(*cols, F.explode(F.aggregate("_tables", start, step)["ins"]).alias("_e")).select(
+        *cols, F.col(f"_e.{_BUCKET}").alias(_BUCKET), F.col(f"_e.{_IN}").alias(_IN)
+    )
+
+    joined = placed.join(entering, on=place, how="inner")
+    out_schema = T.StructType([joined.schema[c] for c in joined.columns])
+    kept = joined.sortWithinPartitions(*place, _T).mapInArrow(_scan_from(cols, window), out_schema)
+    return kept.select(*keys, F.col(_T).alias(time_col))
 
 
 def filter_clicks(events: DataFrame, click_type: str = CLICK_TYPE) -> DataFrame:

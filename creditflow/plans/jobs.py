@@ -41,8 +41,16 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_events(load_events(spark, folder))
 
 
+def _attribute(spark: SparkSession, folder: str, clean: DataFrame | None = None, **options) -> DataFrame:
+    """Attribution over the folder's logs; the raw event log is passed along
+    so the as-of join reads time buckets from a plain scan."""
+    events = load_events(spark, folder)
+    clean = clean_events(events) if clean is None else clean
+    return attr.attribute(clean, load_impressions(spark, folder), raw_events=events, **options)
+
+
 def _attributed(spark: SparkSession, folder: str) -> DataFrame:
-    return attr.attribute(_clean(spark, folder), load_impressions(spark, folder))
+    return _attribute(spark, folder)
 
 
 # --- Event cleaning
@@ -94,17 +102,20 @@ def run_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_asof_last_touch(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean event row with its latest strictly earlier impression time."""
-    return attr.asof_last_touch(_clean(spark, folder), load_impressions(spark, folder))
+    events = load_events(spark, folder)
+    return attr.asof_last_touch(clean_events(events), load_impressions(spark, folder), raw_events=events)
 
 
 def run_latest_impression_per_event(spark: SparkSession, folder: str) -> DataFrame:
     """Last touch per event instant (same-second events merged)."""
-    return attr.latest_impression_per_event(_clean(spark, folder), load_impressions(spark, folder))
+    events = load_events(spark, folder)
+    return attr.latest_impression_per_event(clean_events(events), load_impressions(spark, folder), raw_events=events)
 
 
 def run_first_event_per_impression(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest later event of each type per impression instant."""
-    return attr.first_event_after_impressions(_clean(spark, folder), load_impressions(spark, folder))
+    events = load_events(spark, folder)
+    return attr.first_event_after_impressions(clean_events(events), load_impressions(spark, folder), raw_events=events)
 
 
 def run_attributed_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,8 +158,7 @@ def run_approx_count_of_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_attribution_lookback_window(spark: SparkSession, folder: str) -> DataFrame:
     """Events and users when impressions older than 30 days do not qualify."""
-    att = attr.attribute(_clean(spark, folder), load_impressions(spark, folder), lookback_seconds=2592000)
-    return reports.events_and_users(att)
+    return reports.events_and_users(_attribute(spark, folder, lookback_seconds=2592000))
 
 
 def run_conversion_latency(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,14 +179,15 @@ def run_top_users_per_advertiser(spark: SparkSession, folder: str) -> DataFrame:
 def run_attribution_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of clean event instants credited, per advertiser and type."""
     clean = _clean(spark, folder)
-    return reports.attribution_rate(clean, attr.attribute(clean, load_impressions(spark, folder)))
+    return reports.attribution_rate(clean, _attribute(spark, folder, clean))
 
 
 def run_unattributed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events no impression can be credited with, per advertiser and type."""
-    clean = _clean(spark, folder)
+    events = load_events(spark, folder)
+    clean = clean_events(events)
     keys = ["advertiser_id", "user_id", "event_timestamp"]
-    matched = attr.asof_last_touch(clean, load_impressions(spark, folder)).select(*keys).distinct()
+    matched = attr.matched_instants(clean, load_impressions(spark, folder), raw_events=events).select(*keys)
     # Null keys never match, so rows lacking advertiser, user or time stay.
     left = clean.join(matched, on=keys, how="left_anti")
     return left.groupBy("advertiser_id", "event_type").agg(F.count(F.lit(1)).alias("events"))
@@ -184,14 +195,12 @@ def run_unattributed_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_attribution_by_creative(spark: SparkSession, folder: str) -> DataFrame:
     """Attributed events per advertiser, creative and event type."""
-    imps = load_impressions(spark, folder)
-    return reports.attribution_by_creative(attr.attribute(_clean(spark, folder), imps), imps)
+    return reports.attribution_by_creative(_attributed(spark, folder), load_impressions(spark, folder))
 
 
 def run_click_through_by_creative(spark: SparkSession, folder: str) -> DataFrame:
     """Impressions, attributed clicks and click-through rate per creative."""
-    imps = load_impressions(spark, folder)
-    return reports.click_through_by_creative(attr.attribute(_clean(spark, folder), imps), imps)
+    return reports.click_through_by_creative(_attributed(spark, folder), load_impressions(spark, folder))
 
 
 def run_daily_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +241,7 @@ def run_user_touch_paths(spark: SparkSession, folder: str) -> DataFrame:
 def run_attributed_event_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Attributed rows with the event ids merged into them."""
     clean = _clean(spark, folder)
-    return reports.attributed_event_audit(attr.attribute(clean, load_impressions(spark, folder)), clean)
+    return reports.attributed_event_audit(_attribute(spark, folder, clean), clean)
 
 
 def run_event_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,7 +350,7 @@ def run_conversion_propensity_model(spark: SparkSession, folder: str) -> DataFra
     """Purchase propensity of impressions: train, save the model, score later
     days, and report the test AUC."""
     imps = load_impressions(spark, folder)
-    attributed = attr.attribute(_clean(spark, folder), imps)
+    attributed = _attributed(spark, folder)
     base = fresh_dir(spark, "conversion_propensity_model")
     return models.propensity(
         imps, attributed, MARCH_24_2026, MARCH_2026_START, APRIL_2026_START, f"{base}/model", f"{base}/scores"

@@ -38,7 +38,8 @@ def _report_frame(events: DataFrame, impressions: DataFrame, num_partitions: int
         # Spread the scans before the first aggregation; results never depend on it.
         events = events.repartition(num_partitions)
         impressions = impressions.repartition(num_partitions)
-    attributed = attribute(clean_events(conform_events(events)), conform_impressions(impressions))
+    typed = conform_events(events)
+    attributed = attribute(clean_events(typed), conform_impressions(impressions), raw_events=typed)
     return events_and_users(attributed)
 
 

@@ -112,3 +112,27 @@ def test_idempotent(spark):
     once = dedupe_within(df, ["k"], "t", 60)
     twice = dedupe_within(once, ["k"], "t", 60)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+
+
+@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("bucket, window", [(7, 60), (50, 60), (61, 60), (1000, 60), (3, 5), (10, 0)])
+def test_bucketed_fold_matches_brute_force(spark, seed, bucket, window):
+    rows = _random_rows(100 + seed, 500, keys=2, span=900)
+    # A dense run: one key with a time every second, chains never merge.
+    rows += [("dense", t) for t in range(0, 300)]
+    df = spark.createDataFrame(rows, "k STRING, t BIGINT").repartition(4)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "11")
+    try:
+        out = dedupe_within(df, ["k"], "t", window, num_partitions=3, bucket_seconds=bucket)
+        got = sorted((tuple(r) for r in out.collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == brute.dedupe_rows(rows, [0], 1, window)
+
+
+def test_extreme_and_negative_times(spark):
+    big = 2**63 - 1
+    rows = [("k", big), ("k", big - 30), ("k", big - 100), ("k", -(2**63)), ("k", -5), ("k", 50), ("k", 56)]
+    df = spark.createDataFrame(rows, "k STRING, t BIGINT")
+    got = sorted(r.t for r in dedupe_within(df, ["k"], "t", 60, bucket_seconds=10).collect())
+    assert got == sorted(t for _, t in brute.dedupe_rows(rows, [0], 1, 60))
