@@ -163,10 +163,32 @@ def asof_last_touch(
     the rows are joined back on that instant; a hot user with many rows in one
     second is a skewed many-to-one join, which adaptive execution splits.
     """
-    rows = clean.where(all_not_null("advertiser_id", "user_id", "event_timestamp"))
-    lt = matched_instants(clean, impressions, bucket_seconds, raw_events)
-    joined = rows.join(lt, on=PAIR_KEYS + ["event_timestamp"], how="inner")
-    return joined.select("event_timestamp", "event_id", "advertiser_id", "user_id", "event_type", "impression_timestamp")
+    counted = counted_rows(clean.where(all_not_null("advertiser_id", "user_id", "event_timestamp")))
+    lt = matched_instants(counted, impressions, bucket_seconds, raw_events)
+    joined = counted.join(lt, on=PAIR_KEYS + ["event_timestamp"], how="inner")
+    return repeat_rows(joined).select(
+        "event_timestamp", "event_id", "advertiser_id", "user_id", "event_type", "impression_timestamp"
+    )
+
+
+CLEAN_COLUMNS = ["event_timestamp", "event_id", "advertiser_id", "user_id", "event_type"]
+
+
+def counted_rows(clean: DataFrame) -> DataFrame:
+    """Distinct clean rows with their number of copies (``_cf_copies``).
+
+    Used where the clean rows feed two branches of one plan: both read this
+    one aggregate, whose shuffle Spark then runs once, and copies of a row
+    collapse map-side however many there are.
+    """
+    return clean.groupBy(*CLEAN_COLUMNS).agg(F.count(F.lit(1)).alias("_cf_copies"))
+
+
+def repeat_rows(counted: DataFrame) -> DataFrame:
+    """Expand counted rows back into their copies."""
+    return counted.withColumn("_cf_copy", F.explode(F.array_repeat(F.lit(1), F.col("_cf_copies").cast("int")))).drop(
+        "_cf_copy", "_cf_copies"
+    )
 
 
 def first_event_after_impressions(

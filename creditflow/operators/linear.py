@@ -26,9 +26,16 @@ from creditflow.operators.running import running_sum
 from creditflow.schemas import PAIR_KEYS
 
 
-def linear_credit(clean: DataFrame, impressions: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def linear_credit(
+    clean: DataFrame, impressions: DataFrame, bucket_seconds: int = 86400, raw_events: DataFrame | None = None
+) -> DataFrame:
     """Credit per (advertiser_id, creative_id, event_type), a DOUBLE summing to
-    the number of attributable event instants of each advertiser and type."""
+    the number of attributable event instants of each advertiser and type.
+
+    ``raw_events``, the log ``clean`` came from, supplies the event types of
+    each advertiser and user with a plain scan (a superset is harmless: a type
+    without later events gives a touch no credit).
+    """
     inst = event_instants(clean)
     touches = (
         impressions.where(all_not_null(*PAIR_KEYS, "timestamp"))
@@ -48,7 +55,14 @@ def linear_credit(clean: DataFrame, impressions: DataFrame, bucket_seconds: int
 
     # Per type, sum of weights of strictly later events, read at each touch:
     # walk time backwards (negated), touches before events of the same second.
-    types = weights.select(*PAIR_KEYS, "event_type").distinct()
+    if raw_events is None:
+        types = weights.select(*PAIR_KEYS, "event_type").distinct()
+    else:
+        types = (
+            raw_events.where(all_not_null(*PAIR_KEYS, "event_type", "timestamp"))
+            .select(*PAIR_KEYS, "event_type")
+            .distinct()
+        )
     keys = PAIR_KEYS + ["event_type"]
     ew = weights.select(*keys, (-F.col("t")).alias("nt"), F.lit(1).alias("side"), "w",
                         F.lit(None).cast("int").alias("creative_id"))

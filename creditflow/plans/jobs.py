@@ -185,12 +185,12 @@ def run_attribution_rate(spark: SparkSession, folder: str) -> DataFrame:
 def run_unattributed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events no impression can be credited with, per advertiser and type."""
     events = load_events(spark, folder)
-    clean = clean_events(events)
+    counted = attr.counted_rows(clean_events(events))
     keys = ["advertiser_id", "user_id", "event_timestamp"]
-    matched = attr.matched_instants(clean, load_impressions(spark, folder), raw_events=events).select(*keys)
+    matched = attr.matched_instants(counted, load_impressions(spark, folder), raw_events=events).select(*keys)
     # Null keys never match, so rows lacking advertiser, user or time stay.
-    left = clean.join(matched, on=keys, how="left_anti")
-    return left.groupBy("advertiser_id", "event_type").agg(F.count(F.lit(1)).alias("events"))
+    left = counted.join(matched, on=keys, how="left_anti")
+    return left.groupBy("advertiser_id", "event_type").agg(F.sum("_cf_copies").alias("events"))
 
 
 def run_attribution_by_creative(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,7 +256,8 @@ def run_impression_quality_report(spark: SparkSession, folder: str) -> DataFrame
 
 def run_linear_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Linear multi-touch credit per advertiser, creative and type."""
-    return linear_credit(_clean(spark, folder), load_impressions(spark, folder))
+    events = load_events(spark, folder)
+    return linear_credit(clean_events(events), load_impressions(spark, folder), raw_events=events)
 
 
 def run_heavy_click_users(spark: SparkSession, folder: str) -> DataFrame:

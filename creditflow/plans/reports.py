@@ -58,26 +58,25 @@ def top_users_per_advertiser(attributed: DataFrame, k: int = 10) -> DataFrame:
 
 def latency_distribution(attributed: DataFrame) -> DataFrame:
     """Exact impression-to-event latency per group: count, min, median, p90,
-    max (nearest-rank quantiles, no interpolation) and mean."""
-    lat = attributed.select(*REPORT_KEYS, (F.col("event_timestamp") - F.col("impression_timestamp")).alias("latency"))
-    # Exact nearest-rank quantiles: the median and p90 are the smallest values
-    # whose cumulative share reaches q, found from per-value counts.
-    per_value = lat.groupBy(*REPORT_KEYS, "latency").agg(F.count(F.lit(1)).alias("n"))
+    max (nearest-rank quantiles, no interpolation) and mean.
+
+    Everything comes from per-value counts: the q-quantile is the smallest
+    latency whose running count reaches q of the group, and the other
+    statistics are sums over the same counts, so the attributed rows are read
+    once.
+    """
+    lat = (F.col("event_timestamp") - F.col("impression_timestamp")).alias("latency")
+    per_value = attributed.groupBy(*REPORT_KEYS, lat).agg(F.count(F.lit(1)).alias("n"))
     w_cum = Window.partitionBy(*REPORT_KEYS).orderBy("latency").rowsBetween(Window.unboundedPreceding, 0)
     w_all = Window.partitionBy(*REPORT_KEYS)
     cum = per_value.withColumn("cum", F.sum("n").over(w_cum)).withColumn("total", F.sum("n").over(w_all))
-    q = cum.groupBy(*REPORT_KEYS).agg(
+    return cum.groupBy(*REPORT_KEYS).agg(
+        F.max("total").alias("events"),
+        F.min("latency").alias("min_latency"),
         F.min(F.when(F.col("cum") * 2 >= F.col("total"), F.col("latency"))).alias("median_latency"),
         F.min(F.when(F.col("cum") * 10 >= F.col("total") * 9, F.col("latency"))).alias("p90_latency"),
-    )
-    stats = lat.groupBy(*REPORT_KEYS).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.min("latency").alias("min_latency"),
         F.max("latency").alias("max_latency"),
-        F.avg(F.col("latency").cast("double")).alias("mean_latency"),
-    )
-    return stats.join(q, on=REPORT_KEYS).select(
-        *REPORT_KEYS, "events", "min_latency", "median_latency", "p90_latency", "max_latency", "mean_latency"
+        (F.sum(F.col("latency").cast("double") * F.col("n")) / F.max("total")).alias("mean_latency"),
     )
 
 
