@@ -46,13 +46,22 @@ def approx_events_and_users(attributed: DataFrame, relative_sd: float = 0.01) ->
     )
 
 
-def top_users_per_advertiser(attributed: DataFrame, k: int = 10) -> DataFrame:
+def top_users_per_advertiser(attributed: DataFrame, k: int = 10, salts: int = 64) -> DataFrame:
     """The ``k`` users with most attributed events per advertiser, ties broken
-    by user id; counting is a combined aggregate, ranking a window over one
-    advertiser's per-user counts."""
+    by user id.
+
+    Per-user counts are ranked in two rounds so a large advertiser's users are
+    never sorted by one task: first within (advertiser, hash of user modulo
+    ``salts``), keeping ``k`` per group, then among those at most ``k * salts``
+    candidates. A user falls in exactly one group, so the result is exact.
+    """
+    order = [F.col("events").desc(), F.col("user_id").asc()]
     per_user = attributed.groupBy("advertiser_id", "user_id").agg(F.count(F.lit(1)).alias("events"))
-    w = Window.partitionBy("advertiser_id").orderBy(F.col("events").desc(), F.col("user_id").asc())
-    ranked = per_user.withColumn("rank", F.row_number().over(w))
+    salted = per_user.withColumn("_cf_salt", F.pmod(F.xxhash64("user_id"), F.lit(salts)))
+    local = salted.withColumn(
+        "_cf_r", F.row_number().over(Window.partitionBy("advertiser_id", "_cf_salt").orderBy(*order))
+    ).where(F.col("_cf_r") <= k)
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("advertiser_id").orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select("advertiser_id", F.col("rank").cast("int"), "user_id", "events")
 
 
