@@ -19,18 +19,18 @@ _CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up on local sessions only."""
     sc = spark.sparkContext
-    root = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {_CONF} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="creditflow-")
-        spark.conf.set(_CONF, root)
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    root = sc.getConf().get(_CONF, None) or spark.conf.get(_CONF, None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {_CONF} to a folder every executor can reach")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="creditflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
