@@ -379,3 +379,15 @@ FEED_FILE_INVENTORY_SQL = (
     + "\nUNION ALL\n"
     + _INVENTORY.format(feed="impression", table="impression_feed", header="timestamp,advertiser_id,creative_id,user_id")
 )
+
+FILTER_CLICKS_SQL = """
+SELECT "timestamp", event_id, advertiser_id, user_id, event_type FROM ad_events WHERE event_type = 'click'"""
+
+FILTER_NON_CLICKS_SQL = """
+SELECT "timestamp", event_id, advertiser_id, user_id, event_type FROM ad_events WHERE event_type <> 'click'"""
+
+CONFORM_EVENTS_SQL = """
+SELECT CAST("timestamp" AS BIGINT) AS "timestamp", CAST(event_id AS VARCHAR) AS event_id,
+  CAST(advertiser_id AS INTEGER) AS advertiser_id, CAST(user_id AS VARCHAR) AS user_id,
+  CAST(event_type AS VARCHAR) AS event_type
+FROM ad_events"""

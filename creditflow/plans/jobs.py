@@ -14,16 +14,23 @@ from pyspark.sql import functions as F
 
 from creditflow.cli import main as command_line, read_published
 from creditflow.operators import attribution as attr
-from creditflow.operators.dedupe import clean_events, click_history, dedupe_clicks, dedupe_within, filter_clicks
+from creditflow.operators.dedupe import (
+    clean_events,
+    click_history,
+    dedupe_clicks,
+    dedupe_within,
+    filter_clicks,
+    filter_non_clicks,
+)
 from creditflow.operators.heavy_hitters import heavy_hitters
 from creditflow.operators.linear import linear_credit
 from creditflow.plans import reports
 from creditflow.plans import models
 from creditflow.plans.feeds import file_inventory
-from creditflow.plans.pipeline import run, run_from_feeds
+from creditflow.plans.pipeline import REPORT_SCHEMA, run, run_from_feeds
 from creditflow.session import fresh_dir
 from creditflow.sources.feeds import EVENT_FEED_LAYOUT, IMPRESSION_FEED_LAYOUT, parse_feed_lines, reject_feed_lines
-from creditflow.sources.sinks import write_table
+from creditflow.sources.sinks import read_report, single_part_file, write_report, write_table
 from creditflow.sources.tables import conform_events, conform_impressions, read_table
 
 
@@ -366,3 +373,36 @@ def run_markov_removal_attribution(spark: SparkSession, folder: str) -> DataFram
 def run_shapley_creative_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Creative credit as Shapley values over creative sets seen before purchase."""
     return models.shapley_credit(_clean(spark, folder), load_impressions(spark, folder))
+
+
+# --- Single steps of the original job
+
+
+def run_filter_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Event rows whose type is exactly 'click'."""
+    return filter_clicks(load_events(spark, folder))
+
+
+def run_filter_non_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Event rows whose type is present and not exactly 'click'."""
+    return filter_non_clicks(load_events(spark, folder))
+
+
+def run_conform_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The event log projected and cast to the fixed event schema."""
+    return conform_events(read_table(spark, folder, "ad_events"))
+
+
+def run_sink_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The events report written as header CSV and read back unchanged."""
+    path = fresh_dir(spark, "sink_csv_roundtrip")
+    write_report(reports.count_of_events(_attributed(spark, folder)), path, reports.REPORT_KEYS)
+    return read_report(spark, path, REPORT_SCHEMA)
+
+
+def run_sink_single_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The users report delivered as one sorted CSV file and read back from
+    that single file."""
+    path = fresh_dir(spark, "sink_single_file_report")
+    write_report(reports.count_of_users(_attributed(spark, folder)), path, reports.REPORT_KEYS)
+    return read_report(spark, single_part_file(spark, path), REPORT_SCHEMA)

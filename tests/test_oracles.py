@@ -47,6 +47,11 @@ CASES = [
     (jobs.run_attribution_report, sql.ATTRIBUTION_REPORT_SQL),
     (jobs.run_attribution_job, sql.ATTRIBUTION_REPORT_SQL),
     (jobs.run_launch_attribution, sql.ATTRIBUTION_REPORT_SQL),
+    (jobs.run_sink_csv_roundtrip, sql.COUNT_OF_EVENTS_SQL),
+    (jobs.run_sink_single_file_report, sql.COUNT_OF_USERS_SQL),
+    (jobs.run_filter_clicks, sql.FILTER_CLICKS_SQL),
+    (jobs.run_filter_non_clicks, sql.FILTER_NON_CLICKS_SQL),
+    (jobs.run_conform_events, sql.CONFORM_EVENTS_SQL),
 ]
 
 TABLES = ["ad_events", "ad_impressions", "event_feed", "impression_feed"]
