@@ -65,27 +65,60 @@ def top_users_per_advertiser(attributed: DataFrame, k: int = 10, salts: int = 64
     return ranked.where(F.col("rank") <= k).select("advertiser_id", F.col("rank").cast("int"), "user_id", "events")
 
 
-def latency_distribution(attributed: DataFrame) -> DataFrame:
+LATENCY_RANGE_SECONDS = 3600
+
+
+def latency_distribution(attributed: DataFrame, range_seconds: int = LATENCY_RANGE_SECONDS) -> DataFrame:
     """Exact impression-to-event latency per group: count, min, median, p90,
     max (nearest-rank quantiles, no interpolation) and mean.
 
-    Everything comes from per-value counts: the q-quantile is the smallest
-    latency whose running count reaches q of the group, and the other
-    statistics are sums over the same counts, so the attributed rows are read
-    once.
+    The q-quantile is the latency at rank ceil(q * n). It is found in two
+    rounds so no task sorts a whole group: per-value counts are summed into
+    latency ranges, running counts over a group's ranges locate the range
+    holding each rank, and only those ranges are walked value by value, each
+    bounded by the range width.
     """
     lat = (F.col("event_timestamp") - F.col("impression_timestamp")).alias("latency")
-    per_value = attributed.groupBy(*REPORT_KEYS, lat).agg(F.count(F.lit(1)).alias("n"))
-    w_cum = Window.partitionBy(*REPORT_KEYS).orderBy("latency").rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*REPORT_KEYS)
-    cum = per_value.withColumn("cum", F.sum("n").over(w_cum)).withColumn("total", F.sum("n").over(w_all))
-    return cum.groupBy(*REPORT_KEYS).agg(
+    per_value = (
+        attributed.groupBy(*REPORT_KEYS, lat)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("_r", F.floor(F.col("latency") / F.lit(range_seconds)).cast("long"))
+    )
+    per_range = per_value.groupBy(*REPORT_KEYS, "_r").agg(
+        F.sum("n").alias("rn"),
+        F.min("latency").alias("rmin"),
+        F.max("latency").alias("rmax"),
+        F.sum(F.col("latency").cast("double") * F.col("n")).alias("rsum"),
+    )
+    w_before = Window.partitionBy(*REPORT_KEYS).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("rn").over(Window.partitionBy(*REPORT_KEYS))
+    ranges = (
+        per_range.withColumn("before", F.coalesce(F.sum("rn").over(w_before), F.lit(0)))
+        .withColumn("total", total)
+        .withColumn("t50", F.expr("(total + 1) div 2"))
+        .withColumn("t90", F.expr("(total * 9 + 9) div 10"))
+    )
+
+    def holds(target: str):
+        return (F.col("before") < F.col(target)) & (F.col(target) <= F.col("before") + F.col("rn"))
+
+    stats = ranges.groupBy(*REPORT_KEYS).agg(
         F.max("total").alias("events"),
-        F.min("latency").alias("min_latency"),
-        F.min(F.when(F.col("cum") * 2 >= F.col("total"), F.col("latency"))).alias("median_latency"),
-        F.min(F.when(F.col("cum") * 10 >= F.col("total") * 9, F.col("latency"))).alias("p90_latency"),
-        F.max("latency").alias("max_latency"),
-        (F.sum(F.col("latency").cast("double") * F.col("n")) / F.max("total")).alias("mean_latency"),
+        F.min("rmin").alias("min_latency"),
+        F.max("rmax").alias("max_latency"),
+        (F.sum("rsum") / F.max("total")).alias("mean_latency"),
+    )
+    chosen = ranges.where(holds("t50") | holds("t90")).select(*REPORT_KEYS, "_r", "before", "t50", "t90")
+    w_in = Window.partitionBy(*REPORT_KEYS, "_r").orderBy("latency").rowsBetween(Window.unboundedPreceding, 0)
+    walked = per_value.join(chosen, on=REPORT_KEYS + ["_r"], how="inner").withColumn(
+        "rank", F.col("before") + F.sum("n").over(w_in)
+    )
+    picks = walked.groupBy(*REPORT_KEYS).agg(
+        F.min(F.when(F.col("rank") >= F.col("t50"), F.col("latency"))).alias("median_latency"),
+        F.min(F.when(F.col("rank") >= F.col("t90"), F.col("latency"))).alias("p90_latency"),
+    )
+    return stats.join(picks, on=REPORT_KEYS).select(
+        *REPORT_KEYS, "events", "min_latency", "median_latency", "p90_latency", "max_latency", "mean_latency"
     )
 
 

@@ -73,3 +73,24 @@ def test_linear_credit_matches_pairs(spark):
     assert set(got) == set(want)
     for k in want:
         assert math.isclose(got[k], want[k], rel_tol=1e-9)
+
+
+def test_latency_quantiles_across_ranges_match_nearest_rank(spark):
+    rng = random.Random(9)
+    rows = []
+    for g in range(4):
+        for _ in range(rng.randrange(1, 60)):
+            rows.append((g % 2, f"u{rng.randrange(5)}", ["visit", "click"][g // 2], 0, rng.choice([1, 2, 3, 50, 51, 400, 9000])))
+    got = {(r.advertiser_id, r.event_type): r for r in
+           reports.latency_distribution(spark.createDataFrame(rows, ATTR), range_seconds=7).collect()}
+    groups = defaultdict(list)
+    for adv, _u, typ, imp, ev in rows:
+        groups[(adv, typ)].append(ev - imp)
+    assert set(got) == set(groups)
+    for k, values in groups.items():
+        v = sorted(values)
+        n = len(v)
+        r = got[k]
+        assert (r.events, r.min_latency, r.max_latency) == (n, v[0], v[-1])
+        assert r.median_latency == v[math.ceil(0.5 * n) - 1] and r.p90_latency == v[math.ceil(0.9 * n) - 1]
+        assert math.isclose(r.mean_latency, sum(v) / n)
