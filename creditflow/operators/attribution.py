@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from creditflow.functions.columns import all_not_null
 from creditflow.operators.asof import DEFAULT_BUCKET_SECONDS, asof_backward, asof_forward_earliest
 from creditflow.schemas import PAIR_KEYS
+from creditflow.session import materialize
 
 INSTANT = ["advertiser_id", "user_id", "event_type", "event_timestamp"]
 ATTRIBUTED = ["advertiser_id", "user_id", "event_type", "impression_timestamp", "event_timestamp"]
@@ -163,7 +164,7 @@ def asof_last_touch(
     the rows are joined back on that instant; a hot user with many rows in one
     second is a skewed many-to-one join, which adaptive execution splits.
     """
-    counted = counted_rows(clean.where(all_not_null("advertiser_id", "user_id", "event_timestamp")))
+    counted = materialize(counted_rows(clean.where(all_not_null("advertiser_id", "user_id", "event_timestamp"))))
     lt = matched_instants(counted, impressions, bucket_seconds, raw_events)
     joined = counted.join(lt, on=PAIR_KEYS + ["event_timestamp"], how="inner")
     return repeat_rows(joined).select(
@@ -175,12 +176,8 @@ CLEAN_COLUMNS = ["event_timestamp", "event_id", "advertiser_id", "user_id", "eve
 
 
 def counted_rows(clean: DataFrame) -> DataFrame:
-    """Distinct clean rows with their number of copies (``_cf_copies``).
-
-    Used where the clean rows feed two branches of one plan: both read this
-    one aggregate, whose shuffle Spark then runs once, and copies of a row
-    collapse map-side however many there are.
-    """
+    """Distinct clean rows with their number of copies (``_cf_copies``);
+    copies of a row collapse map-side however many there are."""
     return clean.groupBy(*CLEAN_COLUMNS).agg(F.count(F.lit(1)).alias("_cf_copies"))
 
 
@@ -207,7 +204,7 @@ def first_event_after_impressions(
     from the raw log (``raw_events``): cleaning keeps at least one click of
     every click key, so the raw and clean logs have the same types per pair.
     """
-    inst = event_instants(clean)
+    inst = materialize(event_instants(clean))
     source = inst if raw_events is None else raw_events.withColumnRenamed("timestamp", "event_timestamp")
     types = source.where(all_not_null(*INSTANT)).select(*PAIR_KEYS, "event_type").distinct()
     imps = impression_times(impressions).distinct()

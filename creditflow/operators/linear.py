@@ -12,7 +12,9 @@ later events ``e`` of that type. Both quantities are running sums along time:
   each touch (events of the touch's own second sort after it).
 
 So the whole computation is two bucketed running sums and aggregates, linear
-in the input instead of quadratic per busy advertiser and user.
+in the input instead of quadratic per busy advertiser and user. The event
+instants and their weights each feed two branches, so they are written once
+to the checkpoint folder rather than recomputed per branch.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from creditflow.functions.columns import all_not_null
 from creditflow.operators.attribution import event_instants
 from creditflow.operators.running import running_sum
 from creditflow.schemas import PAIR_KEYS
+from creditflow.session import materialize
 
 
 def linear_credit(
@@ -36,7 +39,7 @@ def linear_credit(
     each advertiser and user with a plain scan (a superset is harmless: a type
     without later events gives a touch no credit).
     """
-    inst = event_instants(clean)
+    inst = materialize(event_instants(clean))
     touches = (
         impressions.where(all_not_null(*PAIR_KEYS, "timestamp"))
         .select(*PAIR_KEYS, F.col("timestamp").alias("t"), "creative_id")
@@ -49,8 +52,10 @@ def linear_credit(
     tp = touches.select(*PAIR_KEYS, F.lit(None).cast("string").alias("event_type"), "t", F.lit(1).alias("side"),
                         F.lit(1).alias("v"))
     counted = running_sum(ev.unionByName(tp), PAIR_KEYS, "t", ["side"], "v", "n_before", bucket_seconds)
-    weights = counted.where((F.col("side") == 0) & (F.col("n_before") > 0)).select(
-        *PAIR_KEYS, "event_type", "t", (F.lit(1.0) / F.col("n_before")).alias("w")
+    weights = materialize(
+        counted.where((F.col("side") == 0) & (F.col("n_before") > 0)).select(
+            *PAIR_KEYS, "event_type", "t", (F.lit(1.0) / F.col("n_before")).alias("w")
+        )
     )
 
     # Per type, sum of weights of strictly later events, read at each touch:

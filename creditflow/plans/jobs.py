@@ -28,7 +28,7 @@ from creditflow.plans import reports
 from creditflow.plans import models
 from creditflow.plans.feeds import file_inventory
 from creditflow.plans.pipeline import REPORT_SCHEMA, run, run_from_feeds
-from creditflow.session import fresh_dir
+from creditflow.session import fresh_dir, materialize
 from creditflow.sources.feeds import EVENT_FEED_LAYOUT, IMPRESSION_FEED_LAYOUT, parse_feed_lines, reject_feed_lines
 from creditflow.sources.sinks import read_report, single_part_file, write_report, write_table
 from creditflow.sources.tables import conform_events, conform_impressions, read_table
@@ -185,14 +185,14 @@ def run_top_users_per_advertiser(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_attribution_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of clean event instants credited, per advertiser and type."""
-    clean = _clean(spark, folder)
+    clean = materialize(_clean(spark, folder))
     return reports.attribution_rate(clean, _attribute(spark, folder, clean))
 
 
 def run_unattributed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events no impression can be credited with, per advertiser and type."""
     events = load_events(spark, folder)
-    counted = attr.counted_rows(clean_events(events))
+    counted = materialize(attr.counted_rows(clean_events(events)))
     keys = ["advertiser_id", "user_id", "event_timestamp"]
     matched = attr.matched_instants(counted, load_impressions(spark, folder), raw_events=events).select(*keys)
     # Null keys never match, so rows lacking advertiser, user or time stay.
@@ -247,7 +247,7 @@ def run_user_touch_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_attributed_event_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Attributed rows with the event ids merged into them."""
-    clean = _clean(spark, folder)
+    clean = materialize(_clean(spark, folder))
     return reports.attributed_event_audit(_attribute(spark, folder, clean), clean)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.columns import epoch_day
+from creditflow.session import materialize
 
 REPORT_KEYS = ["advertiser_id", "event_type"]
 
@@ -79,7 +80,9 @@ def latency_distribution(attributed: DataFrame, range_seconds: int = LATENCY_RAN
     bounded by the range width.
     """
     lat = (F.col("event_timestamp") - F.col("impression_timestamp")).alias("latency")
-    per_value = (
+    # Per-value counts feed both rounds; written once instead of recomputing
+    # the attribution behind them per branch.
+    per_value = materialize(
         attributed.groupBy(*REPORT_KEYS, lat)
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("_r", F.floor(F.col("latency") / F.lit(range_seconds)).cast("long"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -36,3 +36,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/creditflow/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and return a frame reading it.
+
+    Used where one expensive intermediate feeds several branches of a plan:
+    Spark would otherwise compute it once per branch. The written copy also
+    cuts the lineage, so a lost executor never forces recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
