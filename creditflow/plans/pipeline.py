@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,12 @@ from creditflow.operators.dedupe import clean_events
 from creditflow.plans.reports import REPORT_KEYS, events_and_users
 from creditflow.sources.feeds import EVENT_FEED_LAYOUT, IMPRESSION_FEED_LAYOUT, parse_feed_lines
 from creditflow.sources.sinks import (
+    filesystem_for,
     is_complete,
+    list_folders,
     path_exists,
     read_report,
     write_report,
-    filesystem_for,
 )
 from creditflow.sources.tables import conform_events, conform_impressions
 
@@ -109,8 +111,14 @@ def input_fingerprint(spark: SparkSession, *frames: DataFrame) -> str:
     return hashlib.sha256(json.dumps(entries).encode()).hexdigest()
 
 
-def _write_marker(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.mode("overwrite").text(path)
+def complete_attempt(spark: SparkSession, report_dir: str, fingerprint: str) -> str | None:
+    """Path of a complete attempt (success marker) written from inputs with
+    ``fingerprint`` under ``report_dir``, or None."""
+    for name in list_folders(spark, report_dir):
+        path = f"{report_dir}/{name}"
+        if name.startswith(f"{fingerprint}-") and is_complete(spark, path):
+            return path
+    return None
 
 
 def run_resumable(
@@ -123,33 +131,31 @@ def run_resumable(
     """Run the job so that a rerun after a stop delivers the reports of an
     uninterrupted run.
 
-    A report folder is complete only with its success marker. Complete
-    reports written from the same input files (recorded as a fingerprint
-    beside them) are kept; anything else is rewritten in place, replacing
-    partial output. Running it again changes nothing.
+    Every attempt writes each report into a new folder
+    ``output_dir/<report>/<input fingerprint>-<attempt id>``; an attempt is
+    complete only with its success marker. A complete attempt from the same
+    input files is kept and not written again; partial attempts and attempts
+    from other inputs are never read. Nothing is deleted, and running it
+    again changes nothing.
     """
     fingerprint = input_fingerprint(spark, events, impressions)
-    marker = f"{output_dir}/_inputs"
-    recorded = None
-    if is_complete(spark, marker):
-        rows = spark.read.text(marker).collect()
-        recorded = rows[0][0] if rows else None
-    same_inputs = recorded == fingerprint
-    pending = [n for n in REPORTS if not (same_inputs and is_complete(spark, f"{output_dir}/{n}"))]
+    chosen = {name: complete_attempt(spark, f"{output_dir}/{name}", fingerprint) for name in REPORTS}
+    pending = [name for name, path in chosen.items() if path is None]
     if pending:
-        if not same_inputs:
-            # Forget the old inputs first, so a stop from here on never lets
-            # reports of other inputs pass as complete.
-            _write_marker(spark, marker, "")
+        attempt = f"{fingerprint}-{uuid.uuid4().hex}"
         report = _report_frame(events, impressions, num_partitions).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for name in pending:
-                _write_one(report, REPORTS[name], f"{output_dir}/{name}", "overwrite")
+                path = f"{output_dir}/{name}/{attempt}"
+                _write_one(report, REPORTS[name], path, "errorifexists")
+                chosen[name] = path
         finally:
             report.unpersist()
-        if not same_inputs:
-            _write_marker(spark, marker, fingerprint)
-    return read_reports(spark, output_dir)
+    frames = [
+        read_report(spark, chosen[name], REPORT_SCHEMA).withColumnRenamed("count", value)
+        for name, value in REPORTS.items()
+    ]
+    return frames[0].join(frames[1], on=REPORT_KEYS, how="full_outer").select(*REPORT_KEYS, "events", "users")
 
 
 __all__ = [

@@ -103,3 +103,11 @@ def publish_file(spark: SparkSession, source: str, target: str) -> None:
     jvm.org.apache.hadoop.fs.FileUtil.copy(sfs, src, tfs, tmp, False, True, conf)
     if not tfs.rename(tmp, dst):
         raise RuntimeError(f"could not publish {target}")
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    fs, p = filesystem_for(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())

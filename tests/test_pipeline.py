@@ -6,7 +6,7 @@ import pytest
 
 from creditflow.cli import main, parse_args, ArgumentError
 from creditflow.plans import jobs
-from creditflow.plans.pipeline import run, run_resumable
+from creditflow.plans.pipeline import input_fingerprint, run, run_resumable
 from creditflow.schemas import EVENT_SCHEMA, IMPRESSION_SCHEMA
 
 
@@ -71,18 +71,19 @@ def test_command_line_publishes_two_files(spark, data_dir):
     assert open(f"{other}/count_of_users.csv").read() == open(f"{out}/count_of_users.csv").read()
 
 
-def test_resumable_replaces_partial_and_keeps_complete(spark, data_dir):
+def test_resumable_skips_partial_and_keeps_complete(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     ev, im = jobs.load_events(spark, folder), jobs.load_impressions(spark, folder)
     out = tempfile.mkdtemp(prefix="cf-rerun-")
-    partial = f"{out}/count_of_events"
+    partial = f"{out}/count_of_events/{input_fingerprint(spark, ev, im)}-stopped"
     os.makedirs(partial)
     with open(f"{partial}/part-00000.csv", "w") as f:
         f.write("advertiser_id,event_type,count\n1,click,999999\n")  # left by a stopped run, no marker
     first = sorted(map(tuple, run_resumable(spark, ev, im, out).collect()))
     fresh = sorted(map(tuple, jobs.run_attribution_report(spark, folder).collect()))
     assert first == fresh
-    stamp = os.path.getmtime(glob.glob(f"{out}/count_of_users/part-*")[0])
+    attempts = sorted(os.listdir(f"{out}/count_of_users"))
     again = sorted(map(tuple, run_resumable(spark, ev, im, out).collect()))
     assert again == fresh
-    assert os.path.getmtime(glob.glob(f"{out}/count_of_users/part-*")[0]) == stamp
+    assert sorted(os.listdir(f"{out}/count_of_users")) == attempts  # nothing written twice
+    assert os.path.exists(f"{partial}/part-00000.csv")  # partial output is ignored, not deleted
