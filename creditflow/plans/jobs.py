@@ -375,7 +375,7 @@ def run_shapley_creative_attribution(spark: SparkSession, folder: str) -> DataFr
     return models.shapley_credit(_clean(spark, folder), load_impressions(spark, folder))
 
 
-# --- Single steps of the original job
+# --- Single steps of the whole job: input scans, click split, typing, report sinks
 
 
 def run_filter_clicks(spark: SparkSession, folder: str) -> DataFrame:
