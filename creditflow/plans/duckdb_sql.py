@@ -391,3 +391,19 @@ SELECT CAST("timestamp" AS BIGINT) AS "timestamp", CAST(event_id AS VARCHAR) AS
   CAST(advertiser_id AS INTEGER) AS advertiser_id, CAST(user_id AS VARCHAR) AS user_id,
   CAST(event_type AS VARCHAR) AS event_type
 FROM ad_events"""
+
+
+def _lookback_block(days: int) -> str:
+    return f"""
+SELECT {days} AS lookback_days, advertiser_id, event_type, count(*) AS events, count(DISTINCT user_id) AS users
+FROM (
+  SELECT advertiser_id, user_id, event_type, impression_timestamp, min(event_timestamp) AS event_timestamp
+  FROM last_touch WHERE event_timestamp - impression_timestamp <= {days * 86400}
+  GROUP BY ALL
+)
+GROUP BY ALL"""
+
+
+# Lookbacks of 1, 7, 14 and 30 days.
+ATTRIBUTION_WINDOW_SENSITIVITY_SQL = f"""WITH RECURSIVE {_ATTRIBUTION_CTES}
+""" + "\nUNION ALL\n".join(_lookback_block(d) for d in (1, 7, 14, 30))

@@ -406,3 +406,13 @@ def run_sink_single_file_report(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "sink_single_file_report")
     write_report(reports.count_of_users(_attributed(spark, folder)), path, reports.REPORT_KEYS)
     return read_report(spark, single_part_file(spark, path), REPORT_SCHEMA)
+
+
+def run_attribution_window_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and users per advertiser and type under 1, 7, 14 and 30 day
+    lookbacks side by side, from one last-touch pass written once."""
+    events = load_events(spark, folder)
+    last_touch = materialize(
+        attr.latest_impression_per_event(clean_events(events), load_impressions(spark, folder), raw_events=events)
+    )
+    return reports.lookback_sensitivity(last_touch)

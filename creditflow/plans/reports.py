@@ -363,3 +363,24 @@ def impression_quality(impressions: DataFrame) -> DataFrame:
         ("long_user", F.char_length(u) > 64),
     ]
     return _profile(impressions, checks)
+
+
+def lookback_sensitivity(last_touch: DataFrame, lookback_days: tuple[int, ...] = (1, 7, 14, 30)) -> DataFrame:
+    """Events and unique users per advertiser and type when impressions older
+    than each lookback no longer qualify, one block of rows per lookback.
+
+    The latest earlier impression is the closest, so each lookback is a filter
+    on the same last-touch rows followed by first response per impression.
+    """
+    blocks = []
+    for days in lookback_days:
+        latency = F.try_subtract(F.col("event_timestamp"), F.col("impression_timestamp"))
+        within = last_touch.where(latency <= F.lit(int(days) * 86400))
+        first = within.groupBy("advertiser_id", "user_id", "event_type", "impression_timestamp").agg(
+            F.min("event_timestamp").alias("event_timestamp")
+        )
+        blocks.append(events_and_users(first).select(F.lit(int(days)).alias("lookback_days"), *REPORT_KEYS, "events", "users"))
+    out = blocks[0]
+    for b in blocks[1:]:
+        out = out.unionByName(b)
+    return out

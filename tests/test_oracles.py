@@ -20,6 +20,7 @@ CASES = [
     (jobs.run_linear_attribution, sql.LINEAR_ATTRIBUTION_SQL),
     (jobs.run_attribution_by_creative, sql.ATTRIBUTION_BY_CREATIVE_SQL),
     (jobs.run_attribution_lookback_window, sql.ATTRIBUTION_LOOKBACK_WINDOW_SQL),
+    (jobs.run_attribution_window_sensitivity, sql.ATTRIBUTION_WINDOW_SENSITIVITY_SQL),
     (jobs.run_unattributed_events, sql.UNATTRIBUTED_EVENTS_SQL),
     (jobs.run_dedupe_window, sql.DEDUPE_WINDOW_SQL),
     (jobs.run_dedupe_clicks, sql.DEDUPE_CLICKS_SQL),
