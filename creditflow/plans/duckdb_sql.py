@@ -407,3 +407,25 @@ GROUP BY ALL"""
 # Lookbacks of 1, 7, 14 and 30 days.
 ATTRIBUTION_WINDOW_SENSITIVITY_SQL = f"""WITH RECURSIVE {_ATTRIBUTION_CTES}
 """ + "\nUNION ALL\n".join(_lookback_block(d) for d in (1, 7, 14, 30))
+
+CLICK_REPEAT_DELAY_PROFILE_SQL = f"""WITH RECURSIVE {_CLICK_CTES},
+per_second AS (
+  SELECT "timestamp" AS t, event_id, advertiser_id, user_id, event_type, count(*) AS n
+  FROM ad_events WHERE event_type = 'click' AND "timestamp" IS NOT NULL GROUP BY ALL
+),
+behind AS (
+  SELECT p.advertiser_id, p.t, p.n, max(k."timestamp") AS anchor
+  FROM per_second p JOIN kept_clicks k
+    ON p.event_id IS NOT DISTINCT FROM k.event_id AND p.advertiser_id IS NOT DISTINCT FROM k.advertiser_id
+   AND p.user_id IS NOT DISTINCT FROM k.user_id AND p.event_type IS NOT DISTINCT FROM k.event_type
+   AND k."timestamp" <= p.t
+  GROUP BY p.advertiser_id, p.t, p.n, p.event_id, p.user_id, p.event_type
+),
+banded AS (
+  SELECT advertiser_id,
+    CASE WHEN t - anchor = 0 THEN '0s' WHEN t - anchor <= 10 THEN '1-10s' WHEN t - anchor <= 30 THEN '11-30s'
+         WHEN t - anchor <= 60 THEN '31-60s' ELSE 'over 60s' END AS delay_band,
+    CASE WHEN t = anchor THEN n - 1 ELSE n END AS repeats
+  FROM behind
+)
+SELECT advertiser_id, delay_band, sum(repeats)::BIGINT AS repeats FROM banded WHERE repeats > 0 GROUP BY ALL"""

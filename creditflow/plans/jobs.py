@@ -24,10 +24,10 @@ from creditflow.operators.dedupe import (
 )
 from creditflow.operators.heavy_hitters import heavy_hitters
 from creditflow.operators.linear import linear_credit
-from creditflow.plans import reports
-from creditflow.plans import models
+from creditflow.plans import models, reports
 from creditflow.plans.feeds import file_inventory
 from creditflow.plans.pipeline import REPORT_SCHEMA, run, run_from_feeds
+from creditflow.schemas import CLICK_KEYS
 from creditflow.session import fresh_dir, materialize
 from creditflow.sources.feeds import EVENT_FEED_LAYOUT, IMPRESSION_FEED_LAYOUT, parse_feed_lines, reject_feed_lines
 from creditflow.sources.sinks import read_report, single_part_file, write_report, write_table
@@ -416,3 +416,9 @@ def run_attribution_window_sensitivity(spark: SparkSession, folder: str) -> Data
         attr.latest_impression_per_event(clean_events(events), load_impressions(spark, folder), raw_events=events)
     )
     return reports.lookback_sensitivity(last_touch)
+
+
+def run_click_repeat_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Removed repeat clicks per advertiser by delay behind the kept click."""
+    events = load_events(spark, folder)
+    return reports.click_repeat_delays(filter_clicks(events), dedupe_clicks(events), CLICK_KEYS)

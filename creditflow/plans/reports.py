@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.columns import epoch_day
+from creditflow.operators.asof import asof_backward
 from creditflow.session import materialize
 
 REPORT_KEYS = ["advertiser_id", "event_type"]
@@ -384,3 +385,47 @@ def lookback_sensitivity(last_touch: DataFrame, lookback_days: tuple[int, ...] =
     for b in blocks[1:]:
         out = out.unionByName(b)
     return out
+
+
+# Delay bands of a removed click behind the kept click it repeats, in seconds.
+REPEAT_DELAY_BANDS = [("0s", 0, 0), ("1-10s", 1, 10), ("11-30s", 11, 30), ("31-60s", 31, 60), ("over 60s", 61, None)]
+
+
+def _with_key_pairs(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add a non-null (value, is-null) column pair per key part, so null key
+    parts match each other in equi-joins."""
+    cols = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        default = F.lit("") if dtype.typeName() == "string" else F.lit(0)
+        df = df.withColumn(f"_cf_p{i}v", F.coalesce(F.col(k), default.cast(dtype))).withColumn(
+            f"_cf_p{i}n", F.col(k).isNull()
+        )
+        cols += [f"_cf_p{i}v", f"_cf_p{i}n"]
+    return df, cols
+
+
+def click_repeat_delays(clicks: DataFrame, kept: DataFrame, keys: list[str]) -> DataFrame:
+    """Removed click rows per advertiser and delay band behind the kept click
+    they repeat (the latest kept click of the same key at or before them).
+
+    Logged rows are first counted per (key, second); the kept click each
+    second falls behind comes from a non-strict as-of join, so no key's
+    clicks are paired with each other.
+    """
+    counted = clicks.where(F.col("timestamp").isNotNull()).groupBy(*keys, "timestamp").agg(
+        F.count(F.lit(1)).alias("_cf_rows")
+    )
+    counted, pairs = _with_key_pairs(counted, keys)
+    anchors, kpairs = _with_key_pairs(kept.select(*keys, F.col("timestamp").alias("_cf_anchor")), keys)
+    found = asof_backward(
+        counted, anchors.select(*kpairs, "_cf_anchor"), pairs, "timestamp", "_cf_anchor", "_cf_kept", strict=False
+    )
+    delay = F.col("timestamp") - F.col("_cf_kept")
+    repeats = F.when(delay == 0, F.col("_cf_rows") - 1).otherwise(F.col("_cf_rows"))
+    band = None
+    for name, lo, hi in REPEAT_DELAY_BANDS:
+        cond = delay >= lo if hi is None else delay.between(lo, hi)
+        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+    out = found.select("advertiser_id", band.alias("delay_band"), repeats.alias("repeats")).where(F.col("repeats") > 0)
+    return out.groupBy("advertiser_id", "delay_band").agg(F.sum("repeats").alias("repeats"))

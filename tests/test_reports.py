@@ -1,11 +1,14 @@
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from creditflow.operators.heavy_hitters import heavy_hitters
 from creditflow.operators.linear import linear_credit
 from creditflow.operators.dedupe import clean_events
-from creditflow.plans import reports
+from creditflow.plans import jobs, reports
 from creditflow.schemas import EVENT_SCHEMA, IMPRESSION_SCHEMA
 
 ATTR = "advertiser_id INT, user_id STRING, event_type STRING, impression_timestamp BIGINT, event_timestamp BIGINT"
@@ -94,3 +97,18 @@ def test_latency_quantiles_across_ranges_match_nearest_rank(spark):
         assert (r.events, r.min_latency, r.max_latency) == (n, v[0], v[-1])
         assert r.median_latency == v[math.ceil(0.5 * n) - 1] and r.p90_latency == v[math.ceil(0.9 * n) - 1]
         assert math.isclose(r.mean_latency, sum(v) / n)
+
+
+def test_repeat_delays_add_up_to_removed_clicks(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    profile = defaultdict(int)
+    for r in jobs.run_click_repeat_delay_profile(spark, folder).collect():
+        profile[r.advertiser_id] += r.repeats
+    timed = (
+        jobs.load_events(spark, folder)
+        .where((F.col("event_type") == "click") & F.col("timestamp").isNotNull())
+        .groupBy("advertiser_id").count().collect()
+    )
+    kept = {r.advertiser_id: r.kept_clicks for r in jobs.run_click_dedup_summary(spark, folder).collect()}
+    for r in timed:
+        assert profile.get(r.advertiser_id, 0) == r["count"] - kept.get(r.advertiser_id, 0)
