@@ -64,6 +64,16 @@ REJECT_SCHEMA = T.StructType(
 )
 
 
+def ingest_batch(batch: DataFrame, batch_id: int, layout: FeedLayout, out_dir: str) -> None:
+    """Ingest one micro-batch of feed rows; replaying a batch id rewrites the
+    same rows in place of the earlier attempt's."""
+    spark = batch.sparkSession
+    rows = first_deliveries_in_batch(spark, batch.select(*FEED_COLUMNS), f"{out_dir}/taken", batch_id)
+    valid, rejects = split_feed_lines(rows, layout)
+    write_batch(valid, f"{out_dir}/rows", batch_id)
+    write_batch(rejects, f"{out_dir}/quarantine", batch_id)
+
+
 def start_file_ingest(
     feed: DataFrame, layout: FeedLayout, out_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -71,11 +81,7 @@ def start_file_ingest(
     lines to ``out_dir/quarantine``, each file exactly once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = first_deliveries_in_batch(spark, batch.select(*FEED_COLUMNS), f"{out_dir}/taken", batch_id)
-        valid, rejects = split_feed_lines(rows, layout)
-        write_batch(valid, f"{out_dir}/rows", batch_id)
-        write_batch(rejects, f"{out_dir}/quarantine", batch_id)
+        ingest_batch(batch, batch_id, layout, out_dir)
 
     return _start(feed.select(*FEED_COLUMNS), handle, checkpoint, available_now)
 

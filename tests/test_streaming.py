@@ -110,3 +110,29 @@ def test_windowed_counts_drop_late_and_future_lines(spark):
                                   f"{base}/late", f"{base}/chk2").awaitTermination()
     r = files.read_late_lines_report(spark, f"{base}/late").collect()[0]
     assert (r.lines, r.late_lines, r.future_lines, r.max_lateness_seconds) == (3, 1, 1, 7 * 3600 - 10)
+
+
+def test_replayed_batches_change_nothing(spark):
+    base = tempfile.mkdtemp(prefix="cf-replay-")
+    t0 = dt.datetime(2026, 3, 2, 5, 10)
+    first = spark.createDataFrame(
+        [("p/dt=2026-03-02/hr=04/a.csv", 1, t0, "1772424000,a,1,u,click"), ("p/dt=2026-03-02/hr=04/a.csv", 2, t0, "x")], FEED
+    )
+    second = spark.createDataFrame(
+        [("p/dt=2026-03-02/hr=04/a.csv", 1, t0 + dt.timedelta(hours=1), "1772424000,a,1,u,click"),
+         ("p/dt=2026-03-02/hr=05/b.csv", 1, t0 + dt.timedelta(hours=1), "1772427600,b,1,v,visit")], FEED
+    )
+    # Batch 1 runs twice, as after a stop between writing and committing it.
+    for batch, batch_id in [(first, 0), (second, 1), (second, 1)]:
+        files.ingest_batch(batch, batch_id, EVENT_FEED_LAYOUT, f"{base}/out")
+    rows = sorted((r.file_path[-5:], r.line_no) for r in files.read_ingested(spark, f"{base}/out", EVENT_FEED_LAYOUT).collect())
+    assert rows == [("a.csv", 1), ("b.csv", 1)]
+    assert files.read_quarantine(spark, f"{base}/out").count() == 1
+
+    events, imps = _logs(4)
+    tagged = keyed.tag_logs(spark.createDataFrame(events, EVENT_SCHEMA), spark.createDataFrame(imps, IMPRESSION_SCHEMA))
+    out = f"{base}/attr"
+    keyed.attribution_update(spark, tagged, out, 4, with_reports=True)
+    once = _bag(keyed.read_attributed(spark, out)), _bag(keyed.read_report(spark, out))
+    keyed.attribution_update(spark, tagged, out, 4, with_reports=True)
+    assert (_bag(keyed.read_attributed(spark, out)), _bag(keyed.read_report(spark, out))) == once
