@@ -124,17 +124,15 @@ def _summaries(rows: pa.RecordBatch, names: Sequence[str], window: int) -> pa.Re
     entry = pa.ListArray.from_arrays(pa.array(offsets), pa.array(t[chosen]))
     exits = pa.ListArray.from_arrays(pa.array(offsets), pa.array(t[last[chosen]]))
     keys = rows.select(list(names)).take(pa.array(first))
-    return pa.RecordBatch.from_arrays(
-        list(keys.columns) + [entry, exits, pa.array(m == sizes)],
-        names=list(names) + ["entry_times", "exit_times", "open"],
-    )
+    return pa.RecordBatch.from_arrays(list(keys.columns) + [entry, exits], names=list(names) + ["entry_times", "exit_times"])
 
 
 def _summarize(cols: Sequence[str], window: int):
     """Per (key, bucket): entry times a previous anchor can enter at and the
-    anchor each entry leaves with; ``open`` is true when an anchor can also
-    pass through the bucket without keeping anything. Rows arrive sorted by
-    group and time; a group running past an Arrow batch is carried over."""
+    anchor each entry leaves with. An anchor within one window of every time
+    of the bucket enters nowhere and passes through unchanged. Rows arrive
+    sorted by group and time; a group running past an Arrow batch is carried
+    over."""
     names = list(cols) + [_BUCKET]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,21 +209,21 @@ def dedupe_within(
         + [
             T.StructField("entry_times", T.ArrayType(T.LongType())),
             T.StructField("exit_times", T.ArrayType(T.LongType())),
-            T.StructField("open", T.BooleanType()),
         ]
     )
-    # Both passes read the same placed rows, so Spark reuses one exchange.
     summaries = placed.sortWithinPartitions(*place, _T).mapInArrow(_summarize(cols, window), summary_schema)
 
     # Fold each key's bucket tables in bucket order to get entering anchors.
     tables = summaries.groupBy(*cols).agg(
-        F.sort_array(F.collect_list(F.struct(_BUCKET, "entry_times", "exit_times", "open"))).alias("_tables")
+        F.sort_array(F.collect_list(F.struct(_BUCKET, "entry_times", "exit_times"))).alias("_tables")
     )
     empty_in = F.array().cast(T.ArrayType(T.StructType([T.StructField(_BUCKET, T.LongType()),
                                                          T.StructField(_IN, T.LongType())])))
     start = F.struct(F.lit(None).cast("long").alias("a"), empty_in.alias("ins"))
 
     def step(acc, tb):
+        # The first entry time beyond the anchor's window is where the chain
+        # enters; none means the bucket keeps nothing and the anchor passes on.
         a = acc["a"]
         threshold = F.try_add(a, F.lit(window))
         hit = F.array_position(F.transform(tb["entry_times"], lambda x: x > threshold), True)
