@@ -106,16 +106,15 @@ def asof_backward(
     # Carry pass: latest right time in any earlier bucket of the same keys.
     # One summary row per right bucket and one marker row per left bucket; a
     # range frame on the bucket number sees strictly earlier buckets only.
-    # The count keeps this aggregate from being folded into the right side's
-    # distinct, so both passes read the right side through one exchange.
+    # The count keeps the optimizer from merging this aggregate into the right
+    # side's distinct, so both passes start from the same distinct rows.
     r_summary = (
         rv.groupBy(*keys, _BUCKET)
         .agg(F.max(_RT).alias(_RT), F.count(F.lit(1)).alias("_cf_n"))
         .select(*keys, _BUCKET, _RT, F.lit(1).alias(_SIDE))
     )
-    # A counting aggregate, not a distinct: the optimizer would fold a distinct
-    # into the left input's own distinct, and the left input could then not be
-    # shared with the local pass through one exchange.
+    # A counting aggregate, not a distinct: the optimizer would merge a
+    # distinct into the left input's own distinct aggregate.
     cover = l_rows
     if left_cover is not None:
         cover = left_cover.where(all_not_null(*keys, left_time)).withColumn(_BUCKET, _bucket(left_time, bucket_seconds))
