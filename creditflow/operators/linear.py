@@ -23,11 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.functions.columns import all_not_null
+from creditflow.operators.asof import asof_backward
 from creditflow.operators.attribution import event_instants
 from creditflow.operators.running import running_sum
 from creditflow.schemas import PAIR_KEYS
 from creditflow.session import materialize
 
+# Middle shares come from a difference of running sums; below this they are
+# rounding residue of a touch that was never in the middle.
+MIN_CREDIT = 1e-9
+
 
 def linear_credit(
     clean: DataFrame, impressions: DataFrame, bucket_seconds: int = 86400, raw_events: DataFrame | None = None
@@ -77,3 +82,89 @@ def linear_credit(
     later = running_sum(ew.unionByName(tw), keys, "nt", ["side"], "w", "later", bucket_seconds)
     credited = later.where((F.col("side") == 0) & (F.col("later") > 0))
     return credited.groupBy("advertiser_id", "creative_id", "event_type").agg(F.sum("later").alias("credit"))
+
+
+def position_based_credit(
+    clean: DataFrame, impressions: DataFrame, bucket_seconds: int = 86400, raw_events: DataFrame | None = None
+) -> DataFrame:
+    """U-shaped credit per (advertiser_id, creative_id, event_type).
+
+    An event instant's earlier touches (distinct (second, creative), ordered
+    by time then creative with nulls last) share one unit: a single touch gets
+    all of it, two touches half each, and with ``n >= 3`` touches the first and
+    last get 0.4 each and every middle touch 0.2 / (n - 2).
+
+    Without pairs: the first touch is the pair's earliest touch; the last is
+    found by an as-of join; a middle touch receives the backward running sum
+    of 0.2 / (n - 2) over later events minus the part of events whose last
+    touch it is; ``n`` comes from the same running count as linear credit.
+    """
+    inst = materialize(event_instants(clean))
+    touches = (
+        impressions.where(all_not_null(*PAIR_KEYS, "timestamp"))
+        .select(*PAIR_KEYS, F.col("timestamp").alias("t"), "creative_id")
+        .distinct()
+    )
+    # The touch that sorts last within a second: a null creative if any, else the largest.
+    last_in_second = touches.groupBy(*PAIR_KEYS, "t").agg(
+        F.when(F.count(F.lit(1)) > F.count("creative_id"), F.lit(None).cast("int"))
+        .otherwise(F.max("creative_id"))
+        .alias("last_creative")
+    )
+    first_touch = touches.groupBy(*PAIR_KEYS).agg(
+        F.min(F.struct("t", F.col("creative_id").isNull().alias("_null"), "creative_id")).alias("_f")
+    ).select(*PAIR_KEYS, F.col("_f.t").alias("first_t"), F.col("_f.creative_id").alias("first_creative"))
+
+    ev = inst.select(*PAIR_KEYS, "event_type", F.col("event_timestamp").alias("t"), F.lit(0).alias("side"),
+                     F.lit(0).alias("v"))
+    tp = touches.select(*PAIR_KEYS, F.lit(None).cast("string").alias("event_type"), "t", F.lit(1).alias("side"),
+                        F.lit(1).alias("v"))
+    counted = running_sum(ev.unionByName(tp), PAIR_KEYS, "t", ["side"], "v", "n", bucket_seconds)
+    events = counted.where((F.col("side") == 0) & (F.col("n") > 0)).select(*PAIR_KEYS, "event_type", "t", "n")
+    last = asof_backward(events, touches.select(*PAIR_KEYS, F.col("t").alias("_lt")), PAIR_KEYS, "t", "_lt", "last_t")
+    events = materialize(
+        last.join(last_in_second.withColumnRenamed("t", "last_t"), on=PAIR_KEYS + ["last_t"], how="inner")
+        .join(first_touch, on=PAIR_KEYS, how="inner")
+        .withColumn("w", F.when(F.col("n") >= 3, F.lit(0.2) / (F.col("n") - 2)).otherwise(F.lit(0.0)))
+    )
+
+    end_share = F.when(F.col("n") == 1, F.lit(1.0)).when(F.col("n") == 2, F.lit(0.5)).otherwise(F.lit(0.4))
+    firsts = events.select("advertiser_id", F.col("first_creative").alias("creative_id"), "event_type",
+                           end_share.alias("credit"))
+    lasts = events.where(F.col("n") >= 2).select(
+        "advertiser_id", F.col("last_creative").alias("creative_id"), "event_type",
+        F.when(F.col("n") == 2, F.lit(0.5)).otherwise(F.lit(0.4)).alias("credit"),
+    )
+
+    # Middle shares: later events' weights, read at each touch walking time
+    # backwards (touches before events of the same second), minus the weights
+    # of events whose last touch it is; the pair's first touch takes none.
+    types = events.select(*PAIR_KEYS, "event_type").distinct()
+    keys = PAIR_KEYS + ["event_type"]
+    ew = events.where(F.col("w") > 0).select(*keys, (-F.col("t")).alias("nt"), F.lit(1).alias("side"), "w",
+                                             F.lit(None).cast("int").alias("creative_id"))
+    tw = touches.join(types, on=PAIR_KEYS, how="inner").select(
+        *keys, (-F.col("t")).alias("nt"), F.lit(0).alias("side"), F.lit(0.0).alias("w"), "creative_id"
+    )
+    later = running_sum(ew.unionByName(tw), keys, "nt", ["side"], "w", "later", bucket_seconds).where(
+        F.col("side") == 0
+    )
+    as_last = events.groupBy(*keys, F.col("last_t").alias("_at"), F.col("last_creative").alias("_ac")).agg(
+        F.sum("w").alias("as_last")
+    )
+    at_touch = later.select(*keys, (-F.col("nt")).alias("t"), "creative_id", "later")
+    matched = at_touch.join(
+        as_last,
+        [at_touch[k] == as_last[k] for k in keys]
+        + [at_touch["t"] == as_last["_at"], at_touch["creative_id"].eqNullSafe(as_last["_ac"])],
+        "left",
+    ).select(*[at_touch[k] for k in keys], at_touch["t"], at_touch["creative_id"], "later", "as_last")
+    not_first = matched.join(first_touch, on=PAIR_KEYS, how="inner").where(
+        ~((F.col("t") == F.col("first_t")) & F.col("creative_id").eqNullSafe(F.col("first_creative")))
+    )
+    middles = not_first.select(
+        "advertiser_id", "creative_id", "event_type",
+        (F.col("later") - F.coalesce(F.col("as_last"), F.lit(0.0))).alias("credit"),
+    ).where(F.col("credit") > F.lit(MIN_CREDIT))
+    shares = firsts.unionByName(lasts).unionByName(middles)
+    return shares.groupBy("advertiser_id", "creative_id", "event_type").agg(F.sum("credit").alias("credit"))

@@ -429,3 +429,24 @@ banded AS (
   FROM behind
 )
 SELECT advertiser_id, delay_band, sum(repeats)::BIGINT AS repeats FROM banded WHERE repeats > 0 GROUP BY ALL"""
+
+POSITION_BASED_ATTRIBUTION_SQL = f"""WITH RECURSIVE {_ATTRIBUTION_CTES},
+touches AS (
+  SELECT DISTINCT advertiser_id, user_id, "timestamp" AS it, creative_id FROM ad_impressions
+  WHERE advertiser_id IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL
+),
+pairs AS (
+  SELECT i.advertiser_id, i.user_id, i.event_type, i.event_timestamp, t.creative_id,
+    row_number() OVER (PARTITION BY i.advertiser_id, i.user_id, i.event_type, i.event_timestamp
+                       ORDER BY t.it, t.creative_id NULLS LAST) AS pos,
+    count(*) OVER (PARTITION BY i.advertiser_id, i.user_id, i.event_type, i.event_timestamp) AS n
+  FROM inst i JOIN touches t
+    ON i.advertiser_id = t.advertiser_id AND i.user_id = t.user_id AND t.it < i.event_timestamp
+),
+shares AS (
+  SELECT advertiser_id, creative_id, event_type,
+    CASE WHEN n = 1 THEN 1.0 WHEN n = 2 THEN 0.5
+         WHEN pos = 1 OR pos = n THEN 0.4 ELSE 0.2 / (n - 2) END AS share
+  FROM pairs
+)
+SELECT advertiser_id, creative_id, event_type, sum(share)::DOUBLE AS credit FROM shares GROUP BY ALL"""

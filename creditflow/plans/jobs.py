@@ -23,7 +23,7 @@ from creditflow.operators.dedupe import (
     filter_non_clicks,
 )
 from creditflow.operators.heavy_hitters import heavy_hitters
-from creditflow.operators.linear import linear_credit
+from creditflow.operators.linear import linear_credit, position_based_credit
 from creditflow.plans import models, reports
 from creditflow.plans.feeds import file_inventory
 from creditflow.plans.pipeline import REPORT_SCHEMA, run, run_from_feeds
@@ -422,3 +422,9 @@ def run_click_repeat_delay_profile(spark: SparkSession, folder: str) -> DataFram
     """Removed repeat clicks per advertiser by delay behind the kept click."""
     events = load_events(spark, folder)
     return reports.click_repeat_delays(filter_clicks(events), dedupe_clicks(events), CLICK_KEYS)
+
+
+def run_position_based_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """U-shaped credit: 40% first touch, 40% last, 20% over the ones between."""
+    events = load_events(spark, folder)
+    return position_based_credit(clean_events(events), load_impressions(spark, folder), raw_events=events)

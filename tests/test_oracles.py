@@ -18,6 +18,7 @@ CASES = [
     (jobs.run_count_of_users, sql.COUNT_OF_USERS_SQL),
     (jobs.run_first_touch_attribution, sql.FIRST_TOUCH_ATTRIBUTION_SQL),
     (jobs.run_linear_attribution, sql.LINEAR_ATTRIBUTION_SQL),
+    (jobs.run_position_based_attribution, sql.POSITION_BASED_ATTRIBUTION_SQL),
     (jobs.run_attribution_by_creative, sql.ATTRIBUTION_BY_CREATIVE_SQL),
     (jobs.run_attribution_lookback_window, sql.ATTRIBUTION_LOOKBACK_WINDOW_SQL),
     (jobs.run_attribution_window_sensitivity, sql.ATTRIBUTION_WINDOW_SENSITIVITY_SQL),
