@@ -36,12 +36,12 @@ REPORT_SCHEMA = "advertiser_id INT, event_type STRING, count BIGINT"
 
 
 def _report_frame(events: DataFrame, impressions: DataFrame, num_partitions: int | None) -> DataFrame:
-    if num_partitions:
-        # Spread the scans before the first aggregation; results never depend on it.
-        events = events.repartition(num_partitions)
-        impressions = impressions.repartition(num_partitions)
+    # The partition count sets the parallelism of the keyed dedup shuffle; the
+    # raw logs are not shuffled just to spread them, since every later step
+    # shuffles by key anyway. Results never depend on it.
     typed = conform_events(events)
-    attributed = attribute(clean_events(typed), conform_impressions(impressions), raw_events=typed)
+    clean = clean_events(typed, num_partitions=num_partitions)
+    attributed = attribute(clean, conform_impressions(impressions), raw_events=typed)
     return events_and_users(attributed)
 
 
