@@ -15,8 +15,12 @@ from creditflow.operators.attribution import (
     join_event_history,
     latest_from_pairs,
     latest_impression_per_event,
+    matched_instants,
     prior_impressions,
 )
+from creditflow.operators.heavy_hitters import heavy_hitters
+from creditflow.operators.linear import linear_credit, position_based_credit
+from creditflow.operators.running import running_sum
 from creditflow.operators.dedupe import (
     clean_events,
     click_history,
@@ -27,6 +31,10 @@ from creditflow.operators.dedupe import (
 )
 
 __all__ = [
+    "heavy_hitters",
+    "linear_credit",
+    "position_based_credit",
+    "running_sum",
     "asof_backward",
     "asof_forward_earliest",
     "asof_last_touch",
@@ -42,6 +50,7 @@ __all__ = [
     "join_event_history",
     "latest_from_pairs",
     "latest_impression_per_event",
+    "matched_instants",
     "prior_impressions",
     "clean_events",
     "click_history",
