@@ -450,3 +450,21 @@ shares AS (
   FROM pairs
 )
 SELECT advertiser_id, creative_id, event_type, sum(share)::DOUBLE AS credit FROM shares GROUP BY ALL"""
+
+FREQUENCY_RESPONSE_SQL = f"""WITH RECURSIVE {_CLICK_CTES},
+bought AS (
+  SELECT advertiser_id, user_id, min(event_timestamp) AS first_purchase FROM clean
+  WHERE event_type = 'purchase' AND advertiser_id IS NOT NULL AND user_id IS NOT NULL
+    AND event_timestamp IS NOT NULL
+  GROUP BY ALL
+),
+per_user AS (
+  SELECT m.advertiser_id, m.user_id, count(*) AS impressions, bool_or(b.first_purchase IS NOT NULL) AS converted
+  FROM ad_impressions m LEFT JOIN bought b ON m.advertiser_id = b.advertiser_id AND m.user_id = b.user_id
+  WHERE m.advertiser_id IS NOT NULL AND m.user_id IS NOT NULL AND m."timestamp" IS NOT NULL
+    AND (b.first_purchase IS NULL OR m."timestamp" < b.first_purchase)
+  GROUP BY ALL
+)
+SELECT advertiser_id, impressions, count(*) AS users, count(*) FILTER (WHERE converted) AS converted_users,
+  (count(*) FILTER (WHERE converted))::DOUBLE / count(*) AS conversion_rate
+FROM per_user GROUP BY ALL"""

@@ -428,3 +428,8 @@ def run_position_based_attribution(spark: SparkSession, folder: str) -> DataFram
     """U-shaped credit: 40% first touch, 40% last, 20% over the ones between."""
     events = load_events(spark, folder)
     return position_based_credit(clean_events(events), load_impressions(spark, folder), raw_events=events)
+
+
+def run_frequency_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase rate per advertiser by impressions seen before the first purchase."""
+    return reports.frequency_response(load_impressions(spark, folder), _clean(spark, folder))

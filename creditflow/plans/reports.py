@@ -429,3 +429,35 @@ def click_repeat_delays(clicks: DataFrame, kept: DataFrame, keys: list[str]) ->
         band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
     out = found.select("advertiser_id", band.alias("delay_band"), repeats.alias("repeats")).where(F.col("repeats") > 0)
     return out.groupBy("advertiser_id", "delay_band").agg(F.sum("repeats").alias("repeats"))
+
+
+def frequency_response(impressions: DataFrame, clean: DataFrame, purchase_type: str = "purchase") -> DataFrame:
+    """Purchase rate per advertiser by how many impressions a user saw first.
+
+    For each advertiser and user, ``impressions`` counts their impression rows
+    (repeats included) strictly before their first purchase, or all of them
+    when they never purchased; users with none are left out. A user converted
+    when a purchase followed at least one impression. One row per advertiser
+    and count: users, converted users and their share.
+    """
+    keys = ["advertiser_id", "user_id"]
+    shown = impressions.where(
+        F.col("advertiser_id").isNotNull() & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    bought = (
+        clean.where((F.col("event_type") == purchase_type) & F.col("advertiser_id").isNotNull()
+                    & F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+        .groupBy(*keys)
+        .agg(F.min("event_timestamp").alias("_first_purchase"))
+    )
+    before = shown.join(bought, on=keys, how="left").where(
+        F.col("_first_purchase").isNull() | (F.col("timestamp") < F.col("_first_purchase"))
+    )
+    per_user = before.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("impressions"), F.max(F.col("_first_purchase").isNotNull()).alias("_converted")
+    )
+    return per_user.groupBy("advertiser_id", "impressions").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count(F.when(F.col("_converted"), 1)).alias("converted_users"),
+        (F.count(F.when(F.col("_converted"), 1)) / F.count(F.lit(1))).alias("conversion_rate"),
+    )

@@ -40,6 +40,7 @@ CASES = [
     (jobs.run_click_dedup_summary, sql.CLICK_DEDUP_SUMMARY_SQL),
     (jobs.run_click_repeat_delay_profile, sql.CLICK_REPEAT_DELAY_PROFILE_SQL),
     (jobs.run_impression_frequency_report, sql.IMPRESSION_FREQUENCY_REPORT_SQL),
+    (jobs.run_frequency_response, sql.FREQUENCY_RESPONSE_SQL),
     (jobs.run_click_through_by_creative, sql.CLICK_THROUGH_BY_CREATIVE_SQL),
     (jobs.run_top_users_per_advertiser, sql.TOP_USERS_PER_ADVERTISER_SQL),
     (jobs.run_user_touch_paths, sql.USER_TOUCH_PATHS_SQL),
