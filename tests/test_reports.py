@@ -112,3 +112,19 @@ def test_repeat_delays_add_up_to_removed_clicks(spark, data_dir):
     kept = {r.advertiser_id: r.kept_clicks for r in jobs.run_click_dedup_summary(spark, folder).collect()}
     for r in timed:
         assert profile.get(r.advertiser_id, 0) == r["count"] - kept.get(r.advertiser_id, 0)
+
+
+def test_frequency_response_counts_impressions_before_first_purchase(spark):
+    imps = spark.createDataFrame(
+        [(10, 1, 5, "a"), (10, 1, 5, "a"), (20, 1, 6, "a"), (50, 1, 5, "a"),  # a: 3 rows before buying at 30
+         (10, 1, 5, "b"),  # b: 1 row, never buys
+         (40, 1, 5, "c"),  # c: bought at 35 before any impression: none counted, left out
+         (None, 1, 5, "d"), (10, None, 5, "e")],
+        IMPRESSION_SCHEMA,
+    )
+    clean = spark.createDataFrame(
+        [(30, "p1", 1, "a", "purchase"), (60, "p2", 1, "a", "purchase"), (35, "p3", 1, "c", "purchase")],
+        "event_timestamp BIGINT, event_id STRING, advertiser_id INT, user_id STRING, event_type STRING",
+    )
+    got = sorted(map(tuple, reports.frequency_response(imps, clean).collect()))
+    assert got == [(1, 1, 1, 0, 0.0), (1, 3, 1, 1, 1.0)]
