@@ -1,8 +1,10 @@
 """Batch jobs over a folder of log tables.
 
 Each function takes a ``SparkSession`` and a folder that holds the tables as
-``<folder>/<name>.parquet`` and returns a lazy DataFrame; nothing runs until
-the caller acts on it. The folder layout is the only assumption.
+``<folder>/<name>.parquet`` and returns a DataFrame. Most are lazy; jobs that
+write (reports, loaded tables, models) or that write a shared intermediate
+once to the checkpoint folder run that part when called, and the returned
+frame reads what was written. The folder layout is the only assumption.
 """
 
 from __future__ import annotations
