@@ -20,7 +20,8 @@ def folder(data_dir):
 @pytest.mark.parametrize(
     "job",
     [jobs.run_attributed_events, jobs.run_attribution_report, jobs.run_asof_last_touch,
-     jobs.run_first_event_per_impression, jobs.run_linear_attribution, jobs.run_unattributed_events],
+     jobs.run_first_event_per_impression, jobs.run_linear_attribution, jobs.run_unattributed_events,
+     jobs.run_position_based_attribution, jobs.run_attribution_window_sensitivity, jobs.run_click_repeat_delay_profile],
 )
 def test_no_pairs_and_no_row_python(spark, folder, job):
     plan = _plan(job(spark, folder))
