@@ -1,10 +1,10 @@
 """Byte-level byte-pair encoding and decoding by merge ranks.
 
-Merges of one pre-token are taken from a rank queue: a bucket per merge rank
-holds the positions of a linked list of parts where that merge applies, and a
-two-level bitmap of non-empty buckets gives the next rank by find-first-set.
-Entries whose pair has changed since are skipped. A pre-token of n bytes costs
-O(n log n) whatever its length, so runs of a hundred thousand symbols are fine.
+Merges are taken from a rank queue: a bucket per merge rank holds the positions
+of a linked list of parts where that merge applies, and a two-level bitmap of
+the buckets in use gives the next rank by find-first-set. Entries whose pair
+has changed since are skipped. A pre-token of n bytes costs O(n log n) whatever
+its length, so runs of a hundred thousand symbols are fine.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import base64
 import os
 import sys
 from array import array
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from creditflow.llm.segments import PieceCache
+from creditflow.llm.segments import WordCache
 from creditflow.llm.storage import convert_column
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,36 +45,32 @@ def default_rank_file() -> str:
 
 
 class RankQueue:
-    """Positions waiting for a merge, lowest rank first, then leftmost."""
+    """Buckets of positions by merge rank, with a two-level bitmap of the
+    ranks whose bucket is in use."""
 
     def __init__(self, ranks: int):
         self.filled = 0
         self.words = [0] * (ranks // WORD_BITS + 1)
         self.buckets: dict[int, list[int]] = {}
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = [position]
-            word, bit = divmod(rank, WORD_BITS)
-            self.words[word] |= 1 << bit
-            self.filled |= 1 << word
-        else:
-            heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int]:
+    def open(self, rank: int, positions: list[int]) -> None:
+        self.buckets[rank] = positions
+        word, bit = divmod(rank, WORD_BITS)
+        self.words[word] |= 1 << bit
+        self.filled |= 1 << word
+
+    def close(self, rank: int) -> None:
+        del self.buckets[rank]
+        word, bit = divmod(rank, WORD_BITS)
+        self.words[word] ^= 1 << bit
+        if not self.words[word]:
+            self.filled ^= 1 << word
+
+    def lowest(self) -> int:
+        """Lowest rank in use, by find-first-set on both levels."""
         word = (self.filled & -self.filled).bit_length() - 1
         bits = self.words[word]
-        bit = (bits & -bits).bit_length() - 1
-        rank = word * WORD_BITS + bit
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.words[word] = bits & (bits - 1)
-            if not self.words[word]:
-                self.filled &= self.filled - 1
-        return rank, position
+        return word * WORD_BITS + (bits & -bits).bit_length() - 1
 
 
 class ByteBpe:
@@ -87,56 +82,92 @@ class ByteBpe:
         size = max(ranks.values(), default=0) + 1
         self.queue = RankQueue(size)
         self.tokens = [b""] * size
+        self.single = np.zeros(1 << 8, np.int32)
+        self.double = np.full(1 << 16, -1, np.int32)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+            if len(token) == 1:
+                self.single[token[0]] = rank
+            elif len(token) == 2:
+                self.double[token[0] << 8 | token[1]] = rank
+        self.opens_word = np.array([t[:1] == b" " for t in self.tokens])
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one pre-token."""
-        ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        size = len(piece)
-        after = list(range(1, size + 1))
-        before = list(range(-1, size - 1))
-        waiting = [-1] * size
-        queue = self.queue
-        for i in range(size - 1):
-            rank = ranks.get(piece[i : i + 2])
-            if rank is not None:
-                waiting[i] = rank
-                queue.push(rank, i)
-        while queue.filled:
-            rank, i = queue.pop()
-            if waiting[i] != rank:
-                continue
-            gone = after[i]
-            end = after[i] = after[gone]
-            waiting[gone] = waiting[i] = -1
-            if end < size:
-                before[end] = i
-                rank = ranks.get(piece[i : after[end]])
-                if rank is not None:
-                    waiting[i] = rank
-                    queue.push(rank, i)
-            left = before[i]
-            if left >= 0:
-                rank = ranks.get(piece[left:end])
-                waiting[left] = -1 if rank is None else rank
-                if rank is not None:
-                    queue.push(rank, left)
-        ids, i = [], 0
-        while i < size:
-            ids.append(ranks[piece[i : after[i]]])
-            i = after[i]
-        return ids
-
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text; every match of the split pattern is merged alone."""
-        return [i for piece in self.split(text) for i in self.merge(piece.encode())]
+        pieces = [piece.encode() for piece in self.split(text)]
+        return self.merge(pieces) if pieces else np.zeros(0, "<u4")
+
+    def merge(self, pieces: list[bytes]) -> np.ndarray:
+        """Ids of all ``pieces``, none of them empty.
+
+        All pieces share one linked list and one queue, but no merge crosses
+        from one to the next. A piece that is a token itself is not merged.
+        """
+        data = b"".join(pieces)
+        octets = np.frombuffer(data, np.uint8).astype(np.int32)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        starts = np.cumsum(sizes) - sizes
+        whole = np.fromiter((self.ranks.get(p, -1) for p in pieces), np.int32, len(pieces))
+        done = np.repeat(whole >= 0, sizes)
+        first = np.where(done, -1, self.single[octets])
+        first[starts[whole >= 0]] = whole[whole >= 0]
+        pairs = np.append(self.double[octets[:-1] << 8 | octets[1:]], -1).astype(np.int32)
+        pairs[done] = -1
+        pairs[starts[1:] - 1] = -1
+        links = np.arange(-1, len(data), dtype=np.int32)
+        links[starts] = links[-1] = -1
+
+        # Buckets are kept in falling order, so the leftmost pops first.
+        order = np.argsort(-pairs, kind="stable")[: np.count_nonzero(pairs >= 0)][::-1]
+        present, cuts = np.unique(pairs[order], return_index=True)
+        queue = self.queue
+        for rank, positions in zip(present.tolist(), np.split(order, cuts[1:])):
+            queue.open(rank, positions.tolist())
 
-    def pack_all(self, texts: list[str]) -> list[bytes]:
-        """Packed 32-bit ids of each text."""
-        return [array("I", self.encode(text)).tobytes() for text in texts]
+        tokens, waiting, before = (array("i", a.astype(np.int32).tobytes()) for a in (first, pairs, links))
+        after = array("i", range(1, len(data) + 1))
+        find, buckets = self.ranks.get, queue.buckets
+        while queue.filled:
+            rank = queue.lowest()
+            bucket = buckets[rank]
+            bucket.sort(reverse=True)
+            while bucket:
+                at = bucket.pop()
+                if waiting[at] != rank:
+                    continue
+                gone = after[at]
+                end = after[at] = after[gone]
+                tokens[at] = rank
+                tokens[gone] = waiting[at] = waiting[gone] = -1
+                lowest = rank
+                if before[end] >= 0:
+                    before[end] = at
+                    new = find(data[at : after[end]])
+                    if new is not None:
+                        waiting[at] = lowest = new
+                        if new in buckets:
+                            buckets[new].append(at)
+                        else:
+                            queue.open(new, [at])
+                left = before[at]
+                if left >= 0:
+                    new = find(data[left:end])
+                    if new is None:
+                        waiting[left] = -1
+                    else:
+                        waiting[left] = new
+                        if new in buckets:
+                            buckets[new].append(left)
+                        else:
+                            queue.open(new, [left])
+                        if new < lowest:
+                            lowest = new
+                if lowest < rank:
+                    break
+            if not bucket:
+                queue.close(rank)
+        ids = np.frombuffer(tokens, np.int32)
+        return ids[ids >= 0].astype("<u4")
 
     def decode(self, ids: list[int]) -> bytes:
         """Bytes that ``ids`` stand for."""
@@ -152,7 +183,8 @@ def encode_texts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     ranks = read_ranks(rank_file or default_rank_file())
 
     def make():
-        cache = PieceCache(ByteBpe(ranks).pack_all)
+        encoder = ByteBpe(ranks)
+        cache = WordCache(encoder.encode, encoder.opens_word)
 
         def convert(texts: pa.Array) -> pa.Array:
             packed = cache.encode(texts.to_pylist())

@@ -1,57 +1,99 @@
-"""Encoding texts piece by piece with a cache of repeated pieces.
+"""Encoding texts word by word with a cache of repeated words.
 
-Byte-level tokenizers split a text before merging, and a split always falls
-in front of a space that precedes a word. A text can therefore be cut at its
-spaces and each distinct piece encoded once; natural text repeats most of its
-pieces, so this costs a dictionary lookup per word instead of a merge run.
+Byte-level tokenizers split a text before merging, and a split always falls in
+front of a space that precedes a word. A text can therefore be cut at its
+spaces and each distinct word encoded once; natural text repeats most of its
+words, so this costs a dictionary lookup per word instead of a merge run. New
+words are encoded together, as one text, and told apart by the tokens that
+begin with a space.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
+import numpy as np
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MARKS = ".,;:!?%*&$#|"
 
-class PieceCache:
+
+class WordCache:
     """Encodes texts to packed little-endian 32-bit ids.
 
-    ``encode_all`` turns any list of texts into their packed ids; it sees each
-    piece once while the cache holds it. The cache is emptied when it reaches
-    ``limit`` pieces and never keeps pieces over ``longest`` characters.
+    ``encode_text`` gives the ids of one text as an array, and ``opens_word``
+    tells for each id whether its token begins with a space. The cache is
+    emptied when it reaches ``limit`` words and keeps no word over ``longest``
+    characters.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], Iterable[bytes]], limit: int = 400_000, longest: int = 64):
-        self.encode_all = encode_all
+    def __init__(self, encode_text: Callable[[str], np.ndarray], opens_word: np.ndarray, limit: int = 600_000, longest: int = 64):
+        self.encode_text = encode_text
+        self.opens_word = opens_word
         self.limit = limit
         self.longest = longest
-        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of every text, in order."""
-        words = [text.split(" ") for text in texts]
-        tails = set().union(*(w[1:] for w in words))
+        split = [text.split(" ") for text in texts]
+        found = set().union(*(words[1:] for words in split))
+        missing = found - self.words.keys()
         # A word that is empty or starts with white space belongs to a longer
         # run of white space, which must be split as a whole.
-        runs = {w for w in tails if not w or w[0].isspace()}
-        whole = [i for i, w in enumerate(words) if runs and not runs.isdisjoint(w[1:])]
-        missing = [w for w in tails - runs if w not in self.pieces]
-        if len(self.pieces) + len(missing) > self.limit:
-            self.pieces.clear()
-            missing = list(tails - runs)
-        self.pieces.update(zip(missing, self.encode_all([" " + w for w in missing]), strict=True))
-
-        skipped = set(whole)
-        heads = self.encode_all([text if i in skipped else w[0] for i, (text, w) in enumerate(zip(texts, words))])
-        find = self.pieces.__getitem__
-        out = [
-            head if i in skipped else head + b"".join(map(find, w[1:]))
-            for i, (head, w) in enumerate(zip(heads, words, strict=True))
-        ]
-        for w in missing:
-            if len(w) > self.longest:
-                del self.pieces[w]
-        return out
+        runs = {w for w in missing if not w or w[0].isspace()}
+        missing -= runs
+        if len(self.words) + len(missing) > self.limit:
+            self.words.clear()
+            missing = found - runs
+        fresh = self.encode_words(list(missing))
+        self.words.update(fresh)
+
+        packed = []
+        look_up = self.words.__getitem__
+        for text, words in zip(texts, split):
+            if runs and not runs.isdisjoint(words[1:]):
+                packed.append(self.encode_text(text).tobytes())
+            else:
+                head = self.encode_text(words[0]).tobytes() if words[0] else b""
+                packed.append(head + b"".join(map(look_up, words[1:])))
+        for word in fresh:
+            if len(word) > self.longest:
+                del self.words[word]
+        return packed
+
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Packed ids of each word behind a space.
+
+        Marks after a letter are tokens of their own, so a word that ends in
+        some shares the ids of the bare word.
+        """
+        marked, bare = {}, []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if stem != word and stem and stem[-1].isalpha():
+                marked[word] = stem
+            else:
+                bare.append(word)
+        known = self.words
+        fresh = self.encode_bare(list({*bare, *(stem for stem in marked.values() if stem not in known)}))
+        for word, stem in marked.items():
+            marks = word[len(stem) :]
+            if marks not in self.marks:
+                self.marks[marks] = self.encode_text(marks).tobytes()
+            fresh[word] = (fresh[stem] if stem in fresh else known[stem]) + self.marks[marks]
+        if len(self.marks) > self.longest**2:
+            self.marks.clear()
+        return fresh
+
+    def encode_bare(self, words: list[str]) -> dict[str, bytes]:
+        if not words:
+            return {}
+        ids = self.encode_text(" " + " ".join(words))
+        starts = (np.flatnonzero(self.opens_word[ids]) * 4).tolist()
+        packed = ids.tobytes()
+        return {w: packed[a:b] for w, a, b in zip(words, starts, [*starts[1:], len(packed)], strict=True)}

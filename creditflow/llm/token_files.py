@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from creditflow.llm.segments import PieceCache
+from creditflow.llm.segments import WordCache
 from creditflow.llm.storage import SLICE_ROWS, shuffle_width, stored
 from creditflow.session import fresh_dir
 
@@ -63,11 +63,13 @@ def text_packer(tokenizer_file: str) -> Callable[[], Callable[[list[str]], list[
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
 
-        def pack(texts: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        # The tokenizer writes a leading space as \u0120.
+        opens_word = np.array([(tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(tokenizer.get_vocab_size())])
 
-        return PieceCache(pack).encode
+        def encode(text: str) -> np.ndarray:
+            return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+        return WordCache(encode, opens_word).encode
 
     return make
 
