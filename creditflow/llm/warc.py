@@ -207,7 +207,9 @@ class WarcReader(DataSourceReader):
             names = sorted(f.base_name for f in source.get_file_info(arrow_fs.FileSelector(root)) if f.base_name.endswith(".warc.gz"))
         return [Archive(f"{self.path}/{name}") for name in names]
 
-    def read(self, partition: Archive) -> Iterator[tuple]:
+    def read(self, partition: Archive | None) -> Iterator[tuple]:
+        if partition is None:  # Spark reads once even when there is no archive.
+            return
         source, name = arrow_fs.FileSystem.from_uri(partition.path)
 
         def wanted(row: dict) -> bool:
