@@ -84,8 +84,17 @@ def launch(spark: SparkSession, args: argparse.Namespace) -> None:
     events, impressions = _read(spark, args)
     run(spark, events, impressions, staging, args.partitions)
     parts = {name: single_part_file(spark, f"{staging}/{name}") for name in REPORTS}
-    for name, part in parts.items():
-        publish_file(spark, part, targets[name])
+    published = []
+    try:
+        for name, part in parts.items():
+            publish_file(spark, part, targets[name])
+            published.append(targets[name])
+    except Exception:
+        # Withdraw what this run published, so a failure leaves no report.
+        for path in published:
+            fs, p = filesystem_for(spark, path)
+            fs.delete(p, False)
+        raise
     # The staging folder was made by this run; nothing else lives in it.
     fs, p = filesystem_for(spark, staging)
     fs.delete(p, True)

@@ -1,11 +1,10 @@
 """Splitting one CSV line held in a string column into its fields.
 
 Feed tables deliver each physical line of a file as a row. A line is
-comma-separated; a field may be enclosed in double quotes, which may enclose
-commas, and a doubled quote inside a quoted field stands for one quote. The
-split happens on every comma that is followed by an even number of quotes,
-i.e. a comma outside any quoted field, so the whole operation is one native
-``split`` plus a ``transform`` over the resulting array.
+comma-separated; a field that starts with a double quote may hold commas up to
+its closing quote, and a doubled quote inside it stands for one quote. Quotes
+anywhere else are ordinary characters. Possessive patterns take every
+character once, so the split is linear in the line's length.
 """
 
 from __future__ import annotations
@@ -13,16 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the text.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+_QUOTED = r'"((?:[^"]++|"")*+)"?+'
 
 
 def unquote_field(field: Column) -> Column:
-    """Remove enclosing double quotes and undouble inner quotes; an empty
-    field becomes null."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(quoted, inner).otherwise(field)
+    """Remove a leading quoted part's quotes and undouble its inner quotes;
+    an empty field becomes null."""
+    inner = F.replace(F.regexp_extract(field, f"^{_QUOTED}", 1), F.lit('""'), F.lit('"'))
+    rest = F.regexp_replace(field, f"^{_QUOTED}", "")
+    value = F.when(field.startswith('"'), F.concat(inner, rest)).otherwise(field)
     return F.when(value != "", value)
 
 
@@ -31,5 +29,5 @@ def csv_fields(line: Column) -> Column:
 
     The array keeps one element per field, so its size is the field count.
     """
-    raw = F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_QUOTED}[^,]*+|[^,]*+)"), F.lit(1))
     return F.transform(raw, unquote_field)

@@ -140,7 +140,7 @@ def _summarize(cols: Sequence[str], window: int):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            rows = batch if carry is None else pa.Table.from_batches([carry, batch]).combine_chunks().to_batches()[0]
+            rows = batch if carry is None else pa.concat_batches([carry, batch])
             starts = _group_starts(rows, names, None)
             tail = int(np.flatnonzero(starts)[-1])
             if tail > 0:

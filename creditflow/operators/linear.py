@@ -29,10 +29,6 @@ from creditflow.operators.running import running_sum
 from creditflow.schemas import PAIR_KEYS
 from creditflow.session import materialize
 
-# Middle shares come from a difference of running sums; below this they are
-# rounding residue of a touch that was never in the middle.
-MIN_CREDIT = 1e-9
-
 
 def linear_credit(
     clean: DataFrame, impressions: DataFrame, bucket_seconds: int = 86400, raw_events: DataFrame | None = None
@@ -142,29 +138,30 @@ def position_based_credit(
     types = events.select(*PAIR_KEYS, "event_type").distinct()
     keys = PAIR_KEYS + ["event_type"]
     ew = events.where(F.col("w") > 0).select(*keys, (-F.col("t")).alias("nt"), F.lit(1).alias("side"), "w",
-                                             F.lit(None).cast("int").alias("creative_id"))
+                                             F.lit(1).alias("one"), F.lit(None).cast("int").alias("creative_id"))
     tw = touches.join(types, on=PAIR_KEYS, how="inner").select(
-        *keys, (-F.col("t")).alias("nt"), F.lit(0).alias("side"), F.lit(0.0).alias("w"), "creative_id"
-    )
-    later = running_sum(ew.unionByName(tw), keys, "nt", ["side"], "w", "later", bucket_seconds).where(
-        F.col("side") == 0
+        *keys, (-F.col("t")).alias("nt"), F.lit(0).alias("side"), F.lit(0.0).alias("w"), F.lit(0).alias("one"), "creative_id"
     )
+    # Whole numbers of events tell exactly which touches were in the middle of
+    # one; the difference of weights alone would leave rounding residue.
+    weighed = running_sum(ew.unionByName(tw), keys, "nt", ["side"], "w", "later", bucket_seconds)
+    later = running_sum(weighed, keys, "nt", ["side"], "one", "n_later", bucket_seconds).where(F.col("side") == 0)
     as_last = events.groupBy(*keys, F.col("last_t").alias("_at"), F.col("last_creative").alias("_ac")).agg(
-        F.sum("w").alias("as_last")
+        F.sum("w").alias("as_last"), F.count(F.when(F.col("w") > 0, 1)).alias("n_as_last")
     )
-    at_touch = later.select(*keys, (-F.col("nt")).alias("t"), "creative_id", "later")
+    at_touch = later.select(*keys, (-F.col("nt")).alias("t"), "creative_id", "later", "n_later")
     matched = at_touch.join(
         as_last,
         [at_touch[k] == as_last[k] for k in keys]
         + [at_touch["t"] == as_last["_at"], at_touch["creative_id"].eqNullSafe(as_last["_ac"])],
         "left",
-    ).select(*[at_touch[k] for k in keys], at_touch["t"], at_touch["creative_id"], "later", "as_last")
+    ).select(*[at_touch[k] for k in keys], at_touch["t"], at_touch["creative_id"], "later", "n_later", "as_last", "n_as_last")
     not_first = matched.join(first_touch, on=PAIR_KEYS, how="inner").where(
         ~((F.col("t") == F.col("first_t")) & F.col("creative_id").eqNullSafe(F.col("first_creative")))
     )
-    middles = not_first.select(
+    middles = not_first.where(F.col("n_later") > F.coalesce(F.col("n_as_last"), F.lit(0))).select(
         "advertiser_id", "creative_id", "event_type",
         (F.col("later") - F.coalesce(F.col("as_last"), F.lit(0.0))).alias("credit"),
-    ).where(F.col("credit") > F.lit(MIN_CREDIT))
+    )
     shares = firsts.unionByName(lasts).unionByName(middles)
     return shares.groupBy("advertiser_id", "creative_id", "event_type").agg(F.sum("credit").alias("credit"))

@@ -1,8 +1,8 @@
 """Streaming ingestion of delivered raw files.
 
 The stream carries feed rows ``(file_path, line_no, received_at, line)`` in
-arrival order. A path is taken once, at its earliest delivery; later
-deliveries of the same path are skipped. Every micro-batch writes its
+arrival order. A path is taken once, at its first delivery, whose lines may
+span micro-batches; later deliveries of the same path are skipped. Every micro-batch writes its
 results into its own ``batch_id`` partition and reads the paths already
 taken only from earlier batches, so a batch replayed after a restart
 rewrites exactly what it wrote before.
@@ -30,14 +30,17 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
 
 
 def first_deliveries_in_batch(spark: SparkSession, batch: DataFrame, taken_path: str, batch_id: int) -> DataFrame:
-    """Rows of deliveries whose path was not taken before this batch, keeping
-    the earliest delivery of a path delivered more than once in the batch; the
-    paths taken here are recorded under ``batch_id``."""
+    """Rows of each path's first delivery.
+
+    A delivery is a path and its arrival time; its lines may come in several
+    micro-batches. Paths first seen here are recorded under ``batch_id`` with
+    the earliest arrival in the batch, and later deliveries are skipped."""
     deliveries = batch.groupBy("file_path").agg(F.min("received_at").alias("received_at"))
-    earlier = read_batches(spark, taken_path, _TAKEN, below=batch_id).select("file_path")
-    fresh = deliveries.join(earlier, on="file_path", how="left_anti")
-    write_batch(fresh, taken_path, batch_id)
-    return batch.join(fresh, on=["file_path", "received_at"], how="left_semi")
+    earlier = read_batches(spark, taken_path, _TAKEN, below=batch_id).select("file_path", F.col("received_at").alias("_taken_at"))
+    known = deliveries.join(earlier, on="file_path", how="left")
+    write_batch(known.where("_taken_at IS NULL").drop("_taken_at"), taken_path, batch_id)
+    first = known.select("file_path", F.coalesce("_taken_at", "received_at").alias("received_at"))
+    return batch.join(first, on=["file_path", "received_at"], how="left_semi")
 
 
 def ingest_schema(layout: FeedLayout) -> T.StructType:

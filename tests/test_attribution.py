@@ -8,41 +8,35 @@ from creditflow.operators.dedupe import clean_events
 from creditflow.schemas import EVENT_SCHEMA, IMPRESSION_SCHEMA
 from tests import brute
 
-BASE = 1450500000
-CLEAN = "event_timestamp BIGINT, event_id STRING, advertiser_id INT, user_id STRING, event_type STRING"
-HIST = "impression_timestamp_list ARRAY<BIGINT>, " + CLEAN
-
-
-def _joined_fixture(spark):
+def _pairs(spark):
+    """Events beside their user's impressions, paired with the earlier ones."""
+    history = "impression_timestamp_list ARRAY<BIGINT>, event_timestamp BIGINT, event_id STRING, advertiser_id INT, user_id STRING, event_type STRING"
     rows = [
-        ([1222, 1300, 1315, 1500], 1449, "e1", 1, "u1", "click"),
-        ([1527, 1899], 1499, "e2", 0, "u2", "visit"),
-        ([3100, 3888], 3185, "e3", 1, "u3", "click"),
-        ([3300], 3502, "e4", 0, "u4", "purchase"),
-        ([3300], 3602, "e5", 0, "u4", "purchase"),
+        ([5, 8], 8, "same-second", 4, "kim", "visit"),
+        ([5, 8], 9, "after-both", 4, "kim", "visit"),
+        ([5, 8], 30, "later", 4, "kim", "visit"),
+        ([5, 8], 30, "other-type", 4, "kim", "purchase"),
+        ([70], 60, "too-early", 4, "lee", "click"),
+        ([], 60, "unseen", 9, "lee", "click"),
     ]
-    rows = [([BASE + t for t in ts], BASE + e, *rest) for ts, e, *rest in rows]
-    return spark.createDataFrame(rows, HIST)
+    prior = attr.prior_impressions(spark.createDataFrame(rows, history))
+    return prior.selectExpr(
+        "event_timestamp", "event_id", "advertiser_id", "user_id", "event_type",
+        "explode(prior_impression_list) AS impression_timestamp",
+    )
 
 
 def test_prior_impressions_and_pairs(spark):
-    prior = attr.prior_impressions(_joined_fixture(spark))
-    pairs = prior.selectExpr("event_timestamp", "event_id", "explode(prior_impression_list) AS impression_timestamp")
-    got = sorted((r.event_id, r.impression_timestamp - BASE) for r in pairs.collect())
-    assert got == [("e1", 1222), ("e1", 1300), ("e1", 1315), ("e3", 3100), ("e4", 3300), ("e5", 3300)]
+    got = sorted((r.event_id, r.impression_timestamp) for r in _pairs(spark).collect())
+    assert got == [
+        ("after-both", 5), ("after-both", 8), ("later", 5), ("later", 8), ("other-type", 5), ("other-type", 8), ("same-second", 5),
+    ]
 
 
 def test_effective_attribution_from_pairs(spark):
-    prior = attr.prior_impressions(_joined_fixture(spark))
-    pairs = prior.selectExpr(
-        "event_timestamp", "event_id", "advertiser_id", "user_id", "event_type",
-        "explode(prior_impression_list) AS impression_timestamp",
-    )
-    got = sorted(
-        (r.event_type, r.impression_timestamp - BASE, r.event_timestamp - BASE)
-        for r in attr.first_from_pairs(attr.latest_from_pairs(pairs)).collect()
-    )
-    assert got == [("click", 1315, 1449), ("click", 3100, 3185), ("purchase", 3300, 3502)]
+    credited = attr.first_from_pairs(attr.latest_from_pairs(_pairs(spark))).collect()
+    got = sorted((r.event_type, r.impression_timestamp, r.event_timestamp) for r in credited)
+    assert got == [("purchase", 8, 30), ("visit", 5, 8), ("visit", 8, 9)]
 
 
 @pytest.mark.parametrize(

@@ -6,8 +6,6 @@ from creditflow.operators.dedupe import clean_events, click_history, dedupe_clic
 from creditflow.schemas import EVENT_SCHEMA
 from tests import brute
 
-BASE = 1450500000
-
 
 def _kept(spark, times, window=60):
     df = spark.createDataFrame([("k", t) for t in times], "k STRING, t BIGINT")
@@ -15,8 +13,8 @@ def _kept(spark, times, window=60):
 
 
 def test_window_dedup_keeps_anchors(spark):
-    times = [BASE + x for x in (1231, 1251, 1290, 1321, 1351, 1370)]
-    assert _kept(spark, times) == [BASE + 1231, BASE + 1321]
+    # 45 and 58 lie behind 0; 75 starts a window of its own that swallows 130.
+    assert _kept(spark, [130, 0, 58, 75, 45, 400, 199]) == [0, 75, 199, 400]
 
 
 @pytest.mark.parametrize(
@@ -38,17 +36,16 @@ def test_window_edge_cases(spark, times, kept):
 
 
 def test_click_dedup_keys_and_types(spark):
-    rows = [
-        (BASE + 1449, "e1", 1, "u1", "click"),
-        (BASE + 1479, "e1", 1, "u1", "click"),
-        (BASE + 1499, "e2", 0, "u2", "click"),
-        (BASE + 3185, "e3", 1, "u3", "click"),
-        (BASE + 3502, "e4", 0, "u4", "click"),
-        (BASE + 1450, "e9", 1, "u1", "Click"),  # not a click: case matters
+    first = (7000, "tap", 31, "ann", "click")
+    others = [
+        (7010, "tap", 32, "ann", "click"),  # another advertiser
+        (7020, "tap", 31, "bob", "click"),  # another user
+        (7030, "press", 31, "ann", "click"),  # another event id
     ]
-    df = spark.createDataFrame(rows, EVENT_SCHEMA)
-    got = sorted(tuple(r) for r in dedupe_clicks(df).collect())
-    assert got == sorted([rows[0], rows[2], rows[3], rows[4]])
+    repeats = [(7000, "tap", 31, "ann", "click"), (7060, "tap", 31, "ann", "click")]
+    not_clicks = [(7001, "tap", 31, "ann", "CLICK"), (7002, "tap", 31, "ann", "visit")]
+    df = spark.createDataFrame([*repeats, *others, *not_clicks, first], EVENT_SCHEMA)
+    assert sorted(tuple(r) for r in dedupe_clicks(df).collect()) == sorted([first, *others])
 
 
 def test_null_key_parts_group_together(spark):

@@ -101,3 +101,17 @@ def test_inventory_first_delivery_and_lateness(spark):
     r = inv[0]
     assert (r.deliveries, r.lines, r.blank_lines, r.has_header, r.hours_late) == (2, 3, 1, True, 0)
     assert r.first_received == AT and r.last_received == late
+
+
+def test_stray_and_many_quotes_split_like_csv(spark):
+    import csv
+
+    from pyspark.sql import functions as F
+
+    from creditflow.functions.csv_fields import csv_fields
+
+    # Deliberately odd lines, made up for the test.
+    lines = ['5,e1,7,u"1,click', '"a"b,c', 'x,"a,""b"",c",,"",z', ',,', '"', '""', '"open,to the end', '"' * 100_000 + ",x", "a," * 5_000]
+    got = spark.createDataFrame([(x,) for x in lines], "line STRING").select(csv_fields(F.col("line"))).collect()
+    csv.field_size_limit(1 << 20)
+    assert [r[0] for r in got] == [[f or None for f in next(csv.reader([x]))] for x in lines]

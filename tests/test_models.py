@@ -29,3 +29,34 @@ def test_markov_removal_effects(spark):
     # Without 100: 1/3 * 1/2 = 1/6, effect 3/4. Without 200: 2/3 * 1/2 = 1/3, effect 1/2.
     assert math.isclose(got[100].removal_effect, 0.75) and math.isclose(got[200].removal_effect, 0.5)
     assert math.isclose(got[100].credit + got[200].credit, 2.0)
+
+
+def test_area_under_roc_counts_every_distinct_score(spark):
+    import random
+
+    from creditflow.plans.models import area_under_roc
+
+    draw = random.Random(3)
+    rows = [(float(draw.randrange(4000)), float(draw.random() < 0.3)) for _ in range(6000)]
+    good, bad = ([s for s, label in rows if label == k] for k in (1.0, 0.0))
+    wins = sum((g > b) + (g == b) / 2 for g in good for b in bad)
+    found = area_under_roc(spark.createDataFrame(rows, "score DOUBLE, label DOUBLE"))
+    assert math.isclose(found, wins / len(good) / len(bad), abs_tol=1e-9)
+
+
+def test_propensity_model_learns_from_earlier_days(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from creditflow.plans.models import propensity
+
+    imps = [(t, 1, 10 + t % 2, f"user{t}") for t in range(1000, 1400)]
+    # Only creative 11 sells.
+    sold = [(1, f"user{t}", "purchase", t, t + 5) for t in range(1001, 1400, 2)]
+    result = propensity(
+        spark.createDataFrame(imps, IMPRESSION_SCHEMA),
+        spark.createDataFrame(sold, "advertiser_id INT, user_id STRING, event_type STRING, impression_timestamp LONG, event_timestamp LONG"),
+        1300, 1000, 1400, str(tmp_path / "model"), str(tmp_path / "scores"),
+    ).first()
+    assert (result.train_rows, result.test_rows, result.test_positives) == (300, 100, 50)
+    assert result.auc == 1.0
+    assert spark.read.parquet(str(tmp_path / "scores")).where(F.col("score").isNull()).count() == 0

@@ -136,3 +136,34 @@ def test_replayed_batches_change_nothing(spark):
     once = _bag(keyed.read_attributed(spark, out)), _bag(keyed.read_report(spark, out))
     keyed.attribution_update(spark, tagged, out, 4, with_reports=True)
     assert (_bag(keyed.read_attributed(spark, out)), _bag(keyed.read_report(spark, out))) == once
+
+
+def test_merged_table_drops_credit_that_moved_away(spark, tmp_path):
+    from creditflow.plans.incremental import load_slice, read_table
+    from creditflow.schemas import EVENT_SCHEMA, IMPRESSION_SCHEMA
+
+    table = str(tmp_path / "table")
+    seen = spark.createDataFrame([(110, 3, 1, "u")], IMPRESSION_SCHEMA)
+    none = spark.createDataFrame([], IMPRESSION_SCHEMA)
+    load_slice(spark, spark.createDataFrame([(120, "a", 3, "u", "click")], EVENT_SCHEMA), seen, "late", table)
+    assert [(r.impression_timestamp, r.event_timestamp) for r in read_table(spark, table).collect()] == [(110, 120)]
+    # The earlier click makes the other one its repeat, and it has no impression before it.
+    load_slice(spark, spark.createDataFrame([(100, "a", 3, "u", "click")], EVENT_SCHEMA), none, "early", table)
+    assert read_table(spark, table).collect() == []
+    assert [r.change for r in spark.read.parquet(f"{table}/changes/early").collect()] == ["delete"]
+
+
+def test_delivery_split_over_batches_arrives_whole(spark, tmp_path):
+    from datetime import datetime
+
+    from creditflow.streaming.files import first_deliveries_in_batch
+
+    def rows(*keys):
+        made = [(path, n, datetime(2026, 3, 1, hour), "x") for path, n, hour in keys]
+        return spark.createDataFrame(made, "file_path STRING, line_no INT, received_at TIMESTAMP, line STRING")
+
+    taken = str(tmp_path / "taken")
+    first = first_deliveries_in_batch(spark, rows(("f", 1, 5), ("g", 1, 5)), taken, 0).collect()
+    second = first_deliveries_in_batch(spark, rows(("f", 2, 5), ("f", 1, 9), ("h", 1, 9)), taken, 1).collect()
+    assert sorted((r.file_path, r.line_no) for r in first) == [("f", 1), ("g", 1)]
+    assert sorted((r.file_path, r.line_no) for r in second) == [("f", 2), ("h", 1)]
