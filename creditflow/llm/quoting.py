@@ -83,22 +83,26 @@ def thread_places(replies: DataFrame) -> DataFrame:
     Every look-up doubles the distance covered, and turns that have reached
     the start of their thread leave the join.
     """
-    known = stored(
+    columns = ["conv_id", "turn", "thread", "depth"]
+    start = stored(
         replies.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("thread"), F.when(F.col("reply_to").isNull(), 0).otherwise(1).alias("depth")),
         "threads",
     )
-    while True:
-        upper = known.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("above"), F.col("depth").alias("more"))
+    settled, pending = start.where("depth = 0"), start.where("depth > 0")
+    while not pending.isEmpty():
+        upper = settled.unionByName(pending).where("depth > 0").select(
+            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("above"), F.col("depth").alias("more")
+        )
         moved = stored(
-            known.where("depth > 0")
-            .join(upper.where("more > 0"), ["conv_id", "thread"], "left")
-            .select("conv_id", "turn", F.coalesce("above", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), "more"),
+            pending.join(upper, ["conv_id", "thread"], "left").select(
+                "conv_id", "turn", F.coalesce("above", "thread").alias("thread"),
+                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("more").isNull().alias("settled"),
+            ),
             "threads",
         )
-        done = moved.where("more IS NOT NULL").isEmpty()
-        known = known.where("depth = 0").unionByName(moved.drop("more"))
-        if done:
-            return known
+        settled = settled.unionByName(moved.where("settled").select(columns))
+        pending = moved.where("NOT settled").select(columns)
+    return settled
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:

@@ -101,3 +101,9 @@ def test_conversations_follow_their_quotes(spark):
         (2, 1, 0, 1, None, ""),
     ]
     assert quoting.reply_ordered(messages.limit(0)).collect() == []
+
+
+def test_long_threads_keep_their_depth(spark):
+    replies = spark.range(150).selectExpr("1L AS conv_id", "id AS turn", "CASE WHEN id % 100 > 0 THEN id - 1 END AS reply_to")
+    got = {r.turn: (r.thread, r.depth) for r in quoting.thread_places(replies).collect()}
+    assert got == {i: (i // 100 * 100, i % 100) for i in range(150)}
