@@ -10,20 +10,23 @@ Plan, chosen so that no key, however hot, is handled by one task:
 
 1. ``distinct`` on (key, time), combined map-side and hashed on key *and*
    time: a key holding a third of all rows collapses to one row per second.
-2. Time is cut into buckets (at least a day, and many windows, wide). Rows
-   are placed by (key, bucket) and sorted; one ``mapInArrow`` pass turns each
-   bucket into a small transfer table: for every way the previous anchor can
-   enter the bucket (at most ``window + 1`` ways, since only times within one
-   window of the bucket's first time can be the first kept one), the anchor it
-   leaves with. Exits for all entries come from numpy pointer doubling.
-3. The transfer tables of a key, one per bucket, are folded in bucket order
-   with Spark's ``aggregate`` to find the anchor entering each bucket. A key
-   has at most (time span / bucket width) buckets, so this row is small.
-4. Each bucket is scanned once more from its entering anchor, in parallel.
-
-Per task the work is bounded by the bucket width (distinct seconds) or the
-number of buckets of a key, never by the number of rows. Null key parts are
-carried as (value, is-null) pairs so all joins are plain equi-joins.
+2. Time is cut into buckets (at least a day, and many windows, wide), and one
+   window over (key, bucket) decides nearly every row. A time more than a
+   window after the one before it opens a run and is always kept; times up to
+   a window after the opening are dropped. Rows of the last two windows of a
+   bucket are also copied to the next one, so runs across buckets are seen.
+3. What is left are times further behind the opening of a long unbroken run,
+   such as a robot's clicks. Among themselves they follow the same rule, since
+   the first of them in each run is always kept. They are usually few.
+4. These late times are folded by bucket: one ``mapInArrow`` pass turns each
+   bucket into a small transfer table (for every way the previous anchor can
+   enter the bucket, at most ``window + 1`` ways, the anchor it leaves with),
+   Spark's ``aggregate`` folds a key's tables in bucket order, and each bucket
+   is then scanned from its entering anchor, in parallel.
+
+The result of step 2 is written once, so the log is read once. Per task the
+work is bounded by the bucket width (distinct seconds) or the number of
+buckets of a key, never by the number of rows.
 """
 
 from __future__ import annotations
@@ -35,11 +38,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditflow.schemas import CLICK_KEYS, CLICK_TYPE, CLICK_WINDOW_SECONDS
+from creditflow.session import materialize
 
 # The scans run in Python workers; ship them by value so executors need only
 # pyarrow and numpy, not this package.
@@ -48,8 +52,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BUCKET = "_cf_bucket"
 _IN = "_cf_in"
 _T = "_cf_t"
+_LATE = "_cf_late"
 # Windows up to about 35,000 years keep every in-bucket offset far from overflow.
 _MAX_WINDOW = 2**40
+_MAX_TIME = 2**63 - 1
 
 
 def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -64,16 +70,14 @@ def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list
     return df, cols
 
 
-def _group_starts(batch: pa.RecordBatch, cols: Sequence[str], prev: tuple | None) -> np.ndarray:
+def _group_starts(batch: pa.RecordBatch, cols: Sequence[str]) -> np.ndarray:
     """Flags marking rows whose (non-null) group columns differ from the row before."""
     n = batch.num_rows
     starts = np.zeros(n, dtype=bool)
+    starts[0] = True
     for c in cols:
         col = batch.column(c)
-        diff = pc.not_equal(col.slice(1), col.slice(0, n - 1))
-        starts[1:] |= diff.to_numpy(zero_copy_only=False)
-    first = tuple(batch.column(c)[0].as_py() for c in cols)
-    starts[0] = prev is None or first != prev
+        starts[1:] |= pc.not_equal(col.slice(1), col.slice(0, n - 1)).to_numpy(zero_copy_only=False)
     return starts
 
 
@@ -100,26 +104,30 @@ def _chains(key: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarray,
     return nxt, last[:n]
 
 
-def _summaries(rows: pa.RecordBatch, names: Sequence[str], window: int) -> pa.RecordBatch:
-    """Transfer tables of complete groups in ``rows`` (sorted by group, time)."""
+def _group_layout(rows: pa.RecordBatch, names: Sequence[str], window: int):
+    """Times, first row, size and number of each group, and a sort key that
+    keeps groups apart, with the stride between them."""
     n = rows.num_rows
-    starts = _group_starts(rows, names, None)
-    first = np.flatnonzero(starts)
+    first = np.flatnonzero(_group_starts(rows, names))
     sizes = np.diff(np.append(first, n))
     gid = np.repeat(np.arange(len(first)), sizes)
     t = rows.column(_T).to_numpy(zero_copy_only=False).astype(np.int64)
-    t0 = t[first][gid]
-    offset = t - t0  # within a bucket, so far below 2**62
+    offset = t - t[first][gid]  # within a bucket, so far below 2**62
     stride = int(offset.max()) + window + 2
-    key = gid.astype(np.int64) * stride + offset
-    ends = (first + sizes)[gid]
-    _, last = _chains(key, ends, window)
+    return t, first, sizes, gid, gid.astype(np.int64) * stride + offset, stride
+
+
+def _summaries(rows: pa.RecordBatch, names: Sequence[str], window: int) -> pa.RecordBatch:
+    """Per (key, bucket): entry times a previous anchor can enter at and the
+    anchor each entry leaves with. An anchor within one window of every time
+    of the bucket enters nowhere and passes through unchanged."""
+    t, first, sizes, gid, key, stride = _group_layout(rows, names, window)
+    _, last = _chains(key, (first + sizes)[gid], window)
     # Entries: times up to first + window - 1, plus the first time after them.
     reach = np.arange(len(first), dtype=np.int64) * stride + (window - 1)
     m = np.searchsorted(key, reach, side="right") - first
     k = np.minimum(m + 1, sizes)
-    pos = np.arange(n) - first[gid]
-    chosen = pos < k[gid]
+    chosen = np.arange(len(t)) - first[gid] < k[gid]
     offsets = np.concatenate([[0], np.cumsum(k)]).astype(np.int32)
     entry = pa.ListArray.from_arrays(pa.array(offsets), pa.array(t[chosen]))
     exits = pa.ListArray.from_arrays(pa.array(offsets), pa.array(t[last[chosen]]))
@@ -127,12 +135,30 @@ def _summaries(rows: pa.RecordBatch, names: Sequence[str], window: int) -> pa.Re
     return pa.RecordBatch.from_arrays(list(keys.columns) + [entry, exits], names=list(names) + ["entry_times", "exit_times"])
 
 
-def _summarize(cols: Sequence[str], window: int):
-    """Per (key, bucket): entry times a previous anchor can enter at and the
-    anchor each entry leaves with. An anchor within one window of every time
-    of the bucket enters nowhere and passes through unchanged. Rows arrive
-    sorted by group and time; a group running past an Arrow batch is carried
-    over."""
+def _kept_rows(rows: pa.RecordBatch, names: Sequence[str], window: int) -> pa.RecordBatch:
+    """Rows kept when each bucket is entered by its anchor (``_cf_in``, null
+    for none): the first time beyond the anchor's window, then its chain."""
+    t, first, sizes, gid, key, _ = _group_layout(rows, names, window)
+    n = len(t)
+    following, _ = _chains(key, (first + sizes)[gid], window)
+    entering = rows.column(_IN)
+    anchor = pc.fill_null(entering, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    limit = np.where(anchor > _MAX_TIME - window, _MAX_TIME, anchor + window)
+    beyond = pc.is_null(entering).to_numpy(zero_copy_only=False) | (t > limit)
+    kept = np.append(beyond, False)
+    kept[1:n] &= ~(beyond[:-1] & (gid[1:] == gid[:-1]))
+    # Every pass doubles the stretch of the chain that is marked.
+    jump = np.append(following, n)
+    while (jump[:n] < n).any():
+        kept[jump[np.flatnonzero(kept[:n])]] = True
+        kept[n] = False
+        jump = jump[jump]
+    return rows.filter(pa.array(kept[:n]))
+
+
+def _by_group(convert, cols: Sequence[str], window: int):
+    """Run ``convert`` on complete (key, bucket) groups. Rows arrive sorted by
+    group and time; a group running past an Arrow batch is carried over."""
     names = list(cols) + [_BUCKET]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,43 +167,46 @@ def _summarize(cols: Sequence[str], window: int):
             if batch.num_rows == 0:
                 continue
             rows = batch if carry is None else pa.concat_batches([carry, batch])
-            starts = _group_starts(rows, names, None)
-            tail = int(np.flatnonzero(starts)[-1])
+            tail = int(np.flatnonzero(_group_starts(rows, names))[-1])
             if tail > 0:
-                yield _summaries(rows.slice(0, tail), names, window)
+                yield convert(rows.slice(0, tail), names, window)
             carry = rows.slice(tail)
-        if carry is not None and carry.num_rows:
-            yield _summaries(carry, names, window)
+        if carry is not None:
+            yield convert(carry, names, window)
 
     return run
 
 
-def _scan_from(cols: Sequence[str], window: int):
-    """Keep a bucket's times from its entering anchor (``_cf_in``, null for
-    none): a time is kept when it lies more than ``window`` after the anchor."""
-    names = list(cols) + [_BUCKET]
+def run_openings(
+    df: DataFrame, keys: Sequence[str], time_col: str, window: int, width: int, num_partitions: int | None = None
+) -> DataFrame:
+    """``keys``, time and whether it is late, without the times known to be
+    dropped: openings of runs, and times over a window behind an opening."""
+    rows = df.where(F.col(time_col).isNotNull()).select(*keys, F.col(time_col).cast("long").alias(_T)).distinct()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prev, anchor = None, None
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            starts = _group_starts(batch, names, prev)
-            times = batch.column(_T).to_pylist()
-            entering = batch.column(_IN).to_pylist()
-            keep = [False] * n
-            for i in range(n):
-                if starts[i]:
-                    anchor = entering[i]
-                t = times[i]
-                if anchor is None or t - anchor > window:
-                    anchor = t
-                    keep[i] = True
-            prev = tuple(batch.column(c)[n - 1].as_py() for c in names)
-            yield batch.filter(pa.array(keep, type=pa.bool_()))
+    def bucket(t):
+        return F.floor(t / F.lit(width)).cast("long")
 
-    return run
+    seen_until = F.coalesce(F.try_add(F.col(_T), F.lit(2 * window)), F.lit(_MAX_TIME))
+    place = [*keys, _BUCKET]
+    placed = rows.withColumn(_BUCKET, F.explode(F.sequence(bucket(F.col(_T)), bucket(seen_until))))
+    if num_partitions:
+        placed = placed.repartition(num_partitions, *place)
+    ordered = Window.partitionBy(*place).orderBy(_T)
+
+    def beyond(earlier):
+        # No earlier time, or one too far back to subtract, is beyond any window.
+        return F.coalesce(F.try_subtract(F.col(_T), earlier) > window, F.lit(True))
+
+    opened = placed.withColumn("_cf_opens", beyond(F.lag(_T).over(ordered)))
+    opening = F.last(F.when(F.col("_cf_opens"), F.col(_T)), ignorenulls=True).over(
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        opened.withColumn(_LATE, beyond(opening))
+        .where((F.col(_BUCKET) == bucket(F.col(_T))) & (F.col("_cf_opens") | F.col(_LATE)))
+        .select(*keys, _T, _LATE)
+    )
 
 
 def dedupe_within(
@@ -198,7 +227,16 @@ def dedupe_within(
     if not 0 <= window <= _MAX_WINDOW:
         raise ValueError(f"window must be between 0 and {_MAX_WINDOW} seconds")
     width = int(bucket_seconds or max(86400, 16 * (window + 1)))
-    rows = df.where(F.col(time_col).isNotNull()).select(*keys, F.col(time_col).cast("long").alias(_T)).distinct()
+    found = materialize(run_openings(df, keys, time_col, window, width, num_partitions))
+    kept = found.where(~F.col(_LATE)).select(*keys, _T)
+    late = found.where(F.col(_LATE)).select(*keys, _T)
+    if not late.isEmpty():
+        kept = kept.unionByName(_fold_late(late, keys, window, width, num_partitions))
+    return kept.select(*keys, F.col(_T).alias(time_col))
+
+
+def _fold_late(rows: DataFrame, keys: list[str], window: int, width: int, num_partitions: int | None) -> DataFrame:
+    """Anchored dedup of distinct (keys, time) rows by bucket transfer tables."""
     rows, cols = _null_safe_keys(rows, keys)
     rows = rows.withColumn(_BUCKET, F.floor(F.col(_T) / F.lit(width)).cast("long"))
     place = cols + [_BUCKET]
@@ -211,7 +249,7 @@ def dedupe_within(
             T.StructField("exit_times", T.ArrayType(T.LongType())),
         ]
     )
-    summaries = placed.sortWithinPartitions(*place, _T).mapInArrow(_summarize(cols, window), summary_schema)
+    summaries = placed.sortWithinPartitions(*place, _T).mapInArrow(_by_group(_summaries, cols, window), summary_schema)
 
     # Fold each key's bucket tables in bucket order to get entering anchors.
     tables = summaries.groupBy(*cols).agg(
@@ -238,8 +276,8 @@ def dedupe_within(
 
     joined = placed.join(entering, on=place, how="inner")
     out_schema = T.StructType([joined.schema[c] for c in joined.columns])
-    kept = joined.sortWithinPartitions(*place, _T).mapInArrow(_scan_from(cols, window), out_schema)
-    return kept.select(*keys, F.col(_T).alias(time_col))
+    kept = joined.sortWithinPartitions(*place, _T).mapInArrow(_by_group(_kept_rows, cols, window), out_schema)
+    return kept.select(*keys, _T)
 
 
 def filter_clicks(events: DataFrame, click_type: str = CLICK_TYPE) -> DataFrame:

@@ -5,7 +5,9 @@ import os
 
 import pytest
 
+from creditflow.operators.dedupe import filter_clicks, run_openings
 from creditflow.plans import jobs
+from creditflow.schemas import CLICK_KEYS
 
 
 def _plan(df):
@@ -34,3 +36,10 @@ def test_click_filter_reaches_scan_and_creative_is_pruned(spark, folder):
     assert "EqualTo(event_type,click)" in plan
     impression_scans = [line for line in plan.splitlines() if "ad_impressions" in line and "ReadSchema" in line]
     assert impression_scans and all("creative_id" not in line for line in impression_scans)
+
+
+def test_click_dedup_reads_the_log_once_and_stays_native(spark, folder):
+    clicks = filter_clicks(jobs.load_events(spark, folder))
+    plan = _plan(run_openings(clicks, CLICK_KEYS, "timestamp", 60, 86400))
+    assert plan.count("FileScan") == 1 and "EqualTo(event_type,click)" in plan
+    assert plan.count("Exchange") <= 2 and "InArrow" not in plan
