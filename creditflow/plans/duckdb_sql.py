@@ -468,3 +468,90 @@ per_user AS (
 SELECT advertiser_id, impressions, count(*) AS users, count(*) FILTER (WHERE converted) AS converted_users,
   (count(*) FILTER (WHERE converted))::DOUBLE / count(*) AS conversion_rate
 FROM per_user GROUP BY ALL"""
+
+CONVERSION_FUNNEL_SQL = f"""WITH RECURSIVE {_ATTRIBUTION_CTES},
+reached AS (SELECT advertiser_id, user_id, min(it) AS t FROM imps GROUP BY ALL),
+clicked AS (SELECT i.advertiser_id, i.user_id, min(event_timestamp) AS t FROM inst i JOIN reached r USING (advertiser_id, user_id)
+  WHERE event_type = 'click' AND event_timestamp > r.t GROUP BY ALL),
+visited AS (SELECT i.advertiser_id, i.user_id, min(event_timestamp) AS t FROM inst i JOIN clicked r USING (advertiser_id, user_id)
+  WHERE event_type = 'visit' AND event_timestamp > r.t GROUP BY ALL),
+purchased AS (SELECT i.advertiser_id, i.user_id, min(event_timestamp) AS t FROM inst i JOIN visited r USING (advertiser_id, user_id)
+  WHERE event_type = 'purchase' AND event_timestamp > r.t GROUP BY ALL)
+SELECT r.advertiser_id, count(*), count(c.t), count(v.t), count(p.t)
+FROM reached r LEFT JOIN clicked c USING (advertiser_id, user_id) LEFT JOIN visited v USING (advertiser_id, user_id)
+  LEFT JOIN purchased p USING (advertiser_id, user_id)
+GROUP BY r.advertiser_id"""
+
+# Times of March 2026, UTC.
+CONVERSION_CURVE_SQL = """WITH
+e AS (SELECT * FROM ad_events WHERE "timestamp" >= 1772323200 AND "timestamp" < 1775001600),
+i AS (SELECT * FROM ad_impressions WHERE "timestamp" >= 1772323200 AND "timestamp" < 1775001600),
+reached AS (SELECT advertiser_id, user_id, min("timestamp") AS t FROM i
+  WHERE advertiser_id IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL),
+times AS (
+  SELECT r.advertiser_id, min(e."timestamp") IS NOT NULL AS bought,
+    coalesce(min(e."timestamp"), (SELECT max("timestamp") FROM (SELECT "timestamp" FROM e UNION ALL SELECT "timestamp" FROM i))) - r.t AS s
+  FROM reached r LEFT JOIN e ON e.advertiser_id = r.advertiser_id AND e.user_id = r.user_id
+    AND e.event_type = 'purchase' AND e."timestamp" > r.t
+  GROUP BY r.advertiser_id, r.user_id, r.t
+),
+delays AS (
+  SELECT b.advertiser_id, b.s, b.b, count(*) AS n
+  FROM (SELECT advertiser_id, s, count(*) AS b FROM times WHERE bought GROUP BY ALL) b
+  JOIN times t ON t.advertiser_id = b.advertiser_id AND t.s >= b.s GROUP BY ALL
+),
+totals AS (SELECT advertiser_id, count(*) AS users FROM times GROUP BY ALL)
+SELECT a.advertiser_id, d.day::INTEGER AS day, a.users, coalesce(sum(x.b), 0)::BIGINT AS purchasers,
+  1 - coalesce(product(1 - x.b / x.n), 1) AS converted_share
+FROM totals a CROSS JOIN range(1, 31) d(day) LEFT JOIN delays x ON x.advertiser_id = a.advertiser_id AND x.s <= d.day * 86400
+GROUP BY ALL"""
+
+EXPOSURE_LIFT_SQL = """WITH
+exposed AS (SELECT advertiser_id, user_id, min("timestamp") AS t FROM ad_impressions
+  WHERE advertiser_id IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL),
+users AS (SELECT user_id FROM ad_events WHERE user_id IS NOT NULL UNION SELECT user_id FROM ad_impressions WHERE user_id IS NOT NULL),
+bought AS (SELECT advertiser_id, user_id, max("timestamp") AS t FROM ad_events
+  WHERE event_type = 'purchase' AND "timestamp" IS NOT NULL GROUP BY ALL),
+seen AS (SELECT user_id, count(*) AS n FROM exposed GROUP BY ALL),
+grid AS (
+  SELECT a.advertiser_id, x.t IS NOT NULL AS is_exposed, coalesce(s.n, 0) - (x.t IS NOT NULL)::INTEGER AS others,
+    b.t IS NOT NULL AND (x.t IS NULL OR b.t > x.t) AS buyer
+  FROM (SELECT DISTINCT advertiser_id FROM exposed) a CROSS JOIN users u
+    LEFT JOIN exposed x ON x.advertiser_id = a.advertiser_id AND x.user_id = u.user_id
+    LEFT JOIN bought b ON b.advertiser_id = a.advertiser_id AND b.user_id = u.user_id
+    LEFT JOIN seen s ON s.user_id = u.user_id
+),
+cells AS (
+  SELECT advertiser_id, others, count(*) FILTER (WHERE is_exposed) AS n, count(*) FILTER (WHERE is_exposed AND buyer) AS b,
+    count(*) FILTER (WHERE NOT is_exposed) AS un, count(*) FILTER (WHERE NOT is_exposed AND buyer) AS ub
+  FROM grid GROUP BY ALL
+),
+sums AS (
+  SELECT advertiser_id, coalesce(sum(n) FILTER (WHERE un > 0), 0)::BIGINT AS exposed_users,
+    coalesce(sum(b) FILTER (WHERE un > 0), 0)::BIGINT AS exposed_buyers,
+    coalesce(sum(n * ub / un) FILTER (WHERE un > 0), 0)::DOUBLE AS expected_buyers
+  FROM cells GROUP BY ALL
+)
+SELECT *, CASE WHEN expected_buyers > 0 THEN exposed_buyers / expected_buyers END AS lift FROM sums"""
+
+_REPAIRED_TIME_AND_USER = """
+  CASE WHEN "timestamp" >= 100000000000 THEN "timestamp" // 1000 WHEN "timestamp" <> 0 THEN "timestamp" END AS "timestamp",
+  CASE WHEN regexp_full_match(user_id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}') THEN lower(user_id)
+       ELSE nullif(user_id, '') END AS user_id"""
+
+# Fullwidth characters U+FF01 to U+FF5E stand for the ASCII ones.
+_FULLWIDTH, _ASCII = "".join(map(chr, range(0xFF01, 0xFF5F))), "".join(map(chr, range(0x21, 0x7F))).replace("'", "''")
+
+ATTRIBUTION_ON_REPAIRED_LOGS_SQL = f"""WITH RECURSIVE
+fixed_events AS (
+  SELECT event_id, advertiser_id, {_REPAIRED_TIME_AND_USER},
+    nullif(translate(trim(split_part(translate(event_type, '{_FULLWIDTH}', '{_ASCII}'), '?', 1), ' '),
+      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS event_type
+  FROM ad_events
+),
+fixed_impressions AS (SELECT advertiser_id, creative_id, {_REPAIRED_TIME_AND_USER} FROM ad_impressions),
+{_ATTRIBUTION_CTES.replace("ad_events", "fixed_events").replace("ad_impressions", "fixed_impressions")},
+logged AS ({ATTRIBUTION_REPORT_SQL}),
+repaired AS (SELECT advertiser_id, event_type, count(*) AS events, count(DISTINCT user_id) AS users FROM attributed GROUP BY ALL)
+SELECT advertiser_id, event_type, coalesce(r.events, 0), coalesce(r.users, 0), coalesce(l.events, 0), coalesce(l.users, 0)
+FROM repaired r FULL JOIN logged l USING (advertiser_id, event_type)"""

@@ -26,9 +26,10 @@ from creditflow.operators.dedupe import (
 )
 from creditflow.operators.heavy_hitters import heavy_hitters
 from creditflow.operators.linear import linear_credit, position_based_credit
-from creditflow.plans import models, reports
+from creditflow.plans import audience, models, reports
 from creditflow.plans.feeds import file_inventory
 from creditflow.plans.pipeline import REPORT_SCHEMA, run, run_from_feeds
+from creditflow.plans.repair import compare_reports, repair
 from creditflow.schemas import CLICK_KEYS
 from creditflow.session import fresh_dir, materialize
 from creditflow.sources.feeds import EVENT_FEED_LAYOUT, IMPRESSION_FEED_LAYOUT, parse_feed_lines, reject_feed_lines
@@ -435,3 +436,30 @@ def run_position_based_attribution(spark: SparkSession, folder: str) -> DataFram
 def run_frequency_response(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase rate per advertiser by impressions seen before the first purchase."""
     return reports.frequency_response(load_impressions(spark, folder), _clean(spark, folder))
+
+
+# --- Users after their first impression, and repaired logs
+
+
+def run_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Users reached, then clicking, visiting and purchasing, per advertiser."""
+    return audience.conversion_funnel(_clean(spark, folder), load_impressions(spark, folder))
+
+
+def run_conversion_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of users reached in March 2026 who purchase within 1 to 30 days."""
+    return audience.conversion_curve(load_events(spark, folder), load_impressions(spark, folder), MARCH_2026_START, APRIL_2026_START)
+
+
+def run_exposure_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers among exposed users against those expected from similar users."""
+    return audience.exposure_lift(load_events(spark, folder), load_impressions(spark, folder))
+
+
+def run_attribution_on_repaired_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribution report after and before repair; the repaired logs are
+    written as typed tables first."""
+    base = fresh_dir(spark, "repaired_logs")
+    write_table(repair(load_events(spark, folder)), f"{base}/ad_events.parquet")
+    write_table(repair(load_impressions(spark, folder)), f"{base}/ad_impressions.parquet")
+    return compare_reports(run_attribution_report(spark, base), run_attribution_report(spark, folder))

@@ -56,6 +56,10 @@ CASES = [
     (jobs.run_filter_clicks, sql.FILTER_CLICKS_SQL),
     (jobs.run_filter_non_clicks, sql.FILTER_NON_CLICKS_SQL),
     (jobs.run_conform_events, sql.CONFORM_EVENTS_SQL),
+    (jobs.run_conversion_funnel, sql.CONVERSION_FUNNEL_SQL),
+    (jobs.run_conversion_curve, sql.CONVERSION_CURVE_SQL),
+    (jobs.run_exposure_lift, sql.EXPOSURE_LIFT_SQL),
+    (jobs.run_attribution_on_repaired_logs, sql.ATTRIBUTION_ON_REPAIRED_LOGS_SQL),
 ]
 
 TABLES = ["ad_events", "ad_impressions", "event_feed", "impression_feed"]
