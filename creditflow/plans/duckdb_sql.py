@@ -555,3 +555,25 @@ logged AS ({ATTRIBUTION_REPORT_SQL}),
 repaired AS (SELECT advertiser_id, event_type, count(*) AS events, count(DISTINCT user_id) AS users FROM attributed GROUP BY ALL)
 SELECT advertiser_id, event_type, coalesce(r.events, 0), coalesce(r.users, 0), coalesce(l.events, 0), coalesce(l.users, 0)
 FROM repaired r FULL JOIN logged l USING (advertiser_id, event_type)"""
+
+ATTRIBUTION_BY_PERSON_SQL = f"""WITH RECURSIVE
+links AS (
+  SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM ad_events a JOIN ad_events b USING (event_id)
+  WHERE a.user_id <> '' AND b.user_id <> '' AND a.user_id <> b.user_id
+),
+reached AS (
+  SELECT a AS user_id, a AS other FROM links
+  UNION
+  SELECT r.user_id, l.b FROM reached r JOIN links l ON l.a = r.other
+),
+people AS (SELECT user_id, min(other) AS person_id FROM reached GROUP BY user_id),
+person_events AS (
+  SELECT "timestamp", event_id, advertiser_id, coalesce(p.person_id, e.user_id) AS user_id, event_type
+  FROM ad_events e LEFT JOIN people p ON p.user_id = e.user_id
+),
+person_impressions AS (
+  SELECT "timestamp", advertiser_id, creative_id, coalesce(p.person_id, i.user_id) AS user_id
+  FROM ad_impressions i LEFT JOIN people p ON p.user_id = i.user_id
+),
+{_ATTRIBUTION_CTES.replace("ad_events", "person_events").replace("ad_impressions", "person_impressions")}
+SELECT advertiser_id, event_type, count(*) AS events, count(DISTINCT user_id) AS persons FROM attributed GROUP BY ALL"""

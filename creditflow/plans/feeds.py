@@ -19,8 +19,9 @@ _PATH_HOUR = r"hr=(\d{2})"
 
 
 def path_hour_end_seconds(path_col: str = "file_path"):
-    """Epoch second at which the UTC hour named by dt= and hr= in a path ends."""
-    day = F.to_date(F.regexp_extract(F.col(path_col), _PATH_DAY, 1), "yyyy-MM-dd")
+    """Epoch second at which the UTC hour named by dt= and hr= in a path ends;
+    null when the path names none."""
+    day = F.regexp_extract(F.col(path_col), _PATH_DAY, 1).try_cast("date")
     hour = F.regexp_extract(F.col(path_col), _PATH_HOUR, 1).try_cast("int")
     return F.unix_date(day).cast("long") * 86400 + (hour.cast("long") + 1) * 3600
 

@@ -26,7 +26,7 @@ from creditflow.operators.dedupe import (
 )
 from creditflow.operators.heavy_hitters import heavy_hitters
 from creditflow.operators.linear import linear_credit, position_based_credit
-from creditflow.plans import audience, models, reports
+from creditflow.plans import audience, models, persons, reports, restate
 from creditflow.plans.feeds import file_inventory
 from creditflow.plans.pipeline import REPORT_SCHEMA, run, run_from_feeds
 from creditflow.plans.repair import compare_reports, repair
@@ -463,3 +463,31 @@ def run_attribution_on_repaired_logs(spark: SparkSession, folder: str) -> DataFr
     write_table(repair(load_events(spark, folder)), f"{base}/ad_events.parquet")
     write_table(repair(load_impressions(spark, folder)), f"{base}/ad_impressions.parquet")
     return compare_reports(run_attribution_report(spark, base), run_attribution_report(spark, folder))
+
+
+def run_attribution_by_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributed events and persons per advertiser and type, with the user ids
+    of one person joined; the map of ids and both logs are written as tables."""
+    base = fresh_dir(spark, "by_person")
+    events = load_events(spark, folder)
+    write_table(persons.person_ids(events), f"{base}/person_ids.parquet")
+    people = read_table(spark, base, "person_ids")
+    write_table(persons.by_person(events, people), f"{base}/ad_events.parquet")
+    write_table(persons.by_person(load_impressions(spark, folder), people), f"{base}/ad_impressions.parquet")
+    return run_attribution_report(spark, base).withColumnRenamed("users", "persons")
+
+
+def run_restate_report_after_late_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily report published from the files that landed on time, then
+    restated with the late ones: the groups that change."""
+    base = fresh_dir(spark, "restated_report")
+    for name, layout in [("event_feed", EVENT_FEED_LAYOUT), ("impression_feed", IMPRESSION_FEED_LAYOUT)]:
+        write_table(restate.delivered_rows(_feed(spark, folder, name), layout), f"{base}/{name}.parquet")
+    events, impressions = read_table(spark, base, "event_feed"), read_table(spark, base, "impression_feed")
+
+    def daily(files: str) -> DataFrame:
+        logged = events.where(files).drop("late")
+        return reports.events_per_day(attr.attribute(clean_events(logged), impressions.where(files), raw_events=logged))
+
+    restate.publish_days(daily("NOT late"), f"{base}/report")
+    return restate.restate_days(daily("true"), f"{base}/report")

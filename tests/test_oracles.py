@@ -60,6 +60,7 @@ CASES = [
     (jobs.run_conversion_curve, sql.CONVERSION_CURVE_SQL),
     (jobs.run_exposure_lift, sql.EXPOSURE_LIFT_SQL),
     (jobs.run_attribution_on_repaired_logs, sql.ATTRIBUTION_ON_REPAIRED_LOGS_SQL),
+    (jobs.run_attribution_by_person, sql.ATTRIBUTION_BY_PERSON_SQL),
 ]
 
 TABLES = ["ad_events", "ad_impressions", "event_feed", "impression_feed"]
