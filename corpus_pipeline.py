@@ -16,8 +16,8 @@ from creditflow.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    judged = stored(quality.classify_quality(docs, read_table(spark, folder, "labels")), "judged")
-    return without(docs, judged.where("NOT keep"))
+    judged = quality.classify_quality(docs, read_table(spark, folder, "labels"))
+    return without(docs, stored(judged.where("NOT keep").select("doc_id"), "rejected"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
