@@ -8,27 +8,29 @@ stopped run can go on from its last complete stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditflow.llm import exact_dedup, packing, quality, simhash
-from creditflow.llm.storage import stored, without
+from creditflow.llm.storage import stored, with_row_ids, without
 from creditflow.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    judged = quality.classify_quality(docs, read_table(spark, folder, "labels"))
-    return without(docs, stored(judged.where("NOT keep").select("doc_id"), "rejected"))
+    rows = with_row_ids(docs)
+    labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("labelled"), "quality")
+    labels = labels.join(rows.select("doc_id"), F.col("labelled") == F.col("doc_id.doc_id"))
+    return without(docs, quality.classify_quality(rows, labels).where("NOT keep"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return without(docs, stored(exact_dedup.exact_duplicates(docs).where("NOT kept").select("doc_id"), "copies"))
+    return without(docs, exact_dedup.exact_duplicates(with_row_ids(docs)).where("NOT kept"))
 
 
 def distant_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one of smallest doc_id, of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    return without(docs, stored(groups.where("doc_id <> component_id").select("doc_id"), "near-copies"))
+    return without(docs, simhash.near_duplicates(with_row_ids(docs)).where("doc_id <> component_id"))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

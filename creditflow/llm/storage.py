@@ -61,10 +61,35 @@ def convert_column(
     return df.mapInArrow(run, StructType([*kept, StructField(target, kind)]))
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs``, read from files, with an identifier of each row as ``doc_id``.
+
+    The identifier holds the old doc_id and the row's place in the files. It is
+    never null, differs between repeated rows and orders by the old doc_id,
+    missing ones last.
+    """
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    return docs.withColumn("doc_id", F.struct(F.isnull("doc_id").alias("missing"), "doc_id", *place))
+
+
 def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is not among ``removed``'s ``doc_id``.
+    """Rows of ``docs``, read from files, that ``removed`` does not name.
 
-    Rows without a doc_id always stay, since no decision can name them.
+    ``removed`` has the ``doc_id`` that :func:`with_row_ids` gives. Its rows
+    become one bit per row of the files, small enough for every task to hold,
+    so the texts are not shuffled.
     """
-    gone = removed.select(F.col("doc_id").alias("_removed_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_removed_id"], "left_anti")
+    row = F.col("doc_id.row")
+    bits = removed.groupBy(F.col("doc_id.file").alias("_file"), F.bitmap_bucket_number(row).alias("_block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(row)).alias("_bits")
+    )
+    index = F.col("_metadata.row_index")
+    at = F.bitmap_bit_position(index)
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.bitmap_bucket_number(index).alias("_block"), at.alias("_at"))
+    octet = F.conv(F.hex(F.expr("substring(_bits, CAST(_at DIV 8 AS INT) + 1, 1)")), 16, 10).cast("long")
+    gone = F.getbit(octet, (F.col("_at") % 8).cast("int")) == 1
+    return (
+        placed.join(F.broadcast(stored(bits, "removed-rows")), ["_file", "_block"], "left")
+        .where(F.col("_bits").isNull() | ~gone)
+        .select(*docs.columns)
+    )
