@@ -74,11 +74,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_steps: int = 60) -> DataFrame:
+def spread_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank of ``trust`` and ``distrust`` per host.
 
     ``seeds`` has ``host`` and ``kind`` (trust or distrust). Trust follows the
     links, distrust runs against them. Each kind's seeds share a mass of 1.
+    Steps go on until no new host is reached and no score grows by more than
+    ``tolerance`` of itself, so the number of seeds does not matter.
     """
     forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("giver"), F.col("target").alias("taker"), "n")
     reverse = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("giver"), F.col("source").alias("taker"), "n")
@@ -87,19 +89,17 @@ def spread_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tol
     flows = stored(flows.join(totals, ["kind", "giver"]).select("kind", "giver", "taker", (F.col("n") / F.col("total")).alias("share")), "host-flows")
 
     sizes = seeds.groupBy("kind").agg(F.count("*").alias("seeds"))
-    start = stored(seeds.join(sizes, "kind").select("kind", "host", (1 / F.col("seeds")).alias("score")), "host-seeds")
-    base = start.withColumn("score", F.col("score") * (1 - damping))
-    scores = start
-    for _ in range(0, max_steps, STEPS):
-        before = scores
+    base = stored(seeds.join(sizes, "kind").select("kind", "host", ((1 - damping) / F.col("seeds")).alias("score")), "host-seeds")
+    scores, moving = base, True
+    while moving:
+        before = scores.select("kind", "host", F.col("score").alias("old"))
         for _ in range(STEPS):
             given = scores.withColumnRenamed("host", "giver").join(flows, ["kind", "giver"])
             moved = given.select("kind", F.col("taker").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
             scores = base.unionByName(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
         scores = stored(scores, "host-scores")
-        change = scores.unionByName(before.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("d"))
-        if (change.agg(F.max("d")).first()[0] or 0.0) < tolerance:
-            break
+        growth = F.col("score") - F.coalesce("old", F.lit(0.0))
+        moving = not scores.join(before, ["kind", "host"], "left").where(growth > tolerance * F.col("score")).isEmpty()
 
     def of(kind: str):
         return F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)

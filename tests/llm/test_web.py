@@ -68,6 +68,13 @@ def test_scores_follow_links(spark):
     assert got["good"][1] == pytest.approx(0.15 * step * step)
 
 
+def test_scores_reach_far_hosts_from_many_seeds(spark):
+    links = spark.range(9).selectExpr("concat('h', id + 1) AS source", "concat('h', id) AS target", "1L AS n")
+    seeds = spark.range(1_000_000).selectExpr("IF(id = 0, 'h0', concat('other', id)) AS host", "'distrust' AS kind")
+    far = url_filter.spread_scores(links, seeds).where("host = 'h9'").collect()
+    assert [r.distrust for r in far] == [pytest.approx(0.15 * 0.85**9 / 1_000_000, rel=1e-6, abs=0)]
+
+
 def test_links_between_hosts(spark):
     html = """<a href="http://B.org/x">b</a> <a HREF='//c.org'>c</a> <a href="/local">l</a> <a href=http://a.org>a</a> <a href="https://b.org">"""
     pages = spark.createDataFrame([("a.org", html), ("a.org", None), ("", html)], "host STRING, html STRING")
