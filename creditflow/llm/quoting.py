@@ -1,8 +1,8 @@
 """Conversations rebuilt from the passages that messages quote.
 
 Mail-like messages repeat what they answer behind ``>`` marks. Quoted passages
-are normalised and hashed, and joined to the message of the conversation that
-first wrote the same passage. The shallowest quote tells which message is
+are normalised and hashed, and linked to the latest earlier message of the
+conversation that wrote the same passage. The shallowest quote tells which message is
 answered; following these replies gives threads, and the quotes are dropped.
 """
 
@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.llm.storage import stored
+from creditflow.operators.asof import asof_backward
 
 MARKS = r"^(?:[ \t]{0,3}>)+"
 
 # Lines that introduce a quote, in English, French, German and Spanish.
 INTRODUCTION = r"^(?:On .* wrote|Le .* a écrit|Am .* schrieb.*|El .* escribió) ?:\s*$"
 
-# Words a single line needs to count as a passage of its own.
-LINE_WORDS = 4
+# Turns of a conversation that are searched together.
+TURNS = 1000
 
 
 def without_quotes(text: Column) -> Column:
@@ -29,11 +30,12 @@ def without_quotes(text: Column) -> Column:
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """``row``, ``conv_id``, ``turn``, quote ``level`` (0 for own words) and
-    ``passage``, a hash that ignores case, white space and line breaks.
+    """``row``, ``conv_id``, ``turn``, quote ``level`` (0 for own words),
+    ``run``, ``size`` and ``passage``, a hash that ignores case, white space
+    and line breaks.
 
-    A passage is a run of lines of one level up to an empty line; longer lines
-    are passages too, so that a partial quote is found.
+    A passage is a run of lines of one level up to an empty line; each of its
+    lines is a passage too, so that a partial quote is found.
     """
     lines = messages.select("row", "conv_id", "turn", F.posexplode(F.split("text", "\r?\n")).alias("at", "line"))
     marks = F.regexp_extract("line", MARKS, 0)
@@ -50,28 +52,29 @@ def passages(messages: DataFrame) -> DataFrame:
         .withColumn("run", F.sum("breaks").over(inside))
         .where("body <> ''")
         .groupBy("row", "conv_id", "turn", "level", "run")
-        .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "body"))), lambda x: x["body"]), " ").alias("body"))
+        .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "body"))), lambda x: x["body"]).alias("lines"))
     )
-    long_lines = levelled.where(F.size(F.split("body", " ")) >= LINE_WORDS)
-    both = runs.select("row", "conv_id", "turn", "level", "body").unionByName(long_lines.select("row", "conv_id", "turn", "level", "body"))
-    return both.select("row", "conv_id", "turn", "level", F.unhex(F.sha2("body", 256)).alias("passage"))
+    whole = F.array(F.array_join("lines", " "))
+    both = runs.select("row", "conv_id", "turn", "level", "run", F.explode(F.array_distinct(F.concat(whole, "lines"))).alias("body"))
+    return both.select("row", "conv_id", "turn", "level", "run", F.length("body").alias("size"), F.unhex(F.sha2("body", 256)).alias("passage"))
 
 
 def answered_turns(messages: DataFrame) -> DataFrame:
     """``row`` and ``reply_to``: the earlier turn that a message quotes.
 
-    Each distinct passage is joined to the first turn that wrote it, so common
-    phrases never multiply. The shallowest matched quote decides, then the
-    latest turn.
+    Each passage is linked to the latest earlier turn that wrote it, so common
+    phrases never multiply. The longest passage found in a run of quoted lines
+    speaks for the run; of the runs the shallowest decides, then the latest turn.
     """
     found = stored(passages(messages), "passages")
-    written = found.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("author"))
-    quotes = found.where("level > 0").groupBy("row", "conv_id", "turn", "passage").agg(F.min("level").alias("level"))
+    written = found.where("level = 0").select("conv_id", "passage", F.col("turn").alias("author"))
+    linked = asof_backward(found.where("level > 0"), written, ["conv_id", "passage"], "turn", "author", "author", bucket_seconds=TURNS)
+    later = (-F.col("author")).alias("later")
     return (
-        quotes.join(stored(written, "originals"), ["conv_id", "passage"])
-        .where("author < turn")
+        linked.groupBy("row", "run", "level")
+        .agg(F.min(F.struct(-F.col("size"), later)).alias("longest"))
         .groupBy("row")
-        .agg(F.min(F.struct("level", (-F.col("author")).alias("later"))).alias("nearest"))
+        .agg(F.min(F.struct("level", "longest.later")).alias("nearest"))
         .select("row", (-F.col("nearest.later")).alias("reply_to"))
     )
 

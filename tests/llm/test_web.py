@@ -110,6 +110,17 @@ def test_conversations_follow_their_quotes(spark):
     assert quoting.reply_ordered(messages.limit(0)).collect() == []
 
 
+def test_quotes_link_to_the_latest_turn_that_wrote_them(spark):
+    # A made-up exchange.
+    texts = [
+        "Which day?", "Thanks, that works.", "Shall we say noon?\nOr one?\nYes\nThe harbour is open all day.", "Something else", "Yes", "Thanks, that works.",
+        "Good.\n> Thanks, that works.", "The second.\n> Or one?", "Fine.\n> Or one?\n> Yes\n> The harbour is open all day.", "Thanks, that works.",
+    ]
+    messages = spark.createDataFrame([(1, i, "user", t) for i, t in enumerate(texts)], "conv_id LONG, turn LONG, role STRING, text STRING")
+    got = {r.turn: r.reply_to for r in quoting.reply_ordered(messages).collect()}
+    assert got == dict.fromkeys(range(10)) | {6: 5, 7: 2, 8: 2}
+
+
 def test_long_threads_keep_their_depth(spark):
     replies = spark.range(150).selectExpr("1L AS conv_id", "id AS turn", "CASE WHEN id % 100 > 0 THEN id - 1 END AS reply_to")
     got = {r.turn: (r.thread, r.depth) for r in quoting.thread_places(replies).collect()}
