@@ -13,9 +13,11 @@ import base64
 import os
 import sys
 from array import array
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 from creditflow.llm.segments import WordCache
-from creditflow.llm.storage import convert_column
+from creditflow.llm.storage import convert_column, kept_by_worker
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -81,24 +83,35 @@ class ByteBpe:
         self.split = regex.compile(pattern).findall
         size = max(ranks.values(), default=0) + 1
         self.queue = RankQueue(size)
-        self.tokens = [b""] * size
+        tokens = [b""] * size
         self.single = np.zeros(1 << 8, np.int32)
         self.double = np.full(1 << 16, -1, np.int32)
         for token, rank in ranks.items():
-            self.tokens[rank] = token
+            tokens[rank] = token
             if len(token) == 1:
                 self.single[token[0]] = rank
             elif len(token) == 2:
                 self.double[token[0] << 8 | token[1]] = rank
-        self.opens_word = np.array([t[:1] == b" " for t in self.tokens])
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; every match of the split pattern is merged alone."""
-        pieces = [piece.encode() for piece in self.split(text)]
-        return self.merge(pieces) if pieces else np.zeros(0, "<u4")
-
-    def merge(self, pieces: list[bytes]) -> np.ndarray:
-        """Ids of all ``pieces``, none of them empty.
+        self.tokens = pa.array(tokens, pa.binary())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed 32-bit ids of every text; each match of the split pattern is
+        merged alone."""
+        split = [self.split(text) for text in texts]
+        pieces = [piece.encode() for found in split for piece in found]
+        if not pieces:
+            return [b""] * len(texts)
+        # Equal pieces of different texts are merged once.
+        place = {piece: i for i, piece in enumerate(dict.fromkeys(pieces))}
+        tokens, ends = self.merge(list(place))
+        packed = tokens.tobytes()
+        cuts = [0, *(ends * 4).tolist()]
+        ids = [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+        found = map(ids.__getitem__, map(place.__getitem__, pieces))
+        return [b"".join(islice(found, len(own))) for own in split]
+
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``pieces``, none of them empty, and where each piece ends.
 
         All pieces share one linked list and one queue, but no merge crosses
         from one to the next. A piece that is a token itself is not merged.
@@ -167,11 +180,16 @@ class ByteBpe:
             if not bucket:
                 queue.close(rank)
         ids = np.frombuffer(tokens, np.int32)
-        return ids[ids >= 0].astype("<u4")
+        real = ids >= 0
+        return ids[real].astype("<u4"), np.cumsum(real)[starts + sizes - 1]
 
-    def decode(self, ids: list[int]) -> bytes:
-        """Bytes that ``ids`` stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """Bytes that each list of ids stands for; a null list is empty."""
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        octets = self.tokens.take(ids.flatten())
+        _, places, data = octets.buffers()
+        offsets = np.frombuffer(places, np.int32)[octets.offset :][np.append(0, ends)]
+        return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets.tobytes()), data])
 
 
 def encode_texts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
@@ -181,16 +199,15 @@ def encode_texts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     other columns are not carried.
     """
     ranks = read_ranks(rank_file or default_rank_file())
+    cache = kept_by_worker(docs.sparkSession, lambda: WordCache(ByteBpe(ranks).encode))
 
     def make():
-        encoder = ByteBpe(ranks)
-        cache = WordCache(encoder.encode, encoder.opens_word)
+        encode = cache().encode
 
         def convert(texts: pa.Array) -> pa.Array:
-            packed = cache.encode(texts.to_pylist())
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            values = np.frombuffer(b"".join(packed), dtype="<i4")
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+            ids, counts = encode(texts.to_pylist())
+            ends = np.append(0, np.cumsum(counts)).astype(np.int32)
+            return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.view("<i4")))
 
         return convert
 
@@ -201,9 +218,4 @@ def encode_texts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
 def decode_ids(tokens: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Replace the column ``ids`` by ``decoded``, the bytes they stand for."""
     ranks = read_ranks(rank_file or default_rank_file())
-
-    def make():
-        decode = ByteBpe(ranks).decode
-        return lambda ids: pa.array([decode(i or []) for i in ids.to_pylist()], pa.binary())
-
-    return convert_column(tokens, "ids", "decoded", BinaryType(), make)
+    return convert_column(tokens, "ids", "decoded", BinaryType(), lambda: ByteBpe(ranks).decode)

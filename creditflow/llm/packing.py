@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from creditflow.llm.storage import convert_column, shuffle_width, stored
-from creditflow.llm.token_files import default_tokenizer_file, text_packer
+from creditflow.llm.storage import convert_column, kept_by_worker, shuffle_width, stored
+from creditflow.llm.token_files import default_tokenizer_file, word_encoder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,11 +25,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def token_counts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row's whole ``text``, one end token
     included; a null text counts as empty."""
-    make_packer = text_packer(tokenizer_file or default_tokenizer_file())
+    encoder = kept_by_worker(docs.sparkSession, word_encoder(tokenizer_file or default_tokenizer_file()))
 
     def make():
-        encode = make_packer()
-        return lambda texts: pa.array([len(p) // 4 + 1 for p in encode(texts.to_pylist())], pa.int64())
+        count = encoder().count
+        return lambda texts: pa.array(count(texts.to_pylist()) + 1)
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return convert_column(texts, "text", "n_tokens", LongType(), make)

@@ -1,99 +1,95 @@
 """Encoding texts word by word with a cache of repeated words.
 
 Byte-level tokenizers split a text before merging, and a split always falls in
-front of a space that precedes a word. A text can therefore be cut at its
-spaces and each distinct word encoded once; natural text repeats most of its
-words, so this costs a dictionary lookup per word instead of a merge run. New
-words are encoded together, as one text, and told apart by the tokens that
-begin with a space.
+front of a single space between two visible characters. A text can therefore
+be cut there and each distinct word encoded once. Arrow numbers the distinct
+words of a slice of texts, new ones are encoded together, and numpy puts the
+ids of all words in place.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MARKS = ".,;:!?%*&$#|"
+# White space in a row is one run, which must be split as a whole.
+RUNS = re.compile(r" \s").search
+SINGLE_SPACES = re.compile(r"(?<=\S) (?=\S)").split
 
 
 class WordCache:
-    """Encodes texts to packed little-endian 32-bit ids.
+    """Encodes texts to 32-bit ids.
 
-    ``encode_text`` gives the ids of one text as an array, and ``opens_word``
-    tells for each id whether its token begins with a space. The cache is
-    emptied when it reaches ``limit`` words and keeps no word over ``longest``
-    characters.
+    ``encode_words`` gives the ids of each of many texts, packed as bytes. The
+    cache keeps between ``limit`` and twice as many of the latest words, none
+    of them over ``longest`` characters.
     """
 
-    def __init__(self, encode_text: Callable[[str], np.ndarray], opens_word: np.ndarray, limit: int = 600_000, longest: int = 64):
-        self.encode_text = encode_text
-        self.opens_word = opens_word
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 250_000, longest: int = 64):
+        self.encode_words = encode_words
         self.limit = limit
         self.longest = longest
-        self.words: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of every text, in order."""
-        split = [text.split(" ") for text in texts]
-        found = set().union(*(words[1:] for words in split))
-        missing = found - self.words.keys()
-        # A word that is empty or starts with white space belongs to a longer
-        # run of white space, which must be split as a whole.
-        runs = {w for w in missing if not w or w[0].isspace()}
-        missing -= runs
-        if len(self.words) + len(missing) > self.limit:
-            self.words.clear()
-            missing = found - runs
-        fresh = self.encode_words(list(missing))
-        self.words.update(fresh)
-
-        packed = []
-        look_up = self.words.__getitem__
-        for text, words in zip(texts, split):
-            if runs and not runs.isdisjoint(words[1:]):
-                packed.append(self.encode_text(text).tobytes())
-            else:
-                head = self.encode_text(words[0]).tobytes() if words[0] else b""
-                packed.append(head + b"".join(map(look_up, words[1:])))
-        for word in fresh:
-            if len(word) > self.longest:
-                del self.words[word]
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each of the distinct ``words`` behind a space."""
+        recent, older = self.recent, self.older
+        packed = [recent.get(w) for w in words]
+        unseen = [i for i, p in enumerate(packed) if p is None]
+        missing = []
+        for i in unseen:
+            packed[i] = older.get(words[i])
+            if packed[i] is None:
+                missing.append(i)
+        for i, ids in zip(missing, self.encode_words([" " + words[i] for i in missing])):
+            packed[i] = ids
+        if len(recent) > self.limit:
+            self.older, self.recent = recent, {}
+            recent = self.recent
+        for i in unseen:
+            if len(words[i]) <= self.longest:
+                recent[words[i]] = packed[i]
         return packed
 
-    def encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Packed ids of each word behind a space.
+    def place(self, texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Packed ids of the distinct words, which of them each text is made of
+        in order, and where each text starts in that order."""
+        split = [SINGLE_SPACES(t) if RUNS(t) else t.split(" ") for t in texts]
+        words = pa.array(list(chain.from_iterable(s[1:] for s in split)), pa.string()).dictionary_encode()
+        heads = [s[0] for s in split]
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        starts = np.cumsum(sizes) - sizes
+        order = np.empty(sizes.sum(), np.int64)
+        inside = np.ones(len(order), bool)
+        inside[starts] = False
+        order[inside] = words.indices.to_numpy()
+        order[starts] = len(words.dictionary) + np.arange(len(texts))
+        return self.look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()) + self.encode_words(heads), order, starts
 
-        Marks after a letter are tokens of their own, so a word that ends in
-        some shares the ids of the bare word.
-        """
-        marked, bare = {}, []
-        for word in words:
-            stem = word.rstrip(MARKS)
-            if stem != word and stem and stem[-1].isalpha():
-                marked[word] = stem
-            else:
-                bare.append(word)
-        known = self.words
-        fresh = self.encode_bare(list({*bare, *(stem for stem in marked.values() if stem not in known)}))
-        for word, stem in marked.items():
-            marks = word[len(stem) :]
-            if marks not in self.marks:
-                self.marks[marks] = self.encode_text(marks).tobytes()
-            fresh[word] = (fresh[stem] if stem in fresh else known[stem]) + self.marks[marks]
-        if len(self.marks) > self.longest**2:
-            self.marks.clear()
-        return fresh
+    def count(self, texts: list[str]) -> np.ndarray:
+        """Number of ids of every text."""
+        if not texts:
+            return np.zeros(0, np.int64)
+        packed, order, starts = self.place(texts)
+        return np.add.reduceat(np.fromiter(map(len, packed), np.int64, len(packed))[order] // 4, starts)
 
-    def encode_bare(self, words: list[str]) -> dict[str, bytes]:
-        if not words:
-            return {}
-        ids = self.encode_text(" " + " ".join(words))
-        starts = (np.flatnonzero(self.opens_word[ids]) * 4).tolist()
-        packed = ids.tobytes()
-        return {w: packed[a:b] for w, a, b in zip(words, starts, [*starts[1:], len(packed)], strict=True)}
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and their number for each."""
+        if not texts:
+            return np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        packed, order, starts = self.place(texts)
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        found = np.cumsum(sizes) - sizes
+        each = sizes[order]
+        ends = np.cumsum(each)
+        ids = np.frombuffer(b"".join(packed), "<u4")[np.repeat(found[order] - ends + each, each) + np.arange(ends[-1])]
+        return ids, np.add.reduceat(each, starts)

@@ -18,8 +18,10 @@ control byte, which lets numpy decode a whole file by one table lookup:
 from __future__ import annotations
 
 import os
+import re
 import sys
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,9 +31,10 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from creditflow.llm.segments import WordCache
-from creditflow.llm.storage import SLICE_ROWS, shuffle_width, stored
+from creditflow.llm.storage import kept_by_worker, shuffle_width, slices, stored
 from creditflow.session import fresh_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,6 +42,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAGIC = b"TOKRANK1"
 FILE_TOKENS = 1 << 22
 
+# Pieces of Latin text that the tokenizer splits at both ends whatever is next to
+# them; they go to its merging step directly. A word with anything else in it,
+# an apostrophe for one, takes the tokenizer's whole way.
+PLAIN_PIECES = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[!-&(-/:-@\[-`{-~]+)|\n(?!\s)").findall
+PIECES = 200_000
+
 _CODES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3
 # Which of four bytes each of a control byte's four numbers uses.
 USED = (np.arange(4)[None, None, :] <= _CODES[:, :, None]).reshape(256, 16)
@@ -49,8 +58,8 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def text_packer(tokenizer_file: str) -> Callable[[], Callable[[list[str]], list[bytes]]]:
-    """Maker of a function from texts to packed 32-bit ids.
+def word_encoder(tokenizer_file: str) -> Callable[[], WordCache]:
+    """Maker of an encoder for whole texts.
 
     The file is read here and travels with the job, so executors need no copy.
     Strings of special tokens in a text are ordinary text.
@@ -62,19 +71,40 @@ def text_packer(tokenizer_file: str) -> Callable[[], Callable[[list[str]], list[
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
-
-        # The tokenizer writes a leading space as \u0120.
-        opens_word = np.array([(tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(tokenizer.get_vocab_size())])
-
-        def encode(text: str) -> np.ndarray:
-            return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-
-        return WordCache(encode, opens_word).encode
+        # The model spells bytes as printable characters.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        spelling = str.maketrans({chr(c): spell(chr(c))[0][0] for c in range(256)})
+        merge = tokenizer.model.tokenize
+
+        class Pieces(dict):
+            def __missing__(self, piece: str) -> bytes:
+                if len(self) > PIECES:
+                    self.clear()
+                found = self[piece] = array("I", [t.id for t in merge(piece.translate(spelling))]).tobytes()
+                return found
+
+        pieces = Pieces()
+
+        def encode(words: list[str]) -> list[bytes]:
+            packed, others = [], []
+            for i, word in enumerate(words):
+                split = PLAIN_PIECES(word)
+                if "".join(split) == word:
+                    packed.append(b"".join([pieces[piece] for piece in split]))
+                else:
+                    packed.append(b"")
+                    others.append(i)
+            rest = tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+            for i, encoding in zip(others, rest):
+                packed[i] = array("I", encoding.ids).tobytes()
+            return packed
+
+        return WordCache(encode)
 
     return make
 
 
-def encode_file(doc_ids: list[int | None], counts: list[int], ids: np.ndarray) -> bytes:
+def encode_file(doc_ids: list[int | None], counts: np.ndarray, ids: np.ndarray) -> bytes:
     """Contents of one file."""
     frequency = np.bincount(ids)
     ranked = np.argsort(-frequency, kind="stable")[: np.count_nonzero(frequency)].astype("<u4")
@@ -88,7 +118,7 @@ def encode_file(doc_ids: list[int | None], counts: list[int], ids: np.ndarray) -
     sizes = np.array([len(doc_ids), len(ids), len(ranked), len(data)], "<u8")
     known = np.array([i is not None for i in doc_ids], np.uint8)
     keys = np.array([i or 0 for i in doc_ids], "<i8")
-    return b"".join([MAGIC, *(a.tobytes() for a in (sizes, known, keys, np.array(counts, "<i8"), ranked, control, data))])
+    return b"".join([MAGIC, *(a.tobytes() for a in (sizes, known, keys, counts.astype("<i8"), ranked, control, data))])
 
 
 def decode_file(content: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
@@ -122,37 +152,36 @@ def write_token_files(docs: DataFrame, tokenizer_file: str | None = None, end_id
     under the shared checkpoint folder; files of attempts that failed are not
     in the returned list, so readers never see them.
     """
-    make = text_packer(tokenizer_file or default_tokenizer_file())
+    encoder = kept_by_worker(docs.sparkSession, word_encoder(tokenizer_file or default_tokenizer_file()))
     folder = fresh_dir(docs.sparkSession, "token-files")
-    end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = make()
+        encode = encoder().encode
         target, root = arrow_fs.FileSystem.from_uri(folder)
         target.create_dir(root, recursive=True)
         partition, part = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
-        packed: list[bytes] = []
+        counts: list[np.ndarray] = []
+        encoded: list[np.ndarray] = []
         size = 0
 
         def flush() -> pa.RecordBatch:
             name = f"{partition:06d}-{part:06d}-{uuid.uuid4().hex}.tokens"
-            ids = np.frombuffer(b"".join(packed), "<u4")
             with target.open_output_stream(f"{root}/{name}") as out:
-                out.write(encode_file(doc_ids, [len(p) // 4 for p in packed], ids))
-            row = {"path": f"{folder}/{name}", "partition": partition, "part": part, "n_docs": len(doc_ids), "n_tokens": len(ids)}
+                out.write(encode_file(doc_ids, np.concatenate(counts), np.concatenate(encoded)))
+            row = {"path": f"{folder}/{name}", "partition": partition, "part": part, "n_docs": len(doc_ids), "n_tokens": size}
             return pa.RecordBatch.from_pylist([row])
 
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                rows = batch.slice(start, SLICE_ROWS)
-                for doc_id, ids in zip(rows["doc_id"].to_pylist(), encode(rows["text"].to_pylist())):
-                    doc_ids.append(doc_id)
-                    packed.append(ids + end)
-                    size += len(packed[-1])
-                    if size >= 4 * FILE_TOKENS:
-                        yield flush()
-                        doc_ids, packed, size, part = [], [], 0, part + 1
+            for rows in slices(batch, "text"):
+                ids, n = encode(rows["text"].to_pylist())
+                doc_ids += rows["doc_id"].to_pylist()
+                encoded.append(np.insert(ids, np.cumsum(n), end_id))
+                counts.append(n + 1)
+                size += len(encoded[-1])
+                if size >= FILE_TOKENS:
+                    yield flush()
+                    doc_ids, counts, encoded, size, part = [], [], [], 0, part + 1
         if doc_ids:
             yield flush()
 

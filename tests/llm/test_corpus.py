@@ -2,6 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from creditflow.llm import quality
+from creditflow.llm.storage import with_row_ids, without
 
 
 def test_repeated_and_missing_ids_lose_no_text(spark, tmp_path, monkeypatch):
@@ -28,10 +29,19 @@ def test_repeated_and_missing_ids_lose_no_text(spark, tmp_path, monkeypatch):
 def test_rows_are_dropped_by_their_place(spark, tmp_path):
     spark.range(70_000).selectExpr("id % 10 AS doc_id", "id").coalesce(1).write.parquet(str(tmp_path / "rows"))
     docs = spark.read.parquet(str(tmp_path / "rows"))
-    left = corpus_pipeline.without(docs, corpus_pipeline.with_row_ids(docs).where("id % 3 = 0 OR id > 69000"))
+    left = without(docs, with_row_ids(docs).where("id % 3 = 0 OR id > 69000"))
     assert sorted(r.id for r in left.collect()) == [i for i in range(69_001) if i % 3]
 
 
+def test_rows_of_many_files_are_dropped_in_groups(spark, tmp_path):
+    rows = spark.range(900).selectExpr("id % 10 AS doc_id", "id", "id AS file", "id AS at", "'x' AS document", "id AS bits")
+    rows.repartitionByRange(9, "id").write.parquet(str(tmp_path / "rows"))
+    docs = spark.read.parquet(str(tmp_path / "rows"))
+    left = without(docs, with_row_ids(docs).where("id < 700 AND id % 3 = 0"), most_blocks=2)
+    assert left.columns == docs.columns
+    assert sorted(r.id for r in left.collect()) == [i for i in range(900) if i >= 700 or i % 3]
+
+
 def test_labels_reach_repeated_documents(spark, tmp_path):
     # Made-up texts: numbers are labelled bad, words good.
     rows = [(i % 40, "1234 5678 90" if i % 2 else "some plain words", "a", "b") for i in range(80)]

@@ -1,13 +1,14 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from creditflow.llm import byte_bpe, packing, token_files
+from creditflow.llm import byte_bpe, packing, storage, token_files
 from creditflow.llm.segments import WordCache
 
 # Deliberately awkward texts, made up for the test.
@@ -27,34 +28,56 @@ def reference(encoder):
     return tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
 
 
+@pytest.fixture(scope="module")
+def tokenizer():
+    loaded = Tokenizer.from_file(token_files.default_tokenizer_file())
+    loaded.encode_special_tokens = True
+    return loaded
+
+
+@pytest.fixture(scope="module")
+def file_encoder():
+    return token_files.word_encoder(token_files.default_tokenizer_file())()
+
+
 def test_ids_equal_tiktoken(encoder, reference):
-    cached = WordCache(encoder.encode, encoder.opens_word, limit=20, longest=5).encode(TEXTS * 2)
-    for text, packed in zip(TEXTS * 2, cached, strict=True):
-        ids = reference.encode_ordinary(text)
-        assert encoder.encode(text).tolist() == ids == np.frombuffer(packed, "<u4").tolist()
-        assert encoder.decode(ids) == text.encode()
+    cache = WordCache(encoder.encode, limit=20, longest=5)
+    expected = [reference.encode_ordinary(text) for text in TEXTS]
+    assert [np.frombuffer(p, "<u4").tolist() for p in encoder.encode(TEXTS)] == expected
+    assert encoder.decode(pa.array([None, *expected], pa.list_(pa.int32()))[1:]).to_pylist() == [t.encode() for t in TEXTS]
+    for _ in range(3):
+        ids, counts = cache.encode(TEXTS)
+        assert [i.tolist() for i in np.split(ids, np.cumsum(counts)[:-1])] == expected
+        assert cache.count(TEXTS).tolist() == counts.tolist()
 
 
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(alphabet="aabtionhe \n\t's1.%é漢", max_size=60))
 def test_any_text_equals_tiktoken(encoder, reference, text):
     ids = reference.encode_ordinary(text)
-    assert encoder.encode(text).tolist() == ids
-    assert np.frombuffer(WordCache(encoder.encode, encoder.opens_word).encode([text])[0], "<u4").tolist() == ids
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == ids
+    assert WordCache(encoder.encode).encode([text])[0].tolist() == ids
+
+
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.text(alphabet="aabtionhe \n\t's1.%é漢\x1c", max_size=60), max_size=4))
+def test_cached_words_equal_whole_texts(tokenizer, file_encoder, texts):
+    ids, counts = file_encoder.encode(texts)
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert counts.tolist() == list(map(len, expected)) and ids.tolist() == [i for e in expected for i in e]
 
 
 def test_encode_and_decode_tables(spark, encoder):
     docs = spark.createDataFrame([(1, "some text", "clash"), (1, "some text", "clash"), (None, None, None)], "doc_id LONG, text STRING, ids STRING")
     encoded = byte_bpe.encode_texts(docs)
-    ids = encoder.encode("some text").tolist()
+    ids = np.frombuffer(encoder.encode(["some text"])[0], "<u4").tolist()
     assert sorted((r.doc_id or 0, r.ids) for r in encoded.collect()) == [(0, []), (1, ids), (1, ids)]
     assert sorted(bytes(r.decoded) for r in byte_bpe.decode_ids(encoded).collect()) == [b"", b"some text", b"some text"]
 
 
-def test_token_files_hold_every_document_in_order(spark, monkeypatch):
+def test_token_files_hold_every_document_in_order(spark, tokenizer, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_TOKENS", 500)
-    tokenizer = Tokenizer.from_file(token_files.default_tokenizer_file())
-    tokenizer.encode_special_tokens = True
+    monkeypatch.setattr(storage, "SLICE_ROWS", 50)
     texts = dict(enumerate([*TEXTS, None, *(f"row {i} of many" for i in range(400))]))
     docs = spark.createDataFrame([(i, t, "clash") for i, t in texts.items()], "doc_id LONG, text STRING, path STRING").repartition(7)
     files = token_files.write_token_files(docs)
@@ -69,7 +92,7 @@ def test_token_files_hold_every_document_in_order(spark, monkeypatch):
 
 def test_file_format_round_trip():
     ids = np.array([0, 1, 1, 70_000, 70_000, 70_000, 2**24 + 5, 300, 9], np.int64)
-    found = token_files.decode_file(token_files.encode_file([None, 4, -2], [2, 0, 7], ids))
+    found = token_files.decode_file(token_files.encode_file([None, 4, -2], np.array([2, 0, 7]), ids))
     assert found[0] == [None, 4, -2] and found[1].tolist() == [2, 0, 7] and found[2].tolist() == ids.tolist()
 
 
@@ -102,4 +125,4 @@ def test_batches_hold_every_token_once(spark):
 
 def test_token_counts_of_whole_texts(spark, encoder):
     docs = spark.createDataFrame([(1, "two words"), (2, None)], "doc_id LONG, text STRING")
-    assert {r.doc_id: r.n_tokens for r in packing.token_counts(docs).collect()} == {1: len(encoder.encode("two words")) + 1, 2: 1}
+    assert {r.doc_id: r.n_tokens for r in packing.token_counts(docs).collect()} == {1: len(encoder.encode(["two words"])[0]) // 4 + 1, 2: 1}
