@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.llm import exact_dedup, packing, quality, simhash
-from creditflow.llm.storage import stored, with_row_ids, without
+from creditflow.llm.storage import from_files, stored, with_row_ids, without
 from creditflow.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
+    docs = from_files(docs)
     rows = with_row_ids(docs)
     labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("labelled"), "quality")
     labels = labels.join(rows.select("doc_id"), F.col("labelled") == F.col("doc_id.doc_id"))
@@ -25,11 +26,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
+    docs = from_files(docs)
     return without(docs, exact_dedup.exact_duplicates(with_row_ids(docs)).where("NOT kept"))
 
 
 def distant_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one of smallest doc_id, of each near-duplicate group."""
+    docs = from_files(docs)
     return without(docs, simhash.near_duplicates(with_row_ids(docs)).where("doc_id <> component_id"))
 
 
