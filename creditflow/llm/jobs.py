@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm import byte_bpe, exact_dedup, kd_search, packing, quality, simhash, token_files, url_filter, warc
+from creditflow.llm import byte_bpe, exact_dedup, kd_search, packing, quality, resampling, simhash, token_files, toxicity, url_filter, warc
 from creditflow.sources.tables import read_table
 
 # Host, path prefix and verdict of the crawl's own rules.
@@ -67,12 +67,25 @@ def run_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """Record type and payload digest of every page, read back from archives."""
+    """Record type and payload digest of every page, from the payloads in archives."""
     archives = warc.write_warc(read_table(spark, folder, "pages"))
-    records = warc.read_warc(spark, archives, payload=False)
+    records = warc.read_warc(spark, archives)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def run_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned without the quarter that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def run_target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    return resampling.draw_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -8,8 +8,8 @@ that add the fewest padding tokens; batches are then filled inside a bucket.
 from __future__ import annotations
 
 import sys
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -42,24 +42,42 @@ def bucket_boundaries(lengths: list[int], counts: list[int], buckets: int) -> li
     """
     if not lengths:
         return []
-    sizes = np.array(lengths, np.int64)
-    before = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-    n = len(sizes)
-    # Tokens after padding when one bucket spans distinct lengths i to j.
-    padded = np.where(np.arange(n)[:, None] <= np.arange(n), sizes * (before[1:] - before[:-1, None]), np.iinfo(np.int64).max // 2)
-    total, choices = padded[0], []
-    for _ in range(min(buckets, n) - 1):
-        split = np.concatenate([[0], total[:-1]])[:, None] + padded
-        split[0] = padded[0]
-        choices.append(split.argmin(axis=0))
-        total = split.min(axis=0)
-    ends, last = [], n - 1
+    before = [0, *accumulate(counts)]
+    # Padded tokens of all shorter sequences in the buckets so far.
+    total, choices = [0] + [lengths[j] * before[j + 1] for j in range(len(lengths))], []
+    for _ in range(min(buckets, len(lengths)) - 1):
+        total, chosen = one_more_bucket(lengths, before, total)
+        choices.append(chosen)
+    ends, last = [], len(lengths)
     for chosen in reversed(choices):
-        ends.append(lengths[last])
-        last = int(chosen[last]) - 1
-        if last < 0:
+        ends.append(lengths[last - 1])
+        last = chosen[last - 1]
+        if not last:
             return ends[::-1]
-    return [lengths[last], *ends[::-1]]
+    return [lengths[last - 1], *ends[::-1]]
+
+
+def one_more_bucket(lengths: list[int], before: list[int], total: list[int]) -> tuple[list[int], list[int]]:
+    """Least tokens with one bucket more, and where that bucket begins.
+
+    A last bucket from i to j costs ``total[i] + lengths[j] * (before[j + 1] -
+    before[i])``: for each i a line in ``lengths[j]``. Lines get steeper and
+    lengths longer, so the lower hull is walked once, in linear time and memory.
+    """
+    hull: list[int] = []
+    least, chosen, at = [0], [], 0
+    for j, length in enumerate(lengths):
+        while len(hull) > at + 1:
+            a, b = hull[-2:]
+            if (total[j] - total[a]) * (before[b] - before[a]) > (total[b] - total[a]) * (before[j] - before[a]):
+                break
+            hull.pop()
+        hull.append(j)
+        while at + 1 < len(hull) and total[hull[at + 1]] - length * before[hull[at + 1]] <= total[hull[at]] - length * before[hull[at]]:
+            at += 1
+        least.append(total[hull[at]] + length * (before[j + 1] - before[hull[at]]))
+        chosen.append(hull[at])
+    return least, chosen
 
 
 def pack(counts: DataFrame, max_length: int = 2048, buckets: int = 8, batch_tokens: int = 65536) -> DataFrame:

@@ -23,15 +23,21 @@ INTRODUCTION = r"^(?:On .* wrote|Le .* a écrit|Am .* schrieb.*|El .* escribió)
 TURNS = 1000
 
 
-def without_quotes(text: Column) -> Column:
-    """Text without quoted lines and the lines that introduce them."""
-    lines = F.filter(F.split(text, "\r?\n"), lambda x: ~x.rlike(MARKS) & ~x.rlike(INTRODUCTION))
-    return F.trim(F.array_join(lines, "\n"), F.lit(" \t\r\n"))
+def without_quotes(text: Column, quoted: Column) -> Column:
+    """Text without the lines whose places ``quoted`` lists, nor the line that
+    introduces them. Other lines with marks are the message's own words."""
+    lines = F.split(text, "\r?\n")
+    gone = F.coalesce(quoted, F.array().cast("array<int>"))
+    introduces = F.filter(
+        F.transform(lines, lambda x, i: F.when(x.rlike(INTRODUCTION) & F.arrays_overlap(gone, F.array(i + 1, i + 2)), i)), lambda i: i.isNotNull()
+    )
+    kept = F.filter(lines, lambda x, i: ~F.array_contains(gone, i) & ~F.array_contains(introduces, i))
+    return F.trim(F.array_join(kept, "\n"), F.lit(" \t\r\n"))
 
 
 def passages(messages: DataFrame) -> DataFrame:
     """``row``, ``conv_id``, ``turn``, quote ``level`` (0 for own words),
-    ``run``, ``size`` and ``passage``, a hash that ignores case, white space
+    ``run``, ``at`` (its lines), ``size`` and ``passage``, a hash that ignores case, white space
     and line breaks.
 
     A passage is a run of lines of one level up to an empty line; each of its
@@ -52,15 +58,18 @@ def passages(messages: DataFrame) -> DataFrame:
         .withColumn("run", F.sum("breaks").over(inside))
         .where("body <> ''")
         .groupBy("row", "conv_id", "turn", "level", "run")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "body"))), lambda x: x["body"]).alias("lines"))
+        .agg(F.array_sort(F.collect_list(F.struct("at", "body"))).alias("lines"))
     )
-    whole = F.array(F.array_join("lines", " "))
-    both = runs.select("row", "conv_id", "turn", "level", "run", F.explode(F.array_distinct(F.concat(whole, "lines"))).alias("body"))
-    return both.select("row", "conv_id", "turn", "level", "run", F.length("body").alias("size"), F.unhex(F.sha2("body", 256)).alias("passage"))
+    whole = F.array(F.struct(F.col("lines.at").alias("at"), F.array_join("lines.body", " ").alias("body")))
+    single = F.transform("lines", lambda x: F.struct(F.array(x["at"]).alias("at"), x["body"].alias("body")))
+    parts = F.when(F.size("lines") == 1, whole).otherwise(F.concat(whole, single))
+    both = runs.select("row", "conv_id", "turn", "level", "run", F.explode(parts).alias("part")).select("*", "part.*")
+    return both.select("row", "conv_id", "turn", "level", "run", "at", F.length("body").alias("size"), F.unhex(F.sha2("body", 256)).alias("passage"))
 
 
 def answered_turns(messages: DataFrame) -> DataFrame:
-    """``row`` and ``reply_to``: the earlier turn that a message quotes.
+    """``row``, ``reply_to``, the earlier turn that a message quotes, and
+    ``quoted``, the places of the lines that quote any.
 
     Each passage is linked to the latest earlier turn that wrote it, so common
     phrases never multiply. The longest passage found in a run of quoted lines
@@ -72,10 +81,10 @@ def answered_turns(messages: DataFrame) -> DataFrame:
     later = (-F.col("author")).alias("later")
     return (
         linked.groupBy("row", "run", "level")
-        .agg(F.min(F.struct(-F.col("size"), later)).alias("longest"))
+        .agg(F.min(F.struct(-F.col("size"), later)).alias("longest"), F.flatten(F.collect_set("at")).alias("at"))
         .groupBy("row")
-        .agg(F.min(F.struct("level", "longest.later")).alias("nearest"))
-        .select("row", (-F.col("nearest.later")).alias("reply_to"))
+        .agg(F.min(F.struct("level", "longest.later")).alias("nearest"), F.flatten(F.collect_list("at")).alias("quoted"))
+        .select("row", (-F.col("nearest.later")).alias("reply_to"), "quoted")
     )
 
 
@@ -109,7 +118,7 @@ def thread_places(replies: DataFrame) -> DataFrame:
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
-    """Messages in reply order, without quotes.
+    """Messages in reply order, without what they quote from earlier ones.
 
     Reads ``conv_id``, ``turn``, ``role`` and ``text``. Returns ``conv_id``,
     ``thread``, ``depth``, ``turn``, ``role``, ``reply_to`` and ``text``,
@@ -124,16 +133,18 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
         "messages",
     )
     placed = rows.where("conv_id IS NOT NULL AND turn IS NOT NULL")
+    answered = stored(answered_turns(placed), "answered")
     replies = (
         placed.select("row", "conv_id", "turn")
-        .join(answered_turns(placed), "row", "left")
+        .join(answered.select("row", "reply_to"), "row", "left")
         .groupBy("conv_id", "turn")
         .agg(F.max("reply_to").alias("reply_to"))
     )
     replies = stored(replies, "replies")
     places = thread_places(replies).join(replies, ["conv_id", "turn"])
     return (
-        rows.join(places, ["conv_id", "turn"], "left")
-        .select("conv_id", "thread", F.coalesce("depth", F.lit(0)).alias("depth"), "turn", "role", "reply_to", without_quotes(F.col("text")).alias("text"))
+        rows.join(answered.select("row", "quoted"), "row", "left")
+        .join(places, ["conv_id", "turn"], "left")
+        .select("conv_id", "thread", F.coalesce("depth", F.lit(0)).alias("depth"), "turn", "role", "reply_to", without_quotes(F.col("text"), F.col("quoted")).alias("text"))
         .orderBy("conv_id", "thread", "depth", "turn")
     )

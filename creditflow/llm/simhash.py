@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -131,7 +131,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 3, block: int = 5
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in [*batches_of(batches), None]:
+        for batch in chain(batches_of(batches), [None]):
             if batch is None:
                 rows, held = held, None
             else:

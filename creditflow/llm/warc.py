@@ -12,6 +12,7 @@ lack that field, are read through instead.
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import struct
 import sys
@@ -30,7 +31,7 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from creditflow.llm.storage import SLICE_ROWS, stored
+from creditflow.llm.storage import slices, stored
 from creditflow.session import fresh_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,6 +42,7 @@ SCHEMA = (
 FILE_LIST = "_archives.json"
 ARCHIVE_BYTES = 1 << 28
 CHUNK = 1 << 14
+ESCAPED = "WARC-Target-URI-Escaped"
 END = b"\r\n\r\n"
 
 # Extra field of a gzip member: the two letters SL, the size of the data (8)
@@ -68,13 +70,17 @@ def record_id(page_id: int | None) -> str:
 def record(page: dict, date: str) -> bytes:
     """A response or revisit record with its HTTP header and payload."""
     revisit = page["record_type"] == "revisit"
+    url = page["url"]
+    # Line breaks and the like cannot stand in a header.
+    escaped = None if url is None else json.dumps(url, ensure_ascii=False)[1:-1]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['payload_bytes']}\r\n\r\n".encode()
     block = http if revisit else http + page["payload"]
     fields = {
         "WARC-Type": page["record_type"],
         "WARC-Record-ID": record_id(page["page_id"]),
         "WARC-Date": date,
-        "WARC-Target-URI": None if page["url"] is None else json.dumps(page["url"], ensure_ascii=False)[1:-1],
+        "WARC-Target-URI": escaped,
+        ESCAPED: "json" if escaped != url else None,
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(page['digest']).decode()}",
         "WARC-Page-ID": page["page_id"],
         "WARC-Refers-To": record_id(page["refers_to"]) if revisit else None,
@@ -123,6 +129,18 @@ class Member:
                 return -1
         return at + len(mark)
 
+    def drop(self, size: int) -> bool:
+        """Pass over ``size`` bytes; False if the member ends there."""
+        while size > len(self.data):
+            size -= len(self.data)
+            self.data.clear()
+            if not self.more():
+                return False
+        del self.data[:size]
+        while not self.data and self.more():
+            pass
+        return bool(self.data)
+
     def next_offset(self) -> int:
         """Where the next member starts."""
         if self.length is not None:
@@ -142,36 +160,58 @@ def read_archive(source, wanted, with_payload: bool) -> Iterator[dict]:
     offset, size = 0, source.size()
     while offset < size:
         one = Member(source, offset)
-        start = one.until(END)
-        fields = header_fields(bytes(one.data[:start]))
-        number = {k: int(fields[k]) if k in fields else None for k in ("warc-page-id", "warc-refers-to-page-id")}
-        uri = fields.get("warc-target-uri")
-        row = {
-            "page_id": number["warc-page-id"],
-            "url": None if uri is None else json.loads(f'"{uri}"'),
-            "record_type": fields.get("warc-type"),
-            "refers_to": number["warc-refers-to-page-id"],
-            "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-            "payload_bytes": None,
-            "payload": None,
-        }
-        if wanted(row):
+        while True:
+            start = one.until(END)
+            fields = header_fields(bytes(one.data[:start]))
             block = int(fields.get("content-length", 0))
-            if "application/http" in fields.get("content-type", ""):
-                body = one.until(END, start)
-                http = header_fields(bytes(one.data[start:body]))
-                row["payload_bytes"] = int(http.get("content-length", start + block - body))
-            else:
-                body = start
-                row["payload_bytes"] = block
-            if with_payload and row["record_type"] != "revisit":
-                while len(one.data) < start + block and one.more():
-                    pass
-                row["payload"] = bytes(one.data[body : start + block])
-            yield row
+            row = header_row(fields)
+            if wanted(row):
+                read_block(one, row, fields, start, block, with_payload)
+                yield row
+            # Members that state their length hold one record.
+            if one.length is not None or not one.drop(start + block + len(END)):
+                break
         offset = one.next_offset()
 
 
+def header_row(fields: dict[str, str]) -> dict:
+    """Columns that the headers of a record give."""
+    number = {k: int(fields[k]) if k in fields else None for k in ("warc-page-id", "warc-refers-to-page-id")}
+    uri = fields.get("warc-target-uri")
+    return {
+        "page_id": number["warc-page-id"],
+        "url": json.loads(f'"{uri}"') if ESCAPED.lower() in fields else uri,
+        "record_type": fields.get("warc-type"),
+        "refers_to": number["warc-refers-to-page-id"],
+        "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+        "payload_bytes": None,
+        "payload": None,
+    }
+
+
+def read_block(one: Member, row: dict, fields: dict[str, str], start: int, block: int, with_payload: bool) -> None:
+    """Add the payload and its size to ``row``.
+
+    A payload that is read has its size and digest taken from its bytes, and
+    must have the digest that the header states.
+    """
+    body = start
+    if "application/http" in fields.get("content-type", ""):
+        body = one.until(END, start)
+        http = header_fields(bytes(one.data[start:body]))
+        row["payload_bytes"] = int(http.get("content-length", start + block - body))
+    else:
+        row["payload_bytes"] = block
+    if with_payload and row["record_type"] != "revisit":
+        while len(one.data) < start + block and one.more():
+            pass
+        payload = row["payload"] = bytes(one.data[body : start + block])
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        if fields.get("warc-payload-digest", "").startswith("sha1:") and row["payload_digest"] != digest:
+            raise ValueError(f"damaged payload of {row['url']}")
+        row["payload_digest"], row["payload_bytes"] = digest, len(payload)
+
+
 @dataclass
 class Archive(InputPartition):
     path: str
@@ -231,8 +271,8 @@ class WarcWriter(DataSourceArrowWriter):
         target.create_dir(root, recursive=True)
         partition, names, out = TaskContext.get().partitionId(), [], None
         for batch in iterator:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                for page in batch.slice(start, SLICE_ROWS).to_pylist():
+            for part in slices(batch, "payload"):
+                for page in part.to_pylist():
                     if out is None or out.tell() > ARCHIVE_BYTES:
                         if out is not None:
                             out.close()

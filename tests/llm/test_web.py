@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import io
+from hashlib import sha1
 
 import pyarrow as pa
 import pytest
@@ -37,11 +38,18 @@ def test_header_predicates_reach_the_reader(spark, capsys):
     assert [r.page_id for r in revisits.collect()] == [2]
 
 
-def test_reads_plain_gzip_members():
-    page = {"record_type": "response", "payload_bytes": 5, "payload": b"hello", "page_id": 9, "url": "u", "refers_to": None, "digest": bytes(20)}
-    plain = gzip.compress(warc.record(page, "2026-03-01T00:00:00Z"))
-    source = pa.PythonFile(io.BytesIO(plain + warc.member(warc.record(page, "2026-03-01T00:00:00Z")) + plain), mode="r")
-    assert [r["payload"] for r in warc.read_archive(source, lambda row: True, True)] == [b"hello"] * 3
+def test_reads_archives_of_other_writers():
+    # A made-up page.
+    page = {"record_type": "response", "payload_bytes": 5, "payload": b"hello", "page_id": 9, "url": "u", "refers_to": None, "digest": sha1(b"hello").digest()}
+    record = warc.record(page, "2026-03-01T00:00:00Z")
+    foreign = record.replace(b"WARC-Target-URI: u", b'WARC-Target-URI: http://a/"b\\')
+    archive = gzip.compress(record) + warc.member(record) + gzip.compress(foreign * 3 + b"WARC/1.1\r\nWARC-Type: warcinfo\r\nContent-Length: 40000\r\n\r\n" + bytes(40000) + warc.END + record) + gzip.compress(record)
+    rows = list(warc.read_archive(pa.PythonFile(io.BytesIO(archive), mode="r"), lambda row: row["record_type"] == "response", True))
+    assert [r["payload"] for r in rows] == [b"hello"] * 7
+    assert [r["url"] for r in rows] == ["u", "u", *['http://a/"b\\'] * 3, "u", "u"]
+    damaged = pa.PythonFile(io.BytesIO(gzip.compress(record.replace(b"hello", b"hallo"))), mode="r")
+    with pytest.raises(ValueError, match="damaged"):
+        list(warc.read_archive(damaged, lambda row: True, True))
 
 
 def test_longest_rule_decides(spark):
@@ -105,7 +113,7 @@ def test_conversations_follow_their_quotes(spark):
         (1, 3, 0, 3, None, "Another matter altogether"),
         (1, 3, 0, 3, None, "Another matter altogether"),
         (2, 0, 0, 0, None, ""),
-        (2, 1, 0, 1, None, ""),
+        (2, 1, 0, 1, None, "> never written by anyone here"),
     ]
     assert quoting.reply_ordered(messages.limit(0)).collect() == []
 
