@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from creditflow.cli import main as command_line, read_published
 from creditflow.operators import attribution as attr
+from creditflow.operators.decay import time_decay_credit
 from creditflow.operators.dedupe import (
     clean_events,
     click_history,
@@ -270,6 +271,11 @@ def run_linear_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return linear_credit(clean_events(events), load_impressions(spark, folder), raw_events=events)
 
 
+def run_time_decay_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit that halves for every 168 hours between impression and event."""
+    return time_decay_credit(clean_events(load_events(spark, folder)), load_impressions(spark, folder))
+
+
 def run_heavy_click_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users with at least 1% of logged click rows, found in one pass."""
     clicks = filter_clicks(load_events(spark, folder))
@@ -374,7 +380,7 @@ def run_markov_removal_attribution(spark: SparkSession, folder: str) -> DataFram
 
 
 def run_shapley_creative_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Creative credit as Shapley values over creative sets seen before purchase."""
+    """Creative credit as Shapley values of the purchase rate."""
     return models.shapley_credit(_clean(spark, folder), load_impressions(spark, folder))
 
 

@@ -1,7 +1,10 @@
+import itertools
 import math
+import random
 
 from creditflow.operators.dedupe import clean_events
 from creditflow.plans.models import markov_removal, shapley_credit
+from creditflow.plans.shapley import shapley_values
 from creditflow.schemas import EVENT_SCHEMA, IMPRESSION_SCHEMA
 
 
@@ -15,10 +18,32 @@ def _logs(spark):
     return clean_events(spark.createDataFrame(events, EVENT_SCHEMA)), spark.createDataFrame(imps, IMPRESSION_SCHEMA)
 
 
-def test_shapley_splits_each_purchase_over_its_set(spark):
+def test_shapley_values_of_a_small_log(spark):
     clean, imps = _logs(spark)
-    got = {r.creative_id: (r.shapley_credit, r.users, r.converting_users) for r in shapley_credit(clean, imps).collect()}
-    assert got == {100: (1.5, 2, 2), 200: (0.5, 2, 1)}
+    got = {r.creative_id: r for r in shapley_credit(clean, imps).collect()}
+    # Rates: only 100 seen 1, only 200 seen 0, both allowed 2/3.
+    assert math.isclose(got[100].value, 5 / 6) and math.isclose(got[200].value, -1 / 6)
+    assert math.isclose(got[100].shapley_credit + got[200].shapley_credit, 2)
+    assert [(got[c].users, got[c].converting_users) for c in (100, 200)] == [(2, 2), (2, 1)]
+
+
+def test_shapley_values_equal_all_orders(spark):
+    draw = random.Random(8)
+    rows = [(adv, sorted(draw.sample(range(n), draw.randint(1, n))), draw.random() < 0.3) for adv, n in ((1, 6), (2, 3), (3, 1)) for _ in range(60)]
+    users = spark.createDataFrame(rows, "advertiser_id INT, creatives ARRAY<INT>, converted BOOLEAN")
+
+    def rate(adv, allowed):
+        bought = [c for a, own, c in rows if a == adv and set(own) <= allowed]
+        return sum(bought) / len(bought) if bought else 0.0
+
+    exact = {(r.advertiser_id, r.creative_id): r.value for r in shapley_values(users).collect()}
+    sampled = {(r.advertiser_id, r.creative_id): r.value for r in shapley_values(users, exact_creatives=0).collect()}
+    for adv, n in ((1, 6), (2, 3), (3, 1)):
+        orders = list(itertools.permutations(range(n)))
+        for c in range(n):
+            value = sum(rate(adv, {*o[: o.index(c) + 1]}) - rate(adv, {*o[: o.index(c)]}) for o in orders) / len(orders)
+            assert math.isclose(exact[adv, c], value, abs_tol=1e-9) and abs(sampled[adv, c] - value) < 0.06
+    assert shapley_values(users.limit(0)).collect() == []
 
 
 def test_markov_removal_effects(spark):
@@ -32,8 +57,6 @@ def test_markov_removal_effects(spark):
 
 
 def test_area_under_roc_counts_every_distinct_score(spark):
-    import random
-
     from creditflow.plans.models import area_under_roc
 
     draw = random.Random(3)
