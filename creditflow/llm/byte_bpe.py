@@ -199,7 +199,7 @@ def encode_texts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     other columns are not carried.
     """
     ranks = read_ranks(rank_file or default_rank_file())
-    cache = kept_by_worker(docs.sparkSession, lambda: WordCache(ByteBpe(ranks).encode))
+    cache = kept_by_worker(docs.sparkSession, lambda: WordCache(ByteBpe(ranks).encode, limit=120_000))
 
     def make():
         encode = cache().encode

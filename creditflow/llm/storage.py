@@ -26,7 +26,7 @@ T = TypeVar("T")
 # Most rows and bytes of text that a Python worker converts at a time, but for
 # single longer texts: one Arrow batch is never held whole in converted form.
 SLICE_ROWS = 2048
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
