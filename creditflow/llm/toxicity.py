@@ -159,7 +159,9 @@ def learned_insults(texts: DataFrame, most: int = 20_000) -> dict[str, float]:
     ``texts`` has ``text`` and ``toxic`` (boolean). A weight is the log of how
     much more often toxic texts hold the stem. Stems count only if chance would
     be expected to make less than one such stem among all, by Chernoff's bound;
-    at most the ``most`` surest are returned.
+    at most the ``most`` surest are tried. Of stems that begin with one another
+    only the surest is returned: a longer one seen a few times says less than
+    the shorter one, and "lose" says nothing that "loser" does not.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +187,12 @@ def learned_insults(texts: DataFrame, most: int = 20_000) -> dict[str, float]:
     evidence = surprise(F.col("bad"), share) + surprise(F.col("good"), 1 - share)
     weight = F.ln((F.col("bad") + 0.5) / (sizes[0] + 1)) - F.ln((F.col("good") + 0.5) / (sizes[1] + 1))
     found = counts.select("stem", weight.alias("weight"), evidence.alias("evidence")).where((F.col("weight") > 0) & (F.col("evidence") > log(counts.count() + 1)))
-    return {r.stem: r.weight for r in found.orderBy(F.desc("evidence"), "stem").limit(most).collect()}
+    insults, covered = {}, set()
+    for stem, weight, _ in found.orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(most).collect():
+        if stem not in covered and insults.keys().isdisjoint(stems(stem)):
+            insults[stem] = weight
+            covered.update(stems(stem))
+    return insults
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 40_000) -> DataFrame:
