@@ -25,14 +25,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def token_counts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row's whole ``text``, one end token
     included; a null text counts as empty."""
-    encoder = kept_by_worker(docs.sparkSession, word_encoder(tokenizer_file or default_tokenizer_file()))
+    encoder = kept_by_worker(docs.sparkSession, word_encoder(tokenizer_file or default_tokenizer_file(), 100_000, 50_000))
 
     def make():
         count = encoder().count
         return lambda texts: pa.array(count(texts.to_pylist()) + 1)
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return convert_column(texts, "text", "n_tokens", LongType(), make)
+    return convert_column(texts, "text", "n_tokens", LongType(), make, most_bytes=1 << 21)
 
 
 def bucket_boundaries(lengths: list[int], counts: list[int], buckets: int) -> list[int]:

@@ -61,7 +61,7 @@ def kept_by_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T
     return get
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts of bounded rows and size of ``column``, which holds
     texts or lists."""
     length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
@@ -69,14 +69,19 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < batch.num_rows:
-        filled = int(np.searchsorted(ends, ends[start] - sizes[start] + SLICE_BYTES, "right"))
+        filled = int(np.searchsorted(ends, ends[start] - sizes[start] + most_bytes, "right"))
         end = max(start + 1, min(filled, start + SLICE_ROWS))
         yield batch.slice(start, end - start)
         start = end
 
 
 def convert_column(
-    df: DataFrame, source: str, target: str, kind: DataType, make: Callable[[], Callable[[pa.Array], pa.Array]]
+    df: DataFrame,
+    source: str,
+    target: str,
+    kind: DataType,
+    make: Callable[[], Callable[[pa.Array], pa.Array]],
+    most_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace the text or list column ``source`` by ``target``, computed in slices.
 
@@ -91,7 +96,7 @@ def convert_column(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = make()
         for batch in batches:
-            for part in slices(batch, source):
+            for part in slices(batch, source, most_bytes):
                 columns = [part.column(i) for i in others] + [convert(part.column(at))]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 

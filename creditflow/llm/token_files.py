@@ -46,7 +46,6 @@ FILE_TOKENS = 1 << 22
 # them; they go to its merging step directly. A word with anything else in it,
 # an apostrophe for one, takes the tokenizer's whole way.
 PLAIN_PIECES = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[!-&(-/:-@\[-`{-~]+)|\n(?!\s)").findall
-PIECES = 200_000
 
 _CODES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3
 # Which of four bytes each of a control byte's four numbers uses.
@@ -58,11 +57,12 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def word_encoder(tokenizer_file: str) -> Callable[[], WordCache]:
+def word_encoder(tokenizer_file: str, words: int = 250_000, pieces_kept: int = 200_000) -> Callable[[], WordCache]:
     """Maker of an encoder for whole texts.
 
     The file is read here and travels with the job, so executors need no copy.
-    Strings of special tokens in a text are ordinary text.
+    Strings of special tokens in a text are ordinary text. ``words`` and
+    ``pieces_kept`` bound the caches: smaller ones take less memory and more time.
     """
     with open(tokenizer_file, encoding="utf-8") as source:
         definition = source.read()
@@ -78,7 +78,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[], WordCache]:
 
         class Pieces(dict):
             def __missing__(self, piece: str) -> bytes:
-                if len(self) > PIECES:
+                if len(self) > pieces_kept:
                     self.clear()
                 found = self[piece] = array("I", [t.id for t in merge(piece.translate(spelling))]).tobytes()
                 return found
@@ -99,7 +99,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[], WordCache]:
                 packed[i] = array("I", encoding.ids).tobytes()
             return packed
 
-        return WordCache(encode)
+        return WordCache(encode, limit=words)
 
     return make
 
