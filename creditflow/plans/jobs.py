@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from creditflow.cli import main as command_line, read_published
 from creditflow.operators import attribution as attr
+from creditflow.operators.bursts import hourly_counts, volume_alerts
 from creditflow.operators.decay import time_decay_credit
 from creditflow.operators.dedupe import (
     clean_events,
@@ -29,6 +30,7 @@ from creditflow.operators.heavy_hitters import heavy_hitters
 from creditflow.operators.linear import linear_credit, position_based_credit
 from creditflow.plans import audience, models, persons, reports, restate
 from creditflow.plans.feeds import file_inventory
+from creditflow.plans.overlap import audience_overlap, daily_audiences
 from creditflow.plans.pipeline import REPORT_SCHEMA, run, run_from_feeds
 from creditflow.plans.repair import compare_reports, repair
 from creditflow.schemas import CLICK_KEYS
@@ -224,6 +226,30 @@ def run_approx_daily_reach(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reach_per_day(load_impressions(spark, folder), approximate=True)
 
 
+def run_audience_overlap(spark: SparkSession, folder: str, first_day: str = "2026-03-10", last_day: str = "2026-03-16") -> DataFrame:
+    """Users whom two advertisers both reached in a range of days, answered
+    from a stored table of daily sketches."""
+    path = fresh_dir(spark, "daily_audiences")
+    daily = daily_audiences(load_impressions(spark, folder))
+    write_table(daily, path, partition_by=["day"])
+    return audience_overlap(spark.read.schema(daily.schema).parquet(path), first_day, last_day)
+
+
+def run_click_volume_alerts(spark: SparkSession, folder: str, start: int = 1_772_323_200, hours: int = 720) -> DataFrame:
+    """Hours in which an advertiser's clicks surge or stop, from ``start``
+    (by default 2026-03-01 00:00 UTC) on. A click delivered twice is one."""
+    actions = read_table(spark, folder, "tracked_actions").where("event_type = 'click' AND advertiser_id IS NOT NULL")
+    clicks = actions.select("action_id", "advertiser_id", "timestamp").distinct()
+    alerts = volume_alerts(hourly_counts(clicks, "advertiser_id", start, hours), "advertiser_id")
+
+    def time(hour: str):
+        return F.timestamp_seconds(F.col(hour) * 3600 + start).alias(hour)
+
+    return alerts.select(
+        "advertiser_id", "kind", time("first_hour"), time("last_hour"), F.col("n").alias("clicks"), F.col("usual").alias("usual_clicks")
+    )
+
+
 def run_daily_attribution_report(spark: SparkSession, folder: str) -> DataFrame:
     """Attributed events and users per UTC day, advertiser and type, written
     as a table partitioned by day and read back."""
