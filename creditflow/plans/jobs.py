@@ -256,7 +256,7 @@ def run_daily_attribution_report(spark: SparkSession, folder: str) -> DataFrame:
     daily = reports.events_per_day(_attributed(spark, folder))
     path = fresh_dir(spark, "daily_attribution_report")
     write_table(daily, path, mode="overwrite", partition_by=["day"])
-    return spark.read.parquet(path).select("day", "advertiser_id", "event_type", "events", "users")
+    return spark.read.schema(daily.schema).parquet(path).select("day", "advertiser_id", "event_type", "events", "users")
 
 
 def run_click_dedup_summary(spark: SparkSession, folder: str) -> DataFrame:
