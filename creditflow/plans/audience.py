@@ -88,12 +88,12 @@ def conversion_curve(events: DataFrame, impressions: DataFrame, start: int, end:
     )
 
 
-def exposure_lift(events: DataFrame, impressions: DataFrame) -> DataFrame:
-    """Buyers among users who saw an advertiser's ads against those expected
-    from users who did not but saw equally many other advertisers.
+def alike_users(events: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Counts of alike users per advertiser: those who saw equally many other advertisers.
 
-    All figures come from counts per advertiser and number of advertisers
-    seen, so users are never compared one by one.
+    ``exposed`` of them saw the advertiser's ads and ``others`` did not;
+    ``exposed_buyers`` and ``other_buyers`` count the buyers of either kind.
+    Only groups with an exposed user are returned; ``other_buyers`` may be null for 0.
     """
     exposed = materialize(first_impressions(impressions))
     seen = exposed.groupBy("user_id").agg(F.count("*").alias("seen"))
@@ -114,13 +114,23 @@ def exposure_lift(events: DataFrame, impressions: DataFrame) -> DataFrame:
     )
     alike = cells.select("advertiser_id", (F.col("seen") + 1).alias("seen"), F.col("exposed").alias("not_other"), "other_buyers")
     sizes = users.groupBy((F.col("seen") + 1).alias("seen")).agg(F.count("*").alias("size"))
-    compared = (
+    return (
         cells.where("exposed > 0").drop("other_buyers")
         .join(sizes, "seen", "left")
         .join(alike, ["advertiser_id", "seen"], "left")
         .withColumn("others", F.coalesce("size", F.lit(0)) - F.coalesce("not_other", F.lit(0)))
     )
 
+
+def exposure_lift(events: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Buyers among users who saw an advertiser's ads against those expected
+    from users who did not but saw equally many other advertisers.
+
+    All figures come from counts per advertiser and number of advertisers
+    seen, so users are never compared one by one.
+    """
+    compared = alike_users(events, impressions)
+
     def total(value):
         return F.coalesce(F.sum(F.when(F.col("others") > 0, value)), F.lit(0))
 

@@ -28,7 +28,7 @@ from creditflow.operators.dedupe import (
 )
 from creditflow.operators.heavy_hitters import heavy_hitters
 from creditflow.operators.linear import linear_credit, position_based_credit
-from creditflow.plans import audience, models, persons, reports, restate
+from creditflow.plans import audience, confidence, lockstep, models, persons, reports, restate, sequences, served
 from creditflow.plans.feeds import file_inventory
 from creditflow.plans.overlap import audience_overlap, daily_audiences
 from creditflow.plans.pipeline import REPORT_SCHEMA, run, run_from_feeds
@@ -523,3 +523,40 @@ def run_restate_report_after_late_files(spark: SparkSession, folder: str) -> Dat
 
     restate.publish_days(daily("NOT late"), f"{base}/report")
     return restate.restate_days(daily("true"), f"{base}/report")
+
+
+# --- Certainty of figures, ads with ids, and orders of creatives
+
+
+def run_rate_confidence_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """95 % intervals of the attribution rates and exposure lifts."""
+    events, impressions = load_events(spark, folder), load_impressions(spark, folder)
+    users = confidence.count_users(events, impressions)
+    clean = materialize(clean_events(events))
+    attributed = attr.attribute(clean, impressions, raw_events=events)
+    rates = confidence.attribution_rate_intervals(clean, attributed, users)
+    return rates.unionByName(confidence.exposure_lift_intervals(events, impressions, users))
+
+
+def run_attribution_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Last-touch credit against the ads whose links users followed."""
+    return served.attribution_accuracy(read_table(spark, folder, "served_ads"), read_table(spark, folder, "tracked_actions"))
+
+
+def run_ad_return_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Price and credited purchase value per creative, delivered as one sorted
+    CSV file and read back from it."""
+    path = f"{fresh_dir(spark, 'reports')}/ad_return"
+    report = served.ad_return(read_table(spark, folder, "served_ads"), read_table(spark, folder, "tracked_actions"))
+    write_report(report, path, ["advertiser_id", "creative_id"])
+    return spark.read.schema(served.AD_RETURN_SCHEMA).option("header", True).csv(path)
+
+
+def run_creative_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of creatives that many buyers saw, with their purchase rates."""
+    return sequences.creative_sequences(sequences.creative_paths(load_events(spark, folder), load_impressions(spark, folder)))
+
+
+def run_lockstep_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of user ids whose ads were served in the same hours."""
+    return lockstep.lockstep_users(read_table(spark, folder, "served_ads"))
