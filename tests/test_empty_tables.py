@@ -21,3 +21,7 @@ def test_empty_tables_give_typed_empty_results(spark, data_dir, empty_tables, jo
     found = job(spark, empty_tables)
     assert found.collect() == []
     assert found.dtypes == job(spark, os.path.join(data_dir, "sf0.001")).dtypes
+
+
+def test_no_impressions_train_no_model(spark, empty_tables):
+    assert jobs.run_conversion_propensity_model(spark, empty_tables).collect() == [(0, 0, 0, None)]
