@@ -9,7 +9,7 @@ A bucket is a CRC-32 of the sequence's bytes. Frequent words and pairs of words
 are known to every task: the words with their CRC state, from which the CRC of
 any longer sequence continues, and the pairs with their bucket. All others are
 hashed where they are met. Both ways give the same buckets, so which words are
-frequent only matters for speed and is read from a sample.
+frequent only matters for speed. They are counted over all documents.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Lower-cases A-Z and turns every other ASCII character but a-z and 0-9 into a space.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
-SAMPLE_DOCUMENTS = 4_000
 HEAD = 20_000
 
 
@@ -76,8 +75,7 @@ class Vocabulary:
 
 
 def frequent(docs: DataFrame, with_pairs: bool) -> tuple[list[bytes], list[bytes]]:
-    """Most frequent words and pairs of a sample of ``docs``."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
+    """Most frequent words and pairs of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,8 +87,7 @@ def frequent(docs: DataFrame, with_pairs: bool) -> tuple[list[bytes], list[bytes
                     columns = [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64()), pa.array([pair] * len(found), pa.bool_())]
                     yield pa.RecordBatch.from_arrays(columns, names=["words", "n", "pair"])
 
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("text")
-    counts = stored(sample.mapInArrow(count, "words binary, n long, pair boolean").groupBy("pair", "words").agg(F.sum("n").alias("n")), "frequent-words")
+    counts = stored(docs.select("text").mapInArrow(count, "words binary, n long, pair boolean").groupBy("pair", "words").agg(F.sum("n").alias("n")), "frequent-words")
     most = [counts.where(F.col("pair") == kind).orderBy(F.desc("n"), "words").limit(HEAD).collect() for kind in (False, True)]
     return tuple([bytes(r.words) for r in rows] for rows in most)
 

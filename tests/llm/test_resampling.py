@@ -49,3 +49,8 @@ def test_draw_from_nothing(spark):
     docs = spark.createDataFrame([(1, "word " * 30, 1, "r")], SCHEMA)
     assert resampling.draw_documents(docs.limit(0), docs).collect() == []
     assert resampling.draw_documents(docs, docs.limit(0)).first().rank is None
+
+
+def test_frequent_words_come_from_all_documents(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'w' || id AS text")
+    assert set(resampling.frequent(docs, False)[0]) == {f"w{i}".encode() for i in range(6000)}
