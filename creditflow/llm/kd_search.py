@@ -52,6 +52,12 @@ def matrix(rows: pa.ChunkedArray) -> np.ndarray:
     return np.array([r + [0] * (width - len(r)) for r in lists], np.int64).reshape(len(lists), width)
 
 
+def narrow(points: np.ndarray) -> np.ndarray:
+    """``points`` in the smallest signed integers that hold them all."""
+    least, most = points.min(initial=0), points.max(initial=0)
+    return points.astype(next(t for t in (np.int8, np.int16, np.int32, np.int64) if np.iinfo(t).min <= least and most <= np.iinfo(t).max))
+
+
 def build_tree(ids: np.ndarray, points: np.ndarray, leaf_rows: int) -> dict:
     """Tree as arrays: rows in leaf order and, per node, its row range, its
     children (0 for a leaf) and its bounding box."""
@@ -121,10 +127,11 @@ def top_products(
 
     def plant(key: tuple, table: pa.Table) -> pa.Table:
         tree = build_tree(table["vec_id"].to_numpy(), matrix(table["parts"]), leaf_rows)
+        tree |= {part: narrow(tree[part]) for part in ("points", "low", "high")}
         return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "tree": pa.array([pickle.dumps(tree)], pa.binary())})
 
     def gather(key: tuple, table: pa.Table) -> pa.Table:
-        block = table["query_id"].to_numpy(), matrix(table["parts"]), table["bound"].to_numpy()
+        block = table["query_id"].to_numpy(), narrow(matrix(table["parts"])), table["bound"].to_numpy()
         return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "asked": pa.array([pickle.dumps(block)], pa.binary())})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,9 +140,9 @@ def top_products(
                 tree = pickle.loads(tree_bytes.as_py())
                 ids, points, bounds = pickle.loads(block_bytes.as_py())
                 width = max(points.shape[1], tree["points"].shape[1])
-                points = np.pad(points, ((0, 0), (0, width - points.shape[1])))
+                points = np.pad(points.astype(np.int64), ((0, 0), (0, width - points.shape[1])))
                 for part in ("points", "low", "high"):
-                    tree[part] = np.pad(tree[part], ((0, 0), (0, width - tree[part].shape[1])))
+                    tree[part] = np.pad(tree[part].astype(np.int64), ((0, 0), (0, width - tree[part].shape[1])))
                 if width * float(np.abs(points).max(initial=0)) * float(np.abs(tree["points"]).max(initial=0)) < EXACT:
                     points = points.astype(float)
                     tree |= {part: tree[part].astype(float) for part in ("points", "low", "high")}
@@ -148,6 +155,11 @@ def top_products(
                     columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
                     yield pa.RecordBatch.from_arrays(columns, names=["query_id", "vec_id", "score"])
 
+    def searched(blocks_by_shard: DataFrame) -> DataFrame:
+        # Spark can't tell that a block is repeated for every shard and would
+        # take the blocks for a small table to broadcast through the driver.
+        return blocks_by_shard.hint("merge").join(trees, "shard").mapInArrow(search, found)
+
     def best(found: DataFrame) -> DataFrame:
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -161,7 +173,7 @@ def top_products(
     trees = stored(vectors.withColumn("shard", shard).groupBy("shard").applyInArrow(plant, "shard int, tree binary"), "trees")
     asked = asked.select(F.col("vec_id").alias("query_id"), "parts")
     first = in_blocks(asked.withColumn("bound", F.lit(float("-inf")))).withColumn("shard", F.col("block") % shards)
-    near = stored(best(first.join(trees, "shard").mapInArrow(search, found)).drop("rank"), "first-shard")
+    near = stored(best(searched(first)).drop("rank"), "first-shard")
     if shards == 1:
         return best(near).select("query_id", "rank", "vec_id", "score")
 
@@ -173,5 +185,4 @@ def top_products(
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
         .where(F.col("shard") != F.col("block") % shards)
     )
-    far = rest.join(trees, "shard").mapInArrow(search, found)
-    return best(near.unionByName(far)).select("query_id", "rank", "vec_id", "score")
+    return best(near.unionByName(searched(rest))).select("query_id", "rank", "vec_id", "score")

@@ -23,6 +23,15 @@ def test_top_products_equal_brute_force(spark):
         assert sorted(map(tuple, top_products(vectors, F.col("vec_id") % 50 == 0, **sizes).collect())) == sorted(expected)
 
 
+def test_queries_repeated_for_every_shard_are_not_broadcast(spark):
+    vectors = quantised(spark.range(400).selectExpr("id AS vec_id", "array(cast(id % 7 AS float), cast(id % 11 AS float)) AS embedding"))
+    found = top_products(vectors, F.col("vec_id") % 50 == 0, shard_rows=40, leaf_rows=8)
+    assert found.count() == 40
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "BroadcastHashJoin [shard" not in plan
+
+
 def test_top_products_of_odd_vectors(spark):
     rows = [(0, [0.5, -0.001]), (1, None), (2, [1.0, None]), (3, [float("nan"), 1.0]), (4, [float("inf"), 0.0]), (5, [1.0, 1.0]), (None, [1.0, 1.0])]
     vectors = quantised(spark.createDataFrame([(*r, 1) for r in rows], "vec_id LONG, embedding ARRAY<FLOAT>, parts INT"))
