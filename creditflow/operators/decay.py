@@ -8,6 +8,9 @@ running sums along the touches are enough, both fading at the same rate:
 * forwards, what all touches up to a touch weigh next to it;
 * backwards, what the events credited at later touches still owe to it.
 
+For very busy users, whose rows no task should hold together, the second sum is
+replaced by one forward sum per creative.
+
 Times may lie thousands of half-lives apart, as milliseconds among seconds do,
 where plain powers of two leave the range of a double. Sums are therefore kept
 relative to the start of their day and of their era, and eras before the last
@@ -23,7 +26,9 @@ from pyspark.sql import functions as F
 
 from creditflow.functions.columns import all_not_null
 from creditflow.operators.asof import asof_backward
-from creditflow.operators.attribution import event_instants
+from creditflow.operators.attribution import event_instants, for_each_type, pair_rows
+from creditflow.operators.busy import busy_keys, by_size
+from creditflow.operators.linear import creative_key, creative_of
 from creditflow.schemas import PAIR_KEYS
 from creditflow.session import materialize
 
@@ -65,6 +70,19 @@ def fading_sum(
     )
 
 
+def fading_sum_by_key(df: DataFrame, keys: Sequence[str], time_col: str, value: Column, out_col: str, half_life: int) -> DataFrame:
+    """As :func:`fading_sum`, with each key in one task. Rows of the same time
+    may repeat, and each has the sum over all of them."""
+    length = ERA_HALF_LIVES * half_life
+    rows = df.withColumn("_era", F.floor(F.col(time_col) / length))
+    growth = F.pow(F.lit(2.0), (F.col(time_col) - F.col("_era") * length) / half_life)
+    rows = rows.withColumn("_scaled", value * growth)
+    inside = Window.partitionBy(*keys, "_era").orderBy(time_col).rangeBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy("_era").rangeBetween(-1, -1)
+    total = F.sum("_scaled").over(inside) + F.coalesce(F.sum("_scaled").over(before), F.lit(0.0)) * 2.0**-ERA_HALF_LIVES
+    return rows.withColumn(out_col, total / growth).select(*df.columns, out_col)
+
+
 def time_decay_credit(clean: DataFrame, impressions: DataFrame, half_life: int = 604_800, bucket_seconds: int = 86400) -> DataFrame:
     """Credit per (advertiser_id, creative_id, event_type).
 
@@ -72,6 +90,29 @@ def time_decay_credit(clean: DataFrame, impressions: DataFrame, half_life: int =
     same advertiser and user; touches are the distinct (second, creative) among
     those. Per advertiser and type, credit sums to the number of events.
     """
+    busy = busy_keys(PAIR_KEYS, impressions, clean)
+    shares = by_size(
+        busy, lambda c, i: _time_decay(c, i, half_life), lambda c, i: _time_decay_by_bucket(c, i, half_life, bucket_seconds), clean, impressions
+    )
+    return shares.groupBy("advertiser_id", "creative_id", "event_type").agg(F.sum("credit").alias("credit"))
+
+
+def _time_decay(clean: DataFrame, impressions: DataFrame, half_life: int) -> DataFrame:
+    touch = F.col("event_type").isNull()
+    rows = pair_rows(clean, impressions, "creative_id")
+    weighed = fading_sum_by_key(rows, PAIR_KEYS, "t", F.when(touch, 1.0).otherwise(0.0), "weight", half_life)
+    past = Window.partitionBy(*PAIR_KEYS).orderBy("t", touch).rowsBetween(Window.unboundedPreceding, 0)
+    seen = weighed.withColumn("last", F.last(F.when(touch, F.struct("t", "weight")), ignorenulls=True).over(past))
+    # Events count at their latest touch, as all shares are relative to it.
+    placed = for_each_type(seen, F.col("last").isNotNull()).withColumn("back", -F.col("last.t"))
+    keys = [*PAIR_KEYS, "kind"]
+    owed = F.when(touch, 0.0).otherwise(1 / F.col("last.weight"))
+    later = Window.partitionBy(*keys).orderBy("back").rangeBetween(Window.unboundedPreceding, 0)
+    credited = fading_sum_by_key(placed, keys, "back", owed, "credit", half_life).withColumn("events", F.count("event_type").over(later))
+    return credited.where(touch & (F.col("events") > 0)).select("advertiser_id", "creative_id", F.col("kind").alias("event_type"), "credit")
+
+
+def _time_decay_by_bucket(clean: DataFrame, impressions: DataFrame, half_life: int, bucket_seconds: int) -> DataFrame:
     touches = (
         impressions.where(all_not_null(*PAIR_KEYS, "timestamp")).select(*PAIR_KEYS, F.col("timestamp").alias("t"), "creative_id").distinct()
     )
@@ -85,13 +126,16 @@ def time_decay_credit(clean: DataFrame, impressions: DataFrame, half_life: int =
     keys = [*PAIR_KEYS, "event_type"]
     events = materialize(last.groupBy(*keys, "t").agg(F.count("*").alias("events")))
 
-    # Every touch up to the last credited one of a type has a share in it.
-    ends = events.groupBy(*keys).agg(F.max("t").alias("end"))
-    owed = (
-        seconds.join(ends, PAIR_KEYS)
-        .where("t <= end")
-        .join(events, [*keys, "t"], "left")
-        .select(*keys, (-F.col("t")).alias("back"), (F.coalesce("events", F.lit(0)) / F.col("weight")).alias("owed"))
+    # What the touches of each creative weigh at the latest touch of an event.
+    named = touches.withColumn("creative", creative_key())
+    begun = named.groupBy(*PAIR_KEYS, "creative").agg(F.min("t").alias("begun"))
+    asked = events.select(*PAIR_KEYS, "t").distinct().join(begun, PAIR_KEYS).where("t >= begun").drop("begun")
+    given = named.select(*PAIR_KEYS, "t", "creative", F.lit(1).alias("n"))
+    times = asked.withColumn("n", F.lit(0)).unionByName(given).groupBy(*PAIR_KEYS, "creative", "t").agg(F.sum("n").alias("n"))
+    parts = fading_sum(times, [*PAIR_KEYS, "creative"], "t", "n", "part", half_life, bucket_seconds)
+    credit = F.col("events") * F.col("part") / F.col("weight")
+    return (
+        events.join(seconds.select(*PAIR_KEYS, "t", "weight"), [*PAIR_KEYS, "t"])
+        .join(parts.select(*PAIR_KEYS, "t", "creative", "part"), [*PAIR_KEYS, "t"])
+        .select("advertiser_id", creative_of("creative").alias("creative_id"), "event_type", credit.alias("credit"))
     )
-    shares = fading_sum(owed, keys, "back", "owed", "credit", half_life, bucket_seconds).select(*keys, (-F.col("back")).alias("t"), "credit")
-    return touches.join(shares, [*PAIR_KEYS, "t"]).groupBy("advertiser_id", "creative_id", "event_type").agg(F.sum("credit").alias("credit"))

@@ -11,24 +11,29 @@ later events ``e`` of that type. Both quantities are running sums along time:
 * per type, the running sum of ``1 / n(e)`` taken backwards in time, read at
   each touch (events of the touch's own second sort after it).
 
-So the whole computation is two bucketed running sums and aggregates, linear
-in the input instead of quadratic per busy advertiser and user. The event
-instants and their weights each feed two branches, so they are written once
-to the checkpoint folder rather than recomputed per branch.
+So the whole computation is two running sums and aggregates, linear in the
+input instead of quadratic per busy advertiser and user. The rows of an
+advertiser and user are shuffled once and summed together. Only those of very
+busy users are summed by buckets of time; their event instants and weights each
+feed two branches and are written once to the checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.functions.columns import all_not_null
 from creditflow.operators.asof import asof_backward
-from creditflow.operators.attribution import event_instants
+from creditflow.operators.attribution import event_instants, for_each_type, pair_rows
+from creditflow.operators.busy import busy_keys, by_size
 from creditflow.operators.running import running_sum
 from creditflow.schemas import PAIR_KEYS
 from creditflow.session import materialize
 
+# Outside the range of creative ids.
+NO_CREATIVE = 1 << 40
+
 
 def linear_credit(
     clean: DataFrame, impressions: DataFrame, bucket_seconds: int = 86400, raw_events: DataFrame | None = None
@@ -36,10 +41,29 @@ def linear_credit(
     """Credit per (advertiser_id, creative_id, event_type), a DOUBLE summing to
     the number of attributable event instants of each advertiser and type.
 
-    ``raw_events``, the log ``clean`` came from, supplies the event types of
-    each advertiser and user with a plain scan (a superset is harmless: a type
-    without later events gives a touch no credit).
+    ``raw_events``, the log ``clean`` came from, tells with a plain scan which
+    users are busy.
     """
+    busy = busy_keys(PAIR_KEYS, impressions, clean if raw_events is None else raw_events)
+    shares = by_size(busy, _linear, lambda c, i: _linear_by_bucket(c, i, bucket_seconds), clean, impressions)
+    return shares.groupBy("advertiser_id", "creative_id", "event_type").agg(F.sum("credit").alias("credit"))
+
+
+def _linear(clean: DataFrame, impressions: DataFrame) -> DataFrame:
+    touch = F.col("event_type").isNull()
+    past = Window.partitionBy(*PAIR_KEYS).orderBy("t", touch).rowsBetween(Window.unboundedPreceding, 0)
+    counted = pair_rows(clean, impressions, "creative_id").withColumn("n", F.count(F.when(touch, 1)).over(past))
+    later = Window.partitionBy(*PAIR_KEYS, "kind").orderBy(F.desc("t"), touch.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    credit = F.sum(F.when(~touch, 1 / F.col("n"))).over(later)
+    return (
+        for_each_type(counted, F.col("n") > 0)
+        .withColumn("credit", credit)
+        .where(touch & (F.col("credit") > 0))
+        .select("advertiser_id", "creative_id", F.col("kind").alias("event_type"), "credit")
+    )
+
+
+def _linear_by_bucket(clean: DataFrame, impressions: DataFrame, bucket_seconds: int) -> DataFrame:
     inst = materialize(event_instants(clean))
     touches = (
         impressions.where(all_not_null(*PAIR_KEYS, "timestamp"))
@@ -59,25 +83,29 @@ def linear_credit(
         )
     )
 
-    # Per type, sum of weights of strictly later events, read at each touch:
-    # walk time backwards (negated), touches before events of the same second.
-    if raw_events is None:
-        types = weights.select(*PAIR_KEYS, "event_type").distinct()
-    else:
-        types = (
-            raw_events.where(all_not_null(*PAIR_KEYS, "event_type", "timestamp"))
-            .select(*PAIR_KEYS, "event_type")
-            .distinct()
-        )
-    keys = PAIR_KEYS + ["event_type"]
-    ew = weights.select(*keys, (-F.col("t")).alias("nt"), F.lit(1).alias("side"), "w",
-                        F.lit(None).cast("int").alias("creative_id"))
-    tw = touches.join(types, on=PAIR_KEYS, how="inner").select(
-        *keys, (-F.col("t")).alias("nt"), F.lit(0).alias("side"), F.lit(0.0).alias("w"), "creative_id"
-    )
-    later = running_sum(ew.unionByName(tw), keys, "nt", ["side"], "w", "later", bucket_seconds)
-    credited = later.where((F.col("side") == 0) & (F.col("later") > 0))
-    return credited.groupBy("advertiser_id", "creative_id", "event_type").agg(F.sum("later").alias("credit"))
+    seen = seen_by_creative(weights, touches, bucket_seconds)
+    return seen.select("advertiser_id", "creative_id", "event_type", (F.col("seen") * F.col("w")).alias("credit"))
+
+
+def seen_by_creative(events: DataFrame, touches: DataFrame, bucket_seconds: int) -> DataFrame:
+    """``events`` at ``t``, repeated for each creative with touches before them,
+    and the number of those as ``seen``. An advertiser has few creatives, but a
+    robot can log any number of event types, so touches are not repeated by type."""
+    given = touches.withColumn("creative", creative_key())
+    asked = events.join(given.select(*PAIR_KEYS, "creative").distinct(), PAIR_KEYS).withColumns({"side": F.lit(0), "v": F.lit(0)})
+    given = given.select(*PAIR_KEYS, "creative", "t", F.lit(1).alias("side"), F.lit(1).alias("v"))
+    counted = running_sum(asked.unionByName(given, allowMissingColumns=True), [*PAIR_KEYS, "creative"], "t", ["side"], "v", "seen", bucket_seconds)
+    return counted.where("side = 0 AND seen > 0").withColumn("creative_id", creative_of("creative")).drop("creative", "side", "v")
+
+
+def creative_key() -> Column:
+    """``creative_id`` as a number that is never null, for joins."""
+    return F.coalesce(F.col("creative_id").cast("long"), F.lit(NO_CREATIVE))
+
+
+def creative_of(key: str) -> Column:
+    """The ``creative_id`` of a :func:`creative_key`."""
+    return F.when(F.col(key) != NO_CREATIVE, F.col(key).cast("int"))
 
 
 def position_based_credit(
@@ -90,11 +118,44 @@ def position_based_credit(
     all of it, two touches half each, and with ``n >= 3`` touches the first and
     last get 0.4 each and every middle touch 0.2 / (n - 2).
 
-    Without pairs: the first touch is the pair's earliest touch; the last is
-    found by an as-of join; a middle touch receives the backward running sum
-    of 0.2 / (n - 2) over later events minus the part of events whose last
-    touch it is; ``n`` comes from the same running count as linear credit.
+    ``raw_events`` serves as for linear credit.
     """
+    busy = busy_keys(PAIR_KEYS, impressions, clean if raw_events is None else raw_events)
+    shares = by_size(busy, _position_based, lambda c, i: _position_based_by_bucket(c, i, bucket_seconds), clean, impressions)
+    return shares.groupBy("advertiser_id", "creative_id", "event_type").agg(F.sum("credit").alias("credit"))
+
+
+def _position_based(clean: DataFrame, impressions: DataFrame) -> DataFrame:
+    """A middle touch gets the shares of the events after the touch that follows it."""
+    touch, n = F.col("event_type").isNull(), F.col("n")
+    creative = F.when(touch, F.struct("creative_id"))
+    past = Window.partitionBy(*PAIR_KEYS).orderBy("t", touch, F.asc_nulls_last("creative_id")).rowsBetween(Window.unboundedPreceding, 0)
+    counted = pair_rows(clean, impressions, "creative_id").select(
+        "*",
+        F.count(F.when(touch, 1)).over(past).alias("n"),
+        F.first(creative, ignorenulls=True).over(past).alias("first"),
+        F.last(creative, ignorenulls=True).over(past).alias("last"),
+    )
+    back = Window.partitionBy(*PAIR_KEYS, "kind").orderBy(F.desc("t"), touch.desc(), F.desc_nulls_first("creative_id"))
+    weight = F.when(~touch & (n >= 3), 0.2 / (n - 2))
+    later = F.coalesce(F.sum(weight).over(back.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0.0))
+    following = F.last(F.when(touch, F.col("later")), ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))
+    rows = for_each_type(counted, n > 0).withColumn("later", later).withColumn("middle", following)
+
+    def share(of: str, credit) -> Column:
+        return F.struct(F.col(f"{of}.creative_id").alias("creative_id"), credit.alias("credit"))
+
+    end = F.when(n == 1, 1.0).when(n == 2, 0.5).otherwise(0.4)
+    shares = F.when(touch, F.array(share("last", F.when(n > 1, F.col("middle")))))
+    shares = shares.when(n == 1, F.array(share("first", end))).otherwise(F.array(share("first", end), share("last", end)))
+    return rows.select("advertiser_id", F.col("kind").alias("event_type"), F.inline(shares)).where("credit > 0").select(
+        "advertiser_id", "creative_id", "event_type", "credit"
+    )
+
+
+def _position_based_by_bucket(clean: DataFrame, impressions: DataFrame, bucket_seconds: int) -> DataFrame:
+    """The first touch is the pair's earliest touch; the last is found by an
+    as-of join; the others before an event are counted by creative."""
     inst = materialize(event_instants(clean))
     touches = (
         impressions.where(all_not_null(*PAIR_KEYS, "timestamp"))
@@ -132,36 +193,10 @@ def position_based_credit(
         F.when(F.col("n") == 2, F.lit(0.5)).otherwise(F.lit(0.4)).alias("credit"),
     )
 
-    # Middle shares: later events' weights, read at each touch walking time
-    # backwards (touches before events of the same second), minus the weights
-    # of events whose last touch it is; the pair's first touch takes none.
-    types = events.select(*PAIR_KEYS, "event_type").distinct()
-    keys = PAIR_KEYS + ["event_type"]
-    ew = events.where(F.col("w") > 0).select(*keys, (-F.col("t")).alias("nt"), F.lit(1).alias("side"), "w",
-                                             F.lit(1).alias("one"), F.lit(None).cast("int").alias("creative_id"))
-    tw = touches.join(types, on=PAIR_KEYS, how="inner").select(
-        *keys, (-F.col("t")).alias("nt"), F.lit(0).alias("side"), F.lit(0.0).alias("w"), F.lit(0).alias("one"), "creative_id"
-    )
-    # Whole numbers of events tell exactly which touches were in the middle of
-    # one; the difference of weights alone would leave rounding residue.
-    weighed = running_sum(ew.unionByName(tw), keys, "nt", ["side"], "w", "later", bucket_seconds)
-    later = running_sum(weighed, keys, "nt", ["side"], "one", "n_later", bucket_seconds).where(F.col("side") == 0)
-    as_last = events.groupBy(*keys, F.col("last_t").alias("_at"), F.col("last_creative").alias("_ac")).agg(
-        F.sum("w").alias("as_last"), F.count(F.when(F.col("w") > 0, 1)).alias("n_as_last")
+    # Touches of each creative but the event's first and last one.
+    ends = sum(F.col(c).eqNullSafe(F.col("creative_id")).cast("int") for c in ("first_creative", "last_creative"))
+    weighed = seen_by_creative(events.where("n >= 3"), touches, bucket_seconds)
+    middles = weighed.withColumn("middle", F.col("seen") - ends).where("middle > 0").select(
+        "advertiser_id", "creative_id", "event_type", (F.col("middle") * F.col("w")).alias("credit")
     )
-    at_touch = later.select(*keys, (-F.col("nt")).alias("t"), "creative_id", "later", "n_later")
-    matched = at_touch.join(
-        as_last,
-        [at_touch[k] == as_last[k] for k in keys]
-        + [at_touch["t"] == as_last["_at"], at_touch["creative_id"].eqNullSafe(as_last["_ac"])],
-        "left",
-    ).select(*[at_touch[k] for k in keys], at_touch["t"], at_touch["creative_id"], "later", "n_later", "as_last", "n_as_last")
-    not_first = matched.join(first_touch, on=PAIR_KEYS, how="inner").where(
-        ~((F.col("t") == F.col("first_t")) & F.col("creative_id").eqNullSafe(F.col("first_creative")))
-    )
-    middles = not_first.where(F.col("n_later") > F.coalesce(F.col("n_as_last"), F.lit(0))).select(
-        "advertiser_id", "creative_id", "event_type",
-        (F.col("later") - F.coalesce(F.col("as_last"), F.lit(0.0))).alias("credit"),
-    )
-    shares = firsts.unionByName(lasts).unionByName(middles)
-    return shares.groupBy("advertiser_id", "creative_id", "event_type").agg(F.sum("credit").alias("credit"))
+    return firsts.unionByName(lasts).unionByName(middles).select("advertiser_id", "creative_id", "event_type", "credit")
