@@ -2,9 +2,11 @@ import itertools
 import math
 import random
 
+import numpy as np
+
 from creditflow.operators.dedupe import clean_events
 from creditflow.plans.models import markov_removal, shapley_credit
-from creditflow.plans.shapley import shapley_values
+from creditflow.plans.shapley import hashed, sampled_values, shapley_values
 from creditflow.schemas import EVENT_SCHEMA, IMPRESSION_SCHEMA
 
 
@@ -46,6 +48,20 @@ def test_shapley_values_equal_all_orders(spark):
     assert shapley_values(users.limit(0)).collect() == []
 
 
+def test_sampled_orders_are_shared_by_tasks(spark):
+    ids = [0, 1, -1, 7, 2**31 - 1, -(2**31)]
+    want = [r.h for r in spark.createDataFrame([(i,) for i in ids], "c INT").selectExpr("xxhash64(3, c) AS h").collect()]
+    assert hashed(np.array(ids), hashed(np.array([3]), 42)).tolist() == want
+    # Few sets make one small partition, whose orders must not be one task's work.
+    sets = spark.createDataFrame([(1, [c, c + 1], 2, 1) for c in range(-20, 20)], "advertiser_id INT, creatives ARRAY<INT>, users BIGINT, buyers BIGINT")
+    values = sampled_values(sets.coalesce(1), orders=20)
+    assert "REPARTITION_BY_NUM" in values._jdf.queryExecution().toString()
+    assert math.isclose(sum(r.value for r in values.collect()), 0.5) and values.count() == 41
+    pair = spark.createDataFrame([(-2, [-5], 2, 1), (-2, [3], 2, 0)], sets.schema)
+    got = {r.creative_id: r.value for r in sampled_values(pair).collect()}
+    assert 0.25 < got[-5] < 0.5 and math.isclose(got[3], 0.25 - got[-5])
+
+
 def test_markov_removal_effects(spark):
     clean, imps = _logs(spark)
     got = {r.creative_id: r for r in markov_removal(clean, imps).collect()}
