@@ -1,7 +1,7 @@
 import random
 
 from creditflow.schemas import EVENT_SCHEMA, IMPRESSION_SCHEMA
-from creditflow.streaming.credit_state import read_credit, start_credit_stream
+from creditflow.streaming.credit_state import TimeSeries, _moved_credits, read_credit, start_credit_stream
 from tests import brute
 
 DAY = 86400
@@ -48,3 +48,20 @@ def test_batch_writes_only_credits_of_its_own_users(spark, tmp_path):
     run([], [(15, 1, 7, "u")])
     changes = spark.read.parquet(f"{tmp_path}/out/credit").where("batch_id = 1").collect()
     assert sorted((r.user_id, r.impression_timestamp, r.event_timestamp or 0) for r in changes) == [("u", 10, 0), ("u", 15, 20)]
+
+
+class _Store(dict):
+    getValue, containsKey, updateValue = dict.get, dict.__contains__, dict.__setitem__
+
+
+def test_impressions_without_events_cost_no_look_ups():
+    series = TimeSeries(_Store(), _Store())
+    for t in range(0, 5000, 5):
+        series.add("impression", t)
+    for t in (12, 13, 4000):
+        series.add("event visit", t)
+    asked = []
+    series.after = lambda name, t, after=series.after: asked.append(t) or after(name, t)
+    settled = {t: t - 5 if t else None for t in range(0, 5000, 10)}
+    assert set(_moved_credits(series, "visit", settled)) == {("visit", 10), ("visit", 5)}
+    assert len(asked) < 5
