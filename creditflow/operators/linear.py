@@ -92,7 +92,12 @@ def seen_by_creative(events: DataFrame, touches: DataFrame, bucket_seconds: int)
     and the number of those as ``seen``. An advertiser has few creatives, but a
     robot can log any number of event types, so touches are not repeated by type."""
     given = touches.withColumn("creative", creative_key())
-    asked = events.join(given.select(*PAIR_KEYS, "creative").distinct(), PAIR_KEYS).withColumns({"side": F.lit(0), "v": F.lit(0)})
+    # Events are few bytes, but each is repeated for every creative; a shuffle by
+    # user would leave all those of a robot to one task.
+    shown = F.broadcast(given.select(*PAIR_KEYS, "creative").distinct())
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = events.repartition(tasks, *PAIR_KEYS, "event_type", "t")
+    asked = spread.join(shown, PAIR_KEYS).withColumns({"side": F.lit(0), "v": F.lit(0)})
     given = given.select(*PAIR_KEYS, "creative", "t", F.lit(1).alias("side"), F.lit(1).alias("v"))
     counted = running_sum(asked.unionByName(given, allowMissingColumns=True), [*PAIR_KEYS, "creative"], "t", ["side"], "v", "seen", bucket_seconds)
     return counted.where("side = 0 AND seen > 0").withColumn("creative_id", creative_of("creative")).drop("creative", "side", "v")

@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from creditflow.operators import busy
+from pyspark.sql import functions as F
+
+from creditflow.operators import busy, linear
 from creditflow.operators.attribution import attribute, first_event_after_impressions
 from creditflow.operators.decay import time_decay_credit
 from creditflow.operators.linear import linear_credit, position_based_credit
@@ -35,3 +37,19 @@ def test_busy_keys_change_no_result(logs, monkeypatch, job):
     expected = rows()
     monkeypatch.setattr(busy, "BUSY_ROWS", 60)
     assert expected and rows() == expected
+
+
+def test_events_of_a_robot_are_shared_between_tasks(spark, monkeypatch):
+    """Each is repeated for every creative, which is too much for one task."""
+    # Made-up robot with an event each second.
+    events = spark.range(1000).selectExpr("1 AS advertiser_id", "'robot' AS user_id", "'visit' AS event_type", "id AS t").coalesce(1)
+    touches = spark.range(9).selectExpr("1 AS advertiser_id", "'robot' AS user_id", "id AS t", "int(id) AS creative_id")
+    tasks = []
+
+    def count_tasks(rows, *others):
+        tasks.append(rows.where("side = 0").select(F.spark_partition_id()).distinct().count())
+        return rows.withColumn("seen", F.lit(1))
+
+    monkeypatch.setattr(linear, "running_sum", count_tasks)
+    linear.seen_by_creative(events, touches, 86400)
+    assert tasks[0] > 1
