@@ -8,8 +8,9 @@ running sums along the touches are enough, both fading at the same rate:
 * forwards, what all touches up to a touch weigh next to it;
 * backwards, what the events credited at later touches still owe to it.
 
-For very busy users, whose rows no task should hold together, the second sum is
-replaced by one forward sum per creative.
+The rows of very busy users, which no task should hold together, are cut into
+buckets of time. Touches get their credit from events of their own bucket as
+above, and from later buckets by sums over whole buckets.
 
 Times may lie thousands of half-lives apart, as milliseconds among seconds do,
 where plain powers of two leave the range of a double. Sums are therefore kept
@@ -123,19 +124,41 @@ def _time_decay_by_bucket(clean: DataFrame, impressions: DataFrame, half_life: i
     last = asof_backward(
         event_instants(clean), seconds.select(*PAIR_KEYS, F.col("t").alias("touch_t")), PAIR_KEYS, "event_timestamp", "touch_t", "t", bucket_seconds=bucket_seconds
     )
-    keys = [*PAIR_KEYS, "event_type"]
-    events = materialize(last.groupBy(*keys, "t").agg(F.count("*").alias("events")))
-
-    # What the touches of each creative weigh at the latest touch of an event.
-    named = touches.withColumn("creative", creative_key())
-    begun = named.groupBy(*PAIR_KEYS, "creative").agg(F.min("t").alias("begun"))
-    asked = events.select(*PAIR_KEYS, "t").distinct().join(begun, PAIR_KEYS).where("t >= begun").drop("begun")
-    given = named.select(*PAIR_KEYS, "t", "creative", F.lit(1).alias("n"))
-    times = asked.withColumn("n", F.lit(0)).unionByName(given).groupBy(*PAIR_KEYS, "creative", "t").agg(F.sum("n").alias("n"))
-    parts = fading_sum(times, [*PAIR_KEYS, "creative"], "t", "n", "part", half_life, bucket_seconds)
-    credit = F.col("events") * F.col("part") / F.col("weight")
-    return (
-        events.join(seconds.select(*PAIR_KEYS, "t", "weight"), [*PAIR_KEYS, "t"])
-        .join(parts.select(*PAIR_KEYS, "t", "creative", "part"), [*PAIR_KEYS, "t"])
-        .select("advertiser_id", creative_of("creative").alias("creative_id"), "event_type", credit.alias("credit"))
+    events = last.groupBy(*PAIR_KEYS, "event_type", "t").agg(F.count("*").alias("events"))
+    start = (F.floor(F.col("t") / bucket_seconds) * bucket_seconds).alias("start")
+    owed = F.col("events") / F.col("weight") * F.pow(F.lit(2.0), (start - F.col("t")) / half_life)
+    events = materialize(
+        events.join(seconds.select(*PAIR_KEYS, "t", "weight"), [*PAIR_KEYS, "t"]).select(*PAIR_KEYS, start, "event_type", "t", owed.alias("owed"))
+    )
+    near = _credit_in_bucket(events, touches.select("*", start), half_life)
+    return near.unionByName(_credit_of_earlier_buckets(events, touches.select("*", start), half_life, bucket_seconds))
+
+
+def _credit_in_bucket(events: DataFrame, touches: DataFrame, half_life: int) -> DataFrame:
+    """What touches get from events of their own bucket. ``owed`` is what an
+    event gives to a touch of weight one at the ``start`` of the bucket."""
+    keys, touch = [*PAIR_KEYS, "start"], F.col("event_type").isNull()
+    # These rows are few bytes, but each touch is repeated for every event type.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = for_each_type(events.unionByName(touches, allowMissingColumns=True).repartition(tasks, *keys), ~touch, keys)
+    later = Window.partitionBy(*keys, "kind").orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("sum", F.sum("owed").over(later)).where(touch & F.col("sum").isNotNull())
+    credit = F.col("sum") * F.pow(F.lit(2.0), (F.col("t") - F.col("start")) / half_life)
+    return found.select("advertiser_id", "creative_id", F.col("kind").alias("event_type"), credit.alias("credit"))
+
+
+def _credit_of_earlier_buckets(events: DataFrame, touches: DataFrame, half_life: int, bucket_seconds: int) -> DataFrame:
+    """What touches get from events of later buckets, from one sum per bucket
+    and creative and one per bucket and event type."""
+    following = F.col("start") + bucket_seconds
+    faded = F.pow(F.lit(2.0), (F.col("t") - following) / half_life)
+    given = touches.groupBy(*PAIR_KEYS, creative_key().alias("creative"), following.alias("start")).agg(F.sum(faded).alias("n"))
+    given = materialize(given)
+    begun = given.groupBy(*PAIR_KEYS, "creative").agg(F.min("start").alias("begun"))
+    owed = materialize(events.groupBy(*PAIR_KEYS, "start", "event_type").agg(F.sum("owed").alias("owed")))
+    asked = owed.select(*PAIR_KEYS, "start").distinct().join(begun, PAIR_KEYS).where("start >= begun").drop("begun")
+    times = asked.withColumn("n", F.lit(0.0)).unionByName(given).groupBy(*PAIR_KEYS, "creative", "start").agg(F.sum("n").alias("n"))
+    parts = fading_sum(times, [*PAIR_KEYS, "creative"], "start", "n", "part", half_life, bucket_seconds)
+    return owed.join(parts, [*PAIR_KEYS, "start"]).select(
+        "advertiser_id", creative_of("creative").alias("creative_id"), "event_type", (F.col("owed") * F.col("part")).alias("credit")
     )

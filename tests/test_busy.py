@@ -6,12 +6,12 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from creditflow.operators import busy, linear
+from creditflow.operators import busy, decay, linear
 from creditflow.operators.attribution import attribute, first_event_after_impressions
 from creditflow.operators.decay import time_decay_credit
 from creditflow.operators.linear import linear_credit, position_based_credit
 from creditflow.plans.models import impression_features, transition_counts
-from creditflow.schemas import IMPRESSION_SCHEMA
+from creditflow.schemas import IMPRESSION_SCHEMA, PAIR_KEYS
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +53,22 @@ def test_events_of_a_robot_are_shared_between_tasks(spark, monkeypatch):
     monkeypatch.setattr(linear, "running_sum", count_tasks)
     linear.seen_by_creative(events, touches, 86400)
     assert tasks[0] > 1
+
+
+def test_fading_credit_repeats_no_event_for_every_creative(spark, monkeypatch):
+    # Made-up robot with 300 events and 20 creatives within two days.
+    names = "event_timestamp LONG, event_id STRING, advertiser_id INT, user_id STRING, event_type STRING"
+    clean = spark.createDataFrame([(500 * i + 1, None, 1, "robot", "visit") for i in range(300)], names)
+    shown = spark.createDataFrame([(500 * i, 1, i % 20, "robot") for i in range(300)], IMPRESSION_SCHEMA)
+    rows, fading_sum = [], decay.fading_sum
+
+    def count_rows(df, keys, *others):
+        if keys != PAIR_KEYS:
+            rows.append(df.count())
+        return fading_sum(df, keys, *others)
+
+    monkeypatch.setattr(decay, "fading_sum", count_rows)
+    monkeypatch.setattr(busy, "BUSY_ROWS", 60)
+    credit = decay.time_decay_credit(clean, shown).collect()
+    assert sum(r.credit for r in credit) == pytest.approx(300)
+    assert rows and rows[0] < 300
