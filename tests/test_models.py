@@ -99,3 +99,15 @@ def test_propensity_model_learns_from_earlier_days(spark, tmp_path):
     assert (result.train_rows, result.test_rows, result.test_positives) == (300, 100, 50)
     assert result.auc == 1.0
     assert spark.read.parquet(str(tmp_path / "scores")).where(F.col("score").isNull()).count() == 0
+
+
+def test_history_and_labels_take_one_shuffle_of_the_log(spark):
+    from creditflow.plans.models import labelled_history
+
+    rows = [(5, 1, 7, "u"), (9, 1, 8, "u"), (9, 1, 8, "u"), (12, 1, 7, "u"), (9, 1, 7, "v"), (9, None, 7, "u")]
+    credited = spark.createDataFrame([(1, "u", 9)], "advertiser_id INT, user_id STRING, timestamp LONG")
+    found = labelled_history(spark.createDataFrame(rows, IMPRESSION_SCHEMA), credited)
+    got = sorted((r.user_id, r.timestamp, r.label, r.prior_impressions, r.previous_impression) for r in found.collect())
+    assert got == [("u", 5, 0.0, 0, None), ("u", 9, 1.0, 1, 5), ("u", 9, 1.0, 1, 5), ("u", 12, 0.0, 3, 9), ("v", 9, 0.0, 0, None)]
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
