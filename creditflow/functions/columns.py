@@ -19,6 +19,10 @@ MIN_DATE_SECONDS = -62135596800
 # Optional minus sign followed by digits, anchored at the very end of the text.
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 
+_UUID_TEXT = r"\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
+# Longer than a packed UUID, so that no other text can equal one.
+_NOT_A_UUID = bytes(17)
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -60,3 +64,11 @@ def strip_one_cr(text: str | Column) -> Column:
     """Remove one trailing carriage return, if present."""
     t = _col(text)
     return F.when(t.endswith("\r"), t.substr(F.lit(1), F.length(t) - 1)).otherwise(t)
+
+
+def packed_id(text: str | Column) -> Column:
+    """Binary that is equal for equal ids only. A lower-case UUID takes 16 bytes
+    instead of 36, which is most of what a shuffle of log rows moves."""
+    t = _col(text)
+    other = F.concat(F.lit(_NOT_A_UUID), t.cast("binary"))
+    return F.when(t.rlike(_UUID_TEXT), F.unhex(F.replace(t, F.lit("-"), F.lit("")))).otherwise(other)

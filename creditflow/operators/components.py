@@ -20,21 +20,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     stay at most as many as at the start, and each step is an aggregate and a
     many-to-one join, so no neighbourhood is ever collected into one row.
     """
-    current = _written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    current = write_links(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     mark = _mark(current)
     while mark[0]:
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         spread = _hand_over(both.where("b > a"), _lowest(both))
         lowest = _lowest(spread)
         star = _hand_over(spread, lowest).unionByName(lowest.select("a", F.col("low").alias("b")))
-        current = _written(star.where("a != b").distinct())
+        current = write_links(star.where("a != b").distinct())
         previous, mark = mark, _mark(current)
         if mark == previous:
             break
     return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def _written(links: DataFrame) -> DataFrame:
+def write_links(links: DataFrame) -> DataFrame:
     """Cut the lineage with a table of known size, broadcast only when small."""
     path = fresh_dir(links.sparkSession, "components")
     links.write.parquet(path)

@@ -63,7 +63,7 @@ def _null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list
     cols = []
     for i, k in enumerate(keys):
         dtype = df.schema[k].dataType
-        default = F.lit("") if isinstance(dtype, T.StringType) else F.lit(0)
+        default = F.lit("") if isinstance(dtype, (T.StringType, T.BinaryType)) else F.lit(0)
         v, n = f"_cf_k{i}v", f"_cf_k{i}n"
         df = df.withColumn(v, F.coalesce(F.col(k), default.cast(dtype))).withColumn(n, F.col(k).isNull())
         cols += [v, n]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.cli import main as command_line, read_published
+from creditflow.functions.columns import packed_id
 from creditflow.operators import attribution as attr
 from creditflow.operators.bursts import hourly_counts, volume_alerts
 from creditflow.operators.decay import time_decay_credit
@@ -66,6 +67,13 @@ def _attributed(spark: SparkSession, folder: str) -> DataFrame:
     return _attribute(spark, folder)
 
 
+def _attributed_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributed events whose ``user_id`` is packed, see :func:`packed_id`."""
+    events = load_events(spark, folder).withColumns({name: packed_id(name) for name in ("event_id", "user_id")})
+    impressions = load_impressions(spark, folder).withColumn("user_id", packed_id("user_id"))
+    return attr.attribute(clean_events(events), impressions, raw_events=events)
+
+
 # --- Event cleaning
 
 
@@ -161,7 +169,7 @@ def run_count_of_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_attribution_report(spark: SparkSession, folder: str) -> DataFrame:
     """Both reports side by side: events and users per advertiser and type."""
-    return reports.events_and_users(_attributed(spark, folder))
+    return reports.events_and_users(_attributed_packed(spark, folder))
 
 
 def run_approx_count_of_users(spark: SparkSession, folder: str) -> DataFrame:

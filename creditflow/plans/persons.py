@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.operators.components import connected_components
+from creditflow.functions.columns import packed_id
+from creditflow.operators.components import connected_components, write_links
 
 
 def person_ids(events: DataFrame) -> DataFrame:
@@ -14,11 +15,13 @@ def person_ids(events: DataFrame) -> DataFrame:
     Ids logged under one event id belong together, directly or through other
     ids, and the smallest of them names the person. Null and empty ids link
     nothing. Each id is linked to the smallest one of its event id only, so an
-    event id with many users gives as many links, not all their pairs.
+    event id with many users gives as many links, not all their pairs. Most
+    have one user only and are left out before the log is joined with them.
     """
-    logged = events.where("event_id IS NOT NULL AND user_id != ''").select("event_id", "user_id").distinct()
-    smallest = logged.groupBy("event_id").agg(F.min("user_id").alias("b"))
-    links = logged.join(smallest, "event_id").select(F.col("user_id").alias("a"), "b")
+    logged = events.where("event_id IS NOT NULL AND user_id != ''").select(packed_id("event_id").alias("event_id"), "user_id")
+    users = logged.groupBy("event_id").agg(F.min("user_id").alias("b"), F.max("user_id").alias("last"))
+    shared = write_links(users.where("b < last").select("event_id", "b"))
+    links = logged.join(shared, "event_id").select(F.col("user_id").alias("a"), "b")
     return connected_components(links).select(F.col("node").alias("user_id"), F.col("root").alias("person_id"))
 
 
